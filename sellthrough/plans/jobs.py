@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellthrough.operators import inventory, metrics, rankings
+from sellthrough.operators import alerts, inventory, metrics, periods, rankings
 from sellthrough.sources import tables
 
 # Default parameters of the packaged jobs.
@@ -137,3 +137,119 @@ def top_sku_trend(spark: SparkSession, tables_dir: str, start=TREND_START,
                   end=REPORT_DAY) -> DataFrame:
     """Daily quantity of the eight best-selling SKUs in a date range."""
     return rankings.top_sku_trend(tables.facts(spark, tables_dir), start, end)
+
+
+# --- anomalies -------------------------------------------------------------------------------
+
+def sales_baseline(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
+    """Each channel SKU at the latest data time against the mean of its earlier records."""
+    return alerts.sales_baseline(tables.facts(spark, tables_dir), as_of)
+
+
+def anomalies(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
+    """Stockout, low-cover, sales-drop and sales-spike flags with recommended actions."""
+    return alerts.anomalies(tables.facts(spark, tables_dir), as_of)
+
+
+def anomaly_counts(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
+    """Number of anomalies per issue."""
+    return alerts.anomaly_counts(alerts.anomalies(tables.facts(spark, tables_dir), as_of))
+
+
+def action_register(spark: SparkSession, tables_dir: str, period_end=REPORT_DAY) -> DataFrame:
+    """Action list from the first twenty anomalies."""
+    found = alerts.anomalies(tables.facts(spark, tables_dir), period_end)
+    return alerts.action_register(found, period_end)
+
+
+def operating_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date span, data days and the next step the data calls for."""
+    return alerts.operating_status(tables.facts(spark, tables_dir))
+
+
+def monthly_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalies as they stood at every month end."""
+    return alerts.monthly_anomaly_history(tables.facts(spark, tables_dir))
+
+
+# --- periods ---------------------------------------------------------------------------------
+
+def period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day, week and month bounds of every data day."""
+    return periods.period_bounds(tables.facts(spark, tables_dir))
+
+
+def period_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day, week and month of the history, for choosing report periods."""
+    return periods.period_spine(tables.facts(spark, tables_dir))
+
+
+def calendar_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar tags of every data day."""
+    return periods.calendar_context(tables.facts(spark, tables_dir))
+
+
+def channel_day_over_day(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per channel: the report day against the previous day with data."""
+    return periods.channel_day_over_day(tables.facts(spark, tables_dir), day)
+
+
+def channel_reason(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Growth, decline, stable or no baseline per channel."""
+    return periods.channel_reason(periods.channel_day_over_day(tables.facts(spark, tables_dir), day))
+
+
+def week_to_date(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Week-to-date flows against the previous week, with a full-week forecast."""
+    return periods.week_to_date(tables.facts(spark, tables_dir), day)
+
+
+def period_channel_compare(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per grain and channel: current flows against the previous and year-ago periods."""
+    return periods.period_channel_compare(tables.facts(spark, tables_dir), day)
+
+
+def period_sku_contribution(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per grain and channel SKU: flows, period-end stock and purchase gap."""
+    return periods.period_sku_contribution(tables.facts(spark, tables_dir), day)
+
+
+def period_inventory(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per grain and channel SKU: stock at the latest snapshot inside the period."""
+    return periods.period_inventory(tables.facts(spark, tables_dir), day)
+
+
+def period_coverage(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per grain: expected, covered and missing days."""
+    return periods.period_coverage(tables.facts(spark, tables_dir), day)
+
+
+def period_forecast(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per grain and channel: run-rate forecast of the period's quantity."""
+    return periods.period_forecast(tables.facts(spark, tables_dir), day)
+
+
+def recent_days(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Quantity on the last three days with data."""
+    return periods.recent_days(tables.facts(spark, tables_dir), day)
+
+
+def recent_weeks(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Flows per channel for the last four weeks with data."""
+    return periods.recent_weeks(tables.facts(spark, tables_dir), day)
+
+
+def top_skus(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The ten best-selling channel SKUs of the current day, week and month."""
+    return periods.top_skus(tables.facts(spark, tables_dir), day)
+
+
+def purchase_gap_rank(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The six channel SKUs whose purchases and sales diverge most per grain."""
+    facts = tables.facts(spark, tables_dir)
+    return periods.purchase_gap_rank(periods.period_sku_contribution(facts, day))
+
+
+def monthly_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel comparison for every month of the history."""
+    return periods.monthly_channel_history(tables.facts(spark, tables_dir))

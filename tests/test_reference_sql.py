@@ -13,9 +13,19 @@ CHECKED = [
     "daily_channel_trend", "amount_coverage", "range_totals", "day_sku_totals", "city_sales",
     "source_stats", "source_sku_coverage", "trend_series", "metric_fallback", "sku_catalog",
     "sku_match_keys", "fact_slice", "sku_region_drilldown", "facts_preview", "top_sku_trend",
-    "top_categories",
+    "top_categories", "sales_baseline", "anomalies", "anomaly_counts", "operating_status",
+    "monthly_anomaly_history", "period_bounds", "calendar_context", "channel_day_over_day",
+    "channel_reason", "week_to_date", "period_channel_compare", "period_coverage",
+    "period_forecast", "period_sku_contribution", "period_inventory", "purchase_gap_rank",
+    "top_skus", "recent_days", "recent_weeks", "monthly_channel_history",
 ]
 
+# Jobs with a column whose wording is free: the SQL states every other column.
+PARTIAL = {
+    "action_register": ("action_register_fields", ["evidence"]),
+    "period_spine": ("period_spine_fields", ["label"]),
+}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
@@ -23,3 +33,12 @@ def test_job_matches_reference_sql(spark, name, folder):
     path = tables_dir(folder)
     job = getattr(jobs, name)
     assert_same_bag(job(spark, path), duck(path), load(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PARTIAL))
+def test_job_matches_reference_sql_on_fixed_columns(spark, name, folder):
+    path = tables_dir(folder)
+    sql_name, free = PARTIAL[name]
+    df = getattr(jobs, name)(spark, path)
+    assert_same_bag(df.drop(*free), duck(path), load(sql_name))
