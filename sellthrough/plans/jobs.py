@@ -7,10 +7,12 @@ report (report day, trend window, drill-down SKU) and can be passed as keywords.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.operators import alerts, inventory, metrics, periods, rankings
-from sellthrough.sources import tables
+from sellthrough.operators import alerts, clean, inventory, merge, metrics, periods, rankings
+from sellthrough.schema import FACT_COLUMNS
+from sellthrough.session import work_dir
+from sellthrough.sources import sinks, store, tables
 
 # Default parameters of the packaged jobs.
 REPORT_DAY = "2026-06-10"
@@ -253,3 +255,76 @@ def purchase_gap_rank(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> D
 def monthly_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel comparison for every month of the history."""
     return periods.monthly_channel_history(tables.facts(spark, tables_dir))
+
+
+# --- cleaning and merging --------------------------------------------------------------------
+
+def _run_dir(spark: SparkSession, job: str) -> str:
+    return store.run_folder(work_dir(spark), job)
+
+
+def merge_facts_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Merge the staged rows into ``<out_dir>/facts`` and write the merge notices beside it.
+
+    Notices: ``repeats_removed`` (rows each file lost to the collapse) and
+    ``purchases_excluded`` (distinct SKU ids and quantity the sold-SKU rule removed).
+    Returns the published fact table as read back from storage.
+    """
+    staged, ledger = tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir)
+    collapsed = merge.collapse_repeats(staged, ledger)
+    store.publish(merge.keep_sold_purchases(collapsed), f"{out_dir}/facts")
+    store.publish(merge.repeats_removed(staged, collapsed), f"{out_dir}/repeats_removed")
+    store.publish(merge.purchase_unmatched(collapsed), f"{out_dir}/purchases_excluded")
+    return store.read_current(spark, f"{out_dir}/facts")
+
+
+def merge_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged fact table, written to a fresh run folder under the shared work folder."""
+    return merge_facts_into(spark, tables_dir, _run_dir(spark, "merge_facts"))
+
+
+def purchase_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchased SKUs and quantity the sold-SKU rule excludes."""
+    staged, ledger = tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir)
+    return merge.purchase_unmatched(merge.collapse_repeats(staged, ledger))
+
+
+def busiest_owner_files(ledger: DataFrame) -> DataFrame:
+    """File ids of the owner with the most ledger rows (ties: smaller owner_id)."""
+    top = (ledger.groupBy("owner_id").count().orderBy(F.desc("count"), "owner_id").limit(1)
+           .select("owner_id"))
+    return ledger.join(F.broadcast(top), "owner_id", "left_semi").select("file_id")
+
+
+def retract_sources(spark: SparkSession, tables_dir: str, removed_files: DataFrame | None = None) -> DataFrame:
+    """Rebuild the fact table without a set of files and replace the stored table atomically.
+
+    The current table is merged first; the rebuilt table is then published as its next version
+    and read back.  By default the files of the owner with the most uploads are retracted.
+    """
+    out_dir = _run_dir(spark, "retract_sources")
+    staged, ledger = tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir)
+    store.publish(merge.merge_facts(staged, ledger), f"{out_dir}/facts")
+    removed = removed_files if removed_files is not None else busiest_owner_files(ledger)
+    store.publish(merge.retract_sources(staged, ledger, removed), f"{out_dir}/facts")
+    return store.read_current(spark, f"{out_dir}/facts")
+
+
+def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the merged fact table as CSV and return the exported folder read back."""
+    out_dir = _run_dir(spark, "export_facts_csv")
+    facts = merge.merge_facts(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
+    sinks.write_facts_csv(facts, f"{out_dir}/csv")
+    return sinks.read_facts_csv(spark, f"{out_dir}/csv")
+
+
+def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean mapped export lines into staged rows, written per file with quarantine and counts."""
+    out_dir = _run_dir(spark, "clean_feed_lines")
+    cleaned = clean.clean_lines(tables.feed_lines(spark, tables_dir), tables.ledger(spark, tables_dir))
+    staged = clean.staged_rows(cleaned)
+    store.publish(staged, f"{out_dir}/staged", partition_by=("file_id",))
+    store.publish(clean.quarantine(cleaned), f"{out_dir}/quarantine")
+    written = store.read_current(spark, f"{out_dir}/staged").select(*FACT_COLUMNS)
+    store.publish(clean.cleaning_counts(cleaned, written), f"{out_dir}/counts")
+    return written

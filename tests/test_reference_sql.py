@@ -18,6 +18,7 @@ CHECKED = [
     "channel_reason", "week_to_date", "period_channel_compare", "period_coverage",
     "period_forecast", "period_sku_contribution", "period_inventory", "purchase_gap_rank",
     "top_skus", "recent_days", "recent_weeks", "monthly_channel_history",
+    "merge_facts", "purchase_unmatched", "retract_sources", "export_facts_csv", "clean_feed_lines",
 ]
 
 # Jobs with a column whose wording is free: the SQL states every other column.
