@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.operators import alerts, clean, inventory, merge, metrics, periods, rankings
+from sellthrough.operators import (alerts, clean, inventory, ledger, merge, metrics,
+                                   opportunities, periods, rankings, weather)
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import sinks, store, tables
+from sellthrough.sources import weather as weather_source
 
 # Default parameters of the packaged jobs.
 REPORT_DAY = "2026-06-10"
@@ -328,3 +330,89 @@ def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = store.read_current(spark, f"{out_dir}/staged").select(*FACT_COLUMNS)
     store.publish(clean.cleaning_counts(cleaned, written), f"{out_dir}/counts")
     return written
+
+
+# --- upload ledger ---------------------------------------------------------------------------
+
+def admit_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether intake admits each uploaded file, with the first failing reason."""
+    return ledger.admit_uploads(tables.ledger(spark, tables_dir))
+
+
+def dedup_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-uploaded content per owner: originals and duplicates."""
+    return ledger.dedup_uploads(tables.ledger(spark, tables_dir))
+
+
+def owner_ingest_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes uploaded per owner."""
+    return ledger.owner_ingest_usage(tables.owners(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def ingest_ledger_listing(spark: SparkSession, tables_dir: str, owner_id=None) -> DataFrame:
+    """Ledger rows with their owner's email, newest first."""
+    return ledger.ingest_ledger_listing(tables.ledger(spark, tables_dir),
+                                        tables.owners(spark, tables_dir), owner_id)
+
+
+def ingest_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner: files by declared intake kind, total files and bytes."""
+    return ledger.ingest_kind_summary(tables.ledger(spark, tables_dir))
+
+
+def ledger_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels for ledger files."""
+    return ledger.ledger_labels(tables.ledger(spark, tables_dir))
+
+
+# --- sales opportunities ---------------------------------------------------------------------
+
+def _opps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opportunities.opportunity_normalize(tables.opps(spark, tables_dir))
+
+
+def opportunity_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized sales opportunities."""
+    return _opps(spark, tables_dir)
+
+
+def open_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals neither won nor lost."""
+    return opportunities.open_opportunities(_opps(spark, tables_dir))
+
+
+def deal_summary(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
+    """Per owner pipeline summary."""
+    return opportunities.deal_summary(_opps(spark, tables_dir), as_of)
+
+
+def deal_stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner deal amount and count per stage."""
+    return opportunities.deal_stage_funnel(_opps(spark, tables_dir))
+
+
+def top_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner, the five largest open deals by weighted amount."""
+    return opportunities.top_opportunities(_opps(spark, tables_dir))
+
+
+def opportunity_json_io(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's normalized deals stored as one JSON list."""
+    return opportunities.opportunities_to_json(_opps(spark, tables_dir))
+
+
+# --- weather ---------------------------------------------------------------------------------
+
+def weather_payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored forecast payloads flattened into readings and daily arrays."""
+    return weather_source.weather_payload_scan(tables.weather_feeds(spark, tables_dir))
+
+
+def weather_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest forecast temperature and gust per fetch with risk flags."""
+    return weather.weather_risk(weather_payload_scan(spark, tables_dir))
+
+
+def weather_note(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One readable weather note per fetch time."""
+    return weather.weather_note(weather_payload_scan(spark, tables_dir))

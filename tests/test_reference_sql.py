@@ -19,6 +19,9 @@ CHECKED = [
     "period_forecast", "period_sku_contribution", "period_inventory", "purchase_gap_rank",
     "top_skus", "recent_days", "recent_weeks", "monthly_channel_history",
     "merge_facts", "purchase_unmatched", "retract_sources", "export_facts_csv", "clean_feed_lines",
+    "admit_uploads", "dedup_uploads", "owner_ingest_usage", "ingest_ledger_listing",
+    "ingest_kind_summary", "ledger_labels", "opportunity_normalize", "open_opportunities",
+    "deal_summary", "deal_stage_funnel", "top_opportunities", "weather_payload_scan", "weather_risk",
 ]
 
 # Jobs with a column whose wording is free: the SQL states every other column.
