@@ -32,3 +32,8 @@ def match_key(col: Column | str) -> Column:
     'SKU-001', ' sku 001' and 'sku_001' share a key.  Other inner characters stay.
     """
     return F.regexp_replace(F.lower(strip_ws(col)), "[\n _-]", "")
+
+
+def py_match_key(value: str) -> str:
+    """The same key computed in Python, used once on configured vocabulary."""
+    return "".join(ch for ch in value.strip().lower() if ch not in "\n _-")

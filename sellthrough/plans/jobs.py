@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.operators import (alerts, clean, inventory, ledger, merge, metrics,
+from sellthrough.operators import (alerts, clean, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, rankings, weather)
+from sellthrough.plans import ingest
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import sinks, store, tables
@@ -416,3 +417,101 @@ def weather_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_note(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable weather note per fetch time."""
     return weather.weather_note(weather_payload_scan(spark, tables_dir))
+
+
+# --- landing files ---------------------------------------------------------------------------
+
+def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inference.file_profile(tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def header_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file's header sheet and row with its score and mapping."""
+    kinds = inference.file_kinds(tables.ledger(spark, tables_dir))
+    return inference.header_detect(tables.export_cells(spark, tables_dir), kinds)
+
+
+def column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header labels mapped to the nine fact fields, one row per file and field."""
+    heads = header_detect(spark, tables_dir)
+    return heads.select("file_id", F.explode("mapping").alias("field", "col")) \
+        .join(heads.select("file_id", "header"), "file_id") \
+        .select("file_id", "field", "col", F.get(F.col("header"), F.col("col")).alias("label"))
+
+
+def column_fill_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of real values per landing file and header column."""
+    grid = tables.export_cells(spark, tables_dir)
+    kinds = inference.file_kinds(tables.ledger(spark, tables_dir))
+    return inference.column_fill_ratio(grid, inference.header_detect(grid, kinds))
+
+
+def mapping_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mappings after the sparse-SKU replacement and the purchase-file rule."""
+    grid = tables.export_cells(spark, tables_dir)
+    kinds = inference.file_kinds(tables.ledger(spark, tables_dir))
+    heads = inference.header_detect(grid, kinds)
+    return inference.mapping_refine(heads, inference.column_fill_ratio(grid, heads)) \
+        .select("file_id", "data_type", "mapping")
+
+
+def channel_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file's channel."""
+    return _profiles(spark, tables_dir).select("file_id", "channel")
+
+
+def data_type_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file's data type."""
+    return _profiles(spark, tables_dir).select("file_id", "data_type")
+
+
+def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: channel, type, rows, mapping and unmet requirements."""
+    return _profiles(spark, tables_dir).select(
+        "file_id", "channel", "data_type", "rows", "mapping", "mapped_count", "missing")
+
+
+def intake_kind_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose declared intake kind contradicts their inferred type."""
+    led = tables.ledger(spark, tables_dir)
+    return inference.intake_kind_check(_profiles(spark, tables_dir), led).select(
+        "file_id", "data_type", "declared_kind", "kind_error")
+
+
+def mapping_validate(spark: SparkSession, tables_dir: str, overrides: DataFrame | None = None) -> DataFrame:
+    """Mappings after overrides, with the first validation error per file."""
+    return inference.mapping_validate(_profiles(spark, tables_dir), overrides).select(
+        "file_id", "mapping", "mapping_error")
+
+
+def canonical_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped cells of every landing file's data rows as raw fact-field text."""
+    grid = tables.export_cells(spark, tables_dir)
+    return inference.canonical_project(grid, _profiles(spark, tables_dir))
+
+
+def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Ingest every landing file; write staged rows, profiles, notices, errors and quarantine."""
+    intake = ingest.ingest_grid(tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir))
+    store.publish(intake.staged, f"{out_dir}/staged", partition_by=("file_id",))
+    store.publish(intake.profiles, f"{out_dir}/profiles")
+    store.publish(intake.notices, f"{out_dir}/notices")
+    store.publish(intake.errors, f"{out_dir}/errors")
+    store.publish(intake.quarantine, f"{out_dir}/quarantine")
+    return store.read_current(spark, f"{out_dir}/staged").select(*FACT_COLUMNS)
+
+
+def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end intake of the landing files into staged fact rows."""
+    return ingest_exports_into(spark, tables_dir, _run_dir(spark, "ingest_exports"))
+
+
+def quality_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file notices from intake (landing files) and from merging (all staged rows)."""
+    led = tables.ledger(spark, tables_dir)
+    intake = ingest.ingest_grid(tables.export_cells(spark, tables_dir), led)
+    staged = tables.facts(spark, tables_dir).unionByName(intake.staged)
+    names = led.select("file_id", F.col("file_name").alias("source_file"))
+    return (intake.notices.unionByName(ingest.merge_notices(staged, led))
+            .join(names, "file_id", "left")
+            .select("file_id", "source_file", "code", "n_rows", "n_skus", "qty"))
