@@ -174,3 +174,16 @@ def holiday_of(day: Column) -> Column:
     for k, v in config.HOLIDAYS.items():
         pairs += [F.lit(k), F.lit(v)]
     return F.try_element_at(F.create_map(*pairs), F.date_format(day, "MM-dd"))
+
+
+def period_of(day, grain: str) -> tuple[dt.date, dt.date]:
+    """(start, end) of the period of ``grain`` containing ``day``, computed from the parameter."""
+    d = as_date(day)
+    check_grain(grain)
+    if grain == "day":
+        return d, d
+    if grain == "week":
+        start = d - dt.timedelta(days=d.weekday())
+        return start, start + dt.timedelta(days=6)
+    start = d.replace(day=1)
+    return start, (start + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)

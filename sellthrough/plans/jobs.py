@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sellthrough.operators import (alerts, clean, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, rankings, weather)
-from sellthrough.plans import ingest
+from sellthrough.plans import bundle, ingest, reports
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import sinks, store, tables
@@ -515,3 +515,51 @@ def quality_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (intake.notices.unionByName(ingest.merge_notices(staged, led))
             .join(names, "file_id", "left")
             .select("file_id", "source_file", "code", "n_rows", "n_skus", "qty"))
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+def management_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures and a summary sentence for the whole fact table."""
+    return reports.management_summary(tables.facts(spark, tables_dir))
+
+
+def period_headline(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """One headline row per grain for the periods containing the report day."""
+    return reports.period_headline(tables.facts(spark, tables_dir), day)
+
+
+def daily_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Daily report lines."""
+    return reports.daily_report(tables.facts(spark, tables_dir), day)
+
+
+def period_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY, grains=("day", "week", "month"),
+                  include_pipeline: bool = True) -> DataFrame:
+    """Day, week and month report lines with the deal pipeline and weather notes."""
+    facts = tables.facts(spark, tables_dir)
+    opps = opportunities.opportunity_normalize(tables.opps(spark, tables_dir))
+    scan = weather_source.weather_payload_scan(tables.weather_feeds(spark, tables_dir))
+    parts = [reports.period_report(facts, day, g, opps, scan, include_pipeline) for g in grains]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def display_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel table with presentation columns."""
+    return reports.display_format(tables.facts(spark, tables_dir))
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every month's report tables partitioned by period; return rows per table and month."""
+    out_dir = _run_dir(spark, "report_bundle")
+    paths = bundle.report_bundle(tables.facts(spark, tables_dir), out_dir)
+    parts = [spark.read.parquet(path).groupBy("period_start").count()
+             .select(F.lit(name).alias("table"), "period_start", F.col("count").alias("rows"))
+             for name, path in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
