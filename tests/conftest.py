@@ -13,6 +13,9 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Python workers import the package too (mapInArrow, applyInPandas): make it importable there.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
 
 TABLES = ["fact_rows", "feed_lines", "export_cells", "ledger", "owners", "opps", "weather_feeds"]
 
