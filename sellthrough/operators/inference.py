@@ -23,53 +23,55 @@ def _lits(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def _field_specs() -> Column:
-    return F.array(*[
-        F.struct(F.lit(f).alias("field"),
-                 _lits([py_match_key(a) for a in config.FIELD_ALIASES[f]]).alias("aliases"),
-                 _lits(config.FIELD_KEYWORDS[f]).alias("keywords"),
-                 F.lit(f in ("city", "store")).alias("place"))
-        for f in config.MAPPED_FIELDS])
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_array(values) -> str:
+    return "array(" + ", ".join(_sql_str(v) for v in values) + ")"
 
 
 def clean_labels(cells: Column) -> Column:
     return F.transform(cells, lambda c: F.coalesce(match_key(c), F.lit("")))
 
 
-def column_mapping_expr(labels: Column) -> Column:
+def column_mapping_sql(labels: str = "labels") -> str:
+    """The greedy mapping as one SQL expression over an array column of cleaned labels.
+
+    Generated once from the vocabulary and parsed by Spark in a single call.
+    """
+    specs = ", ".join(
+        "named_struct('aliases', {a}, 'keywords', {k}, 'place', {p})".format(
+            a=_sql_array([py_match_key(x) for x in config.FIELD_ALIASES[f]]),
+            k=_sql_array(config.FIELD_KEYWORDS[f]),
+            p="true" if f in ("city", "store") else "false")
+        for f in config.MAPPED_FIELDS)
+    idx = f"if(size({labels}) > 0, sequence(0, size({labels}) - 1), cast(array() as array<int>))"
+    used = "array_compact(acc)"
+    label_i = f"coalesce(get({labels}, i), '')"
+    alias_pick = (f"get(filter(transform(spec.aliases, a -> array_max(filter({idx}, i -> {label_i} = a))), "
+                  f"p -> p is not null and not array_contains({used}, p)), 0)")
+    scores = (f"transform({idx}, i -> case when array_contains({used}, i) then -1 "
+              f"when spec.place and exists({_sql_array(config.MEASURE_LIKE_WORDS)}, h -> contains({label_i}, h)) then 0 "
+              f"else size(filter(spec.keywords, k -> contains({label_i}, k))) end)")
+    kw_pick = (f"if(array_max({scores}) > 0, "
+               f"cast(array_position({scores}, array_max({scores})) - 1 as int), cast(null as int))")
+    fold = (f"aggregate(array({specs}), cast(array() as array<int>), "
+            f"(acc, spec) -> concat(acc, array(coalesce({alias_pick}, {kw_pick}))))")
+    return (f"map_filter(map_from_arrays({_sql_array(config.MAPPED_FIELDS)}, {fold}), "
+            f"(k, v) -> v is not null)")
+
+
+def column_mapping_expr(labels: str = "labels") -> Column:
     """Greedy mapping of cleaned header labels to fact fields, as ``map<field, position>``.
 
     Fields are assigned in order, each column at most once.  A field takes the column whose
     label equals its highest-priority alias (the last such column when labels repeat), unless
     that column is already taken; otherwise the unused column with the most keyword hits (the
     leftmost on ties, and only with at least one hit).  Measure-like labels never become a city
-    or store.  One ``aggregate`` fold carries the used positions from field to field.
+    or store.  One ``aggregate`` fold carries the positions picked so far from field to field.
     """
-    n = F.size(labels)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    measure_words = _lits(config.MEASURE_LIKE_WORDS)
-
-    def step(acc, spec):
-        used = acc["used"]
-        alias_hits = F.transform(
-            spec["aliases"], lambda a: F.array_max(F.filter(idx, lambda i: F.get(labels, i) == a)))
-        alias_pick = F.get(F.filter(alias_hits, lambda p: p.isNotNull() & ~F.array_contains(used, p)), 0)
-        scores = F.transform(idx, lambda i: (
-            F.when(F.array_contains(used, i), F.lit(-1))
-            .when(spec["place"] & F.exists(measure_words, lambda h: F.get(labels, i).contains(h)), F.lit(0))
-            .otherwise(F.size(F.filter(spec["keywords"], lambda k: F.get(labels, i).contains(k))))))
-        best = F.array_max(scores)
-        kw_pick = F.when(best > 0, (F.array_position(scores, best) - 1).cast("int"))
-        pick = F.coalesce(alias_pick, kw_pick)
-        return F.struct(
-            F.when(pick.isNotNull(), F.concat(used, F.array(pick))).otherwise(used).alias("used"),
-            F.concat(acc["picks"], F.array(pick)).alias("picks"))
-
-    init = F.struct(F.array().cast("array<int>").alias("used"),
-                    F.array().cast("array<int>").alias("picks"))
-    folded = F.aggregate(_field_specs(), init, step)
-    mapping = F.map_from_arrays(_lits(config.MAPPED_FIELDS), folded["picks"])
-    return F.map_filter(mapping, lambda k, v: v.isNotNull())
+    return F.expr(column_mapping_sql(labels))
 
 
 def header_score(mapping: Column) -> Column:
@@ -99,7 +101,7 @@ def header_candidates(grid: DataFrame, kinds: DataFrame) -> DataFrame:
     rows = (grid.join(kinds.select("file_id", "is_workbook", "depth"), "file_id")
             .filter((F.col("row_no") < F.col("depth")) & (F.col("is_workbook") | (F.col("sheet_no") == 0))))
     labels = clean_labels(F.col("cells"))
-    mapping = column_mapping_expr(F.col("labels"))
+    mapping = column_mapping_expr("labels")
     return (rows.select("file_id", "sheet_no", "row_no", "cells", labels.alias("labels"))
             .withColumn("mapping", mapping)
             .withColumn("score", header_score(F.col("mapping"))))
@@ -236,14 +238,15 @@ def _channel_from_values(profiles: DataFrame, grid: DataFrame) -> DataFrame:
     return first.select("file_id", found.alias("_value_channel"))
 
 
-def file_profile(grid: DataFrame, ledger: DataFrame) -> DataFrame:
+def file_profile(grid: DataFrame, ledger: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Per file: header position, channel, data type, data rows, mapping and unmet needs.
 
     ``missing`` lists 'date' when no date column is mapped and 'quantity' when none of the
-    sales, purchase or stock quantities is.
+    sales, purchase or stock quantities is.  ``headers`` (from ``header_detect``) may be passed
+    in already computed, e.g. read back from storage, so it is not planned several times.
     """
     kinds = file_kinds(ledger)
-    headers = header_detect(grid, kinds)
+    headers = headers if headers is not None else header_detect(grid, kinds)
     ratios = column_fill_ratio(grid, headers)
     refined = mapping_refine(headers, ratios)
     rows = (data_rows(grid, headers.select("file_id", "sheet_no", "header_row"))

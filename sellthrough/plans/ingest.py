@@ -76,17 +76,26 @@ def merge_notices(staged: DataFrame, ledger: DataFrame) -> DataFrame:
                                  n_skus=F.col("_s"), qty=F.col("_q"))))
 
 
-def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None = None) -> Intake:
-    """Profile, validate, project and clean every file of a grid."""
+def checked_profiles(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None = None,
+                     headers: DataFrame | None = None) -> DataFrame:
+    """Per file profile with ``error``: failed admission, intake kind or mapping, else null."""
     profiles = inference.mapping_validate(inference.intake_kind_check(
-        inference.file_profile(grid, ledger), ledger), overrides)
+        inference.file_profile(grid, ledger, headers), ledger), overrides)
     admitted = admit_uploads(ledger)
     checked = profiles.join(admitted, "file_id", "left")
     error = F.coalesce(F.when(F.col("admitted") == F.lit(False), F.col("reject_reason")),
                        F.col("kind_error"), F.col("mapping_error"))
-    checked = checked.withColumn("error", error)
+    return checked.withColumn("error", error).drop("admitted", "reject_reason")
+
+
+def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame) -> Intake:
+    """Project and clean the files whose profile has no error.
+
+    ``checked`` is the output of ``checked_profiles``; jobs write it once and pass the stored
+    copy, so the profiling work is not repeated for every output below.
+    """
     errors = checked.filter(F.col("error").isNotNull()).select("file_id", "error")
-    good = checked.filter(F.col("error").isNull()).drop("admitted", "reject_reason")
+    good = checked.filter(F.col("error").isNull())
     lines = inference.canonical_project(grid, good)
     cleaned = clean.clean_lines(lines.drop("composite_stock"), ledger)
     staged = clean.staged_rows(cleaned)
@@ -94,3 +103,8 @@ def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None
     notices = profile_notices(good, lines).unionByName(cleaning_notices(counts))
     return Intake(staged=staged.select(*FACT_COLUMNS), profiles=checked, notices=notices,
                   errors=errors, quarantine=clean.quarantine(cleaned))
+
+
+def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None = None) -> Intake:
+    """Profile, validate, project and clean every file of a grid (all lazy)."""
+    return stage_files(grid, ledger, checked_profiles(grid, ledger, overrides))

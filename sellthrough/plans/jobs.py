@@ -274,7 +274,8 @@ def merge_facts_into(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     Returns the published fact table as read back from storage.
     """
     staged, ledger = tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir)
-    collapsed = merge.collapse_repeats(staged, ledger)
+    # The collapse is the expensive shuffle; write it once and derive every output from it.
+    collapsed = spark.read.parquet(store.publish(merge.collapse_repeats(staged, ledger), f"{out_dir}/collapsed"))
     store.publish(merge.keep_sold_purchases(collapsed), f"{out_dir}/facts")
     store.publish(merge.repeats_removed(staged, collapsed), f"{out_dir}/repeats_removed")
     store.publish(merge.purchase_unmatched(collapsed), f"{out_dir}/purchases_excluded")
@@ -421,8 +422,20 @@ def weather_note(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- landing files ---------------------------------------------------------------------------
 
+def _stored_headers(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Detect every landing file's header and keep the result as a written table.
+
+    The header search runs the mapping fold over candidate rows; profiling uses its result in
+    several branches, so it is computed once and read back instead of re-planned per branch.
+    """
+    grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
+    heads = inference.header_detect(grid, inference.file_kinds(led))
+    return spark.read.parquet(store.publish(heads, f"{out_dir}/headers"))
+
+
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inference.file_profile(tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir))
+    heads = _stored_headers(spark, tables_dir, _run_dir(spark, "file_profile"))
+    return inference.file_profile(tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir), heads)
 
 
 def header_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,9 +505,12 @@ def canonical_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Ingest every landing file; write staged rows, profiles, notices, errors and quarantine."""
-    intake = ingest.ingest_grid(tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir))
+    grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
+    heads = _stored_headers(spark, tables_dir, out_dir)
+    profiles = spark.read.parquet(store.publish(ingest.checked_profiles(grid, led, headers=heads),
+                                                f"{out_dir}/profiles"))
+    intake = ingest.stage_files(grid, led, profiles)
     store.publish(intake.staged, f"{out_dir}/staged", partition_by=("file_id",))
-    store.publish(intake.profiles, f"{out_dir}/profiles")
     store.publish(intake.notices, f"{out_dir}/notices")
     store.publish(intake.errors, f"{out_dir}/errors")
     store.publish(intake.quarantine, f"{out_dir}/quarantine")
@@ -508,8 +524,12 @@ def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file notices from intake (landing files) and from merging (all staged rows)."""
-    led = tables.ledger(spark, tables_dir)
-    intake = ingest.ingest_grid(tables.export_cells(spark, tables_dir), led)
+    out_dir = _run_dir(spark, "quality_notices")
+    grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
+    heads = _stored_headers(spark, tables_dir, out_dir)
+    profiles = spark.read.parquet(store.publish(ingest.checked_profiles(grid, led, headers=heads),
+                                                f"{out_dir}/profiles"))
+    intake = ingest.stage_files(grid, led, profiles)
     staged = tables.facts(spark, tables_dir).unionByName(intake.staged)
     names = led.select("file_id", F.col("file_name").alias("source_file"))
     return (intake.notices.unionByName(ingest.merge_notices(staged, led))
