@@ -17,36 +17,41 @@ from sellthrough.functions.text import clean_text
 from sellthrough.schema import (ALL_REGIONS, ALL_STORES, FACT_COLUMNS, PURCHASE, SALES,
                                 SALES_INVENTORY, TOTAL)
 
-_ISO_OR_SLASH = (r"^(\d{4})(?:-(\d{2})-(\d{2})|/(\d{1,2})/(\d{1,2}))"
-                 r"(?: (\d{2}):(\d{2}):(\d{2}))?$")
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+_COMPACT = r"^\d{8}$"
+_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_SLASH = r"^\d{4}/\d{1,2}/\d{1,2}( \d{2}:\d{2}:\d{2})?$"
 
 
-def parse_date_text(text: Column) -> Column:
-    """Business timestamp from export text, or null when it is not a valid date.
+def with_parsed_date(df: DataFrame, text: str, out: str = "date") -> DataFrame:
+    """Add ``out``: the business timestamp read from export text, or null when invalid.
 
     Outer white space and a trailing '.0' are removed; exactly 8 digits read as yyyyMMdd, else
     yyyy-MM-dd or yyyy/M/d, optionally followed by ' HH:mm:ss'.  Components are validated by
     building the timestamp (month 13 or 31 February give null); no time zone is involved.
+    The cleaned text and its parts are separate projections so each is computed once per row.
     """
-    t = F.regexp_replace(clean_text(text), r"\.0$", "")
-    compact = t.rlike(_COMPACT)
+    dt_text = F.regexp_replace(clean_text(text), r"\.0$", "")
+    staged = df.withColumn("_dt", dt_text)
+    dt = F.col("_dt")
+    ok = dt.rlike(_COMPACT) | dt.rlike(_ISO) | dt.rlike(_SLASH)
+    canonical = F.regexp_replace(dt, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+    staged = staged.withColumn("_dp", F.when(ok, F.split(canonical, "[-/ :]")))
+    part = [F.get(F.col("_dp"), i).try_cast("int") for i in range(6)]
+    second = F.coalesce(part[5], F.lit(0)).cast("decimal(8,6)")
+    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], F.coalesce(part[3], F.lit(0)),
+                                  F.coalesce(part[4], F.lit(0)), second)
+    return staged.withColumn(out, ts).drop("_dt", "_dp")
 
-    def part(i_compact, i_iso, i_slash=None):
-        iso = F.regexp_extract(t, _ISO_OR_SLASH, i_iso)
-        if i_slash is not None:
-            iso = F.when(iso == "", F.regexp_extract(t, _ISO_OR_SLASH, i_slash)).otherwise(iso)
-        val = F.when(compact, F.regexp_extract(t, _COMPACT, i_compact)).otherwise(iso) \
-            if i_compact else F.when(compact, F.lit("0")).otherwise(iso)
-        return F.nullif(val, F.lit("")).try_cast("int")
 
-    ok = compact | t.rlike(_ISO_OR_SLASH)
-    year, month, day = part(1, 1), part(2, 2, 4), part(3, 3, 5)
-    hour = F.coalesce(part(None, 6), F.lit(0))
-    minute = F.coalesce(part(None, 7), F.lit(0))
-    second = F.coalesce(part(None, 8), F.lit(0))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
-    return F.when(ok, ts)
+def parse_date_text(text: Column) -> Column:
+    """Single-expression form of ``with_parsed_date`` for use inside other expressions."""
+    t = F.regexp_replace(clean_text(text), r"\.0$", "")
+    ok = t.rlike(_COMPACT) | t.rlike(_ISO) | t.rlike(_SLASH)
+    parts = F.split(F.regexp_replace(t, r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"), "[-/ :]")
+    part = [F.get(parts, i).try_cast("int") for i in range(6)]
+    return F.when(ok, F.try_make_timestamp_ntz(
+        part[0], part[1], part[2], F.coalesce(part[3], F.lit(0)), F.coalesce(part[4], F.lit(0)),
+        F.coalesce(part[5], F.lit(0)).cast("decimal(8,6)")))
 
 
 def clean_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -75,9 +80,9 @@ def clean_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     depot = (F.col("data_type").isin(SALES, SALES_INVENTORY)
              & F.col("channel").contains(config.HEMA) & (store != "")
              & ~store.contains(config.SHOP_MARK))
+    x = with_parsed_date(x, "date_text")
     return x.select(
-        "file_id", "line_no", "date_text",
-        parse_date_text(F.col("date_text")).alias("date"),
+        "file_id", "line_no", "date_text", "date",
         "channel", F.coalesce(F.col("source_file"), F.col("channel")).alias("source_file"),
         "data_type", final_id.alias("sku_id"), final_name.alias("sku_name"),
         F.when(city == "", ALL_REGIONS).otherwise(city).alias("city"),

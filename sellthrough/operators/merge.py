@@ -6,7 +6,9 @@ recently uploaded file; purchase rows stay only for SKUs that something sold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from sellthrough.functions.numeric import dsum
 from sellthrough.functions.text import match_key
@@ -15,18 +17,47 @@ from sellthrough.schema import CONTENT_COLUMNS, FACT_COLUMNS, PURCHASE, SOLD_TYP
 NEVER_MATCH = ["", TOTAL.lower()]
 
 
+_NAME_SLOTS = 1024
+_FILE_SPAN = Decimal(2 ** 64)
+_FILE_OFFSET = Decimal(2 ** 63)
+
+
+def lineage_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per (file_id, source_file) with ``_k``, a DECIMAL(38,0) ordering key.
+
+    ``_k`` orders lineages by upload time, then file id, then name, exactly like the tuple,
+    so "the latest upload wins" becomes ``max(_k)``: a hash aggregate with a fixed-width
+    buffer (a struct-valued ``max_by`` would force a sort-based aggregate over the table).
+    The key is computed on this small table, never per fact row.  A file may carry at most
+    1024 names; more is an error.
+    """
+    names = staged.select("file_id", "source_file").distinct()
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("source_file")) - 1
+    times = ledger.select("file_id", "uploaded_at")
+    micros = F.coalesce(F.unix_micros(F.col("uploaded_at").cast("timestamp")), F.lit(-1)) + 1
+    dec = lambda c: c.cast("decimal(38,0)")
+    key = ((dec(micros) * dec(F.lit(_FILE_SPAN)) + dec(F.col("file_id")) + dec(F.lit(_FILE_OFFSET)))
+           * dec(F.lit(_NAME_SLOTS)) + dec(F.col("_rank")))
+    return (names.withColumn("_rank", rank)
+            .withColumn("_rank", F.when(F.col("_rank") < _NAME_SLOTS, F.col("_rank"))
+                        .otherwise(F.raise_error(F.lit("a file carries more than 1024 source names"))))
+            .join(times, "file_id", "left")
+            .select("file_id", "source_file", key.alias("_k")))
+
+
 def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per distinct content; lineage from the latest upload (ties: larger file_id).
+    """One row per distinct content; lineage of the latest upload (ties: larger file_id,
+    then the greater source name).
 
     A grouping on every content column: repeats inside a task are merged before the shuffle,
     so even a group of copies holding a large share of the table moves as one row per task.
+    The lineage key table has one row per file name and is joined by the planner's choice
+    (broadcast when adaptive execution measures it small).
     """
-    order = ledger.select("file_id", "uploaded_at")
-    winner = F.max_by(F.struct("file_id", "source_file"), F.struct("uploaded_at", "file_id"))
-    return (staged.join(order, "file_id", "left")
-            .groupBy(*CONTENT_COLUMNS).agg(winner.alias("_w"))
-            .select(*[F.col(f"_w.{c}").alias(c) if c in ("file_id", "source_file") else F.col(c)
-                      for c in FACT_COLUMNS]))
+    keys = lineage_keys(staged, ledger)
+    best = (staged.join(keys, ["file_id", "source_file"])
+            .groupBy(*CONTENT_COLUMNS).agg(F.max("_k").alias("_k")))
+    return best.join(keys, "_k").select(*FACT_COLUMNS)
 
 
 def _sold_key_rows(facts: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def checked_profiles(grid: DataFrame, ledger: DataFrame, overrides: DataFrame |
     return checked.withColumn("error", error).drop("admitted", "reject_reason")
 
 
-def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame) -> Intake:
+def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame,
+                cleaned: DataFrame | None = None) -> Intake:
     """Project and clean the files whose profile has no error.
 
     ``checked`` is the output of ``checked_profiles``; jobs write it once and pass the stored
@@ -97,7 +98,8 @@ def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame) -> Intak
     errors = checked.filter(F.col("error").isNotNull()).select("file_id", "error")
     good = checked.filter(F.col("error").isNull())
     lines = inference.canonical_project(grid, good)
-    cleaned = clean.clean_lines(lines.drop("composite_stock"), ledger)
+    if cleaned is None:
+        cleaned = clean_projected(lines, ledger)
     staged = clean.staged_rows(cleaned)
     counts = clean.cleaning_counts(cleaned, staged)
     notices = profile_notices(good, lines).unionByName(cleaning_notices(counts))
@@ -105,6 +107,11 @@ def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame) -> Intak
                   errors=errors, quarantine=clean.quarantine(cleaned))
 
 
+def clean_projected(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Cleaned lines of projected grid rows (``composite_stock`` dropped)."""
+    return clean.clean_lines(lines.drop("composite_stock"), ledger)
+
+
 def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None = None) -> Intake:
     """Profile, validate, project and clean every file of a grid (all lazy)."""
     return stage_files(grid, ledger, checked_profiles(grid, ledger, overrides))

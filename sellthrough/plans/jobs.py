@@ -325,7 +325,10 @@ def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean mapped export lines into staged rows, written per file with quarantine and counts."""
     out_dir = _run_dir(spark, "clean_feed_lines")
-    cleaned = clean.clean_lines(tables.feed_lines(spark, tables_dir), tables.ledger(spark, tables_dir))
+    # Parsing is the per-line cost: write the cleaned lines once; staged rows, quarantine and
+    # counts are then filters and aggregates over stored columns.
+    lines = clean.clean_lines(tables.feed_lines(spark, tables_dir), tables.ledger(spark, tables_dir))
+    cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
     staged = clean.staged_rows(cleaned)
     store.publish(staged, f"{out_dir}/staged", partition_by=("file_id",))
     store.publish(clean.quarantine(cleaned), f"{out_dir}/quarantine")
@@ -509,7 +512,10 @@ def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     heads = _stored_headers(spark, tables_dir, out_dir)
     profiles = spark.read.parquet(store.publish(ingest.checked_profiles(grid, led, headers=heads),
                                                 f"{out_dir}/profiles"))
-    intake = ingest.stage_files(grid, led, profiles)
+    good = profiles.filter(F.col("error").isNull())
+    lines = ingest.clean_projected(inference.canonical_project(grid, good), led)
+    cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
+    intake = ingest.stage_files(grid, led, profiles, cleaned)
     store.publish(intake.staged, f"{out_dir}/staged", partition_by=("file_id",))
     store.publish(intake.notices, f"{out_dir}/notices")
     store.publish(intake.errors, f"{out_dir}/errors")
