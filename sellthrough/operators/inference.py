@@ -76,7 +76,9 @@ def column_mapping_expr(labels: str = "labels") -> Column:
 
 def header_score(mapping: Column) -> Column:
     """Mapped fields, +2 with a date, +2 with a sales or purchase quantity."""
-    has = lambda f: F.map_contains_key(mapping, f)
+    def has(field):
+        return F.map_contains_key(mapping, field)
+
     return (F.size(mapping) + F.when(has("date"), 2).otherwise(0)
             + F.when(has("sales_qty") | has("purchase_qty"), 2).otherwise(0)).cast("int")
 

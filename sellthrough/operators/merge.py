@@ -35,7 +35,10 @@ def lineage_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("file_id").orderBy("source_file")) - 1
     times = ledger.select("file_id", "uploaded_at")
     micros = F.coalesce(F.unix_micros(F.col("uploaded_at").cast("timestamp")), F.lit(-1)) + 1
-    dec = lambda c: c.cast("decimal(38,0)")
+
+    def dec(c):
+        return c.cast("decimal(38,0)")
+
     key = ((dec(micros) * dec(F.lit(_FILE_SPAN)) + dec(F.col("file_id")) + dec(F.lit(_FILE_OFFSET)))
            * dec(F.lit(_NAME_SLOTS)) + dec(F.col("_rank")))
     return (names.withColumn("_rank", rank)

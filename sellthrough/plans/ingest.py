@@ -41,7 +41,10 @@ def profile_notices(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     composite stock."""
     m = F.col("mapping")
     purchase = F.col("data_type") == PURCHASE
-    has = lambda f: F.map_contains_key(m, f)
+
+    def has(field):
+        return F.map_contains_key(m, field)
+
     parts = [
         _notice(profiles.filter(~has("sku_id") & ~has("sku_name")), "no_sku_column"),
         _notice(profiles.filter(~purchase & ~has("sales_amount")), "no_amount_column"),
