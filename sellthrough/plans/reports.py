@@ -127,11 +127,17 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
 
 
 def _action_counts(facts: DataFrame, cover: DataFrame) -> DataFrame:
-    """Actions per grain: anomalies as of the period end (all history up to it), at most 20."""
+    """Actions per grain: anomalies as of the period end (all history up to it), at most 20.
+
+    The records are aggregated once and cut per period end, so the three grains share one
+    aggregation of the fact table.
+    """
+    recs = alerts.records(facts)
     parts = []
     for row_grain in D.GRAINS:
         end = cover.filter(F.col("grain") == row_grain).select("period_end")
-        found = _anomalies_until(facts, end)
+        cut = recs.crossJoin(F.broadcast(end)).filter(D.day_of("date") <= F.col("period_end")).drop("period_end")
+        found = alerts.anomalies_of_records(cut)
         parts.append(found.agg(F.least(F.count("*"), F.lit(config.ACTION_LIMIT)).alias("action_count"))
                      .select(F.lit(row_grain).alias("grain"), "action_count"))
     return _union(parts)
