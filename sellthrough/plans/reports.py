@@ -102,7 +102,7 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
     forecast = (periods.period_forecast(facts, day, grains).groupBy("grain")
                 .agg(F.sum("forecast_qty").alias("forecast_qty")))
     cover = periods.period_coverage(facts, day, grains)
-    actions = _action_counts(facts, cover)
+    actions = _action_counts(facts, day, grains)
     out = (cover.join(totals, "grain", "left").join(skus, "grain", "left").join(stock, "grain", "left")
            .join(forecast, "grain", "left").join(actions, "grain", "left"))
     amount_status = (F.when(F.coalesce(F.col("_amount_channels"), F.lit(0)) == 0, "none")
@@ -126,23 +126,20 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
         F.coalesce(F.col("action_count"), F.lit(0)).alias("action_count"))
 
 
-def _action_counts(facts: DataFrame, cover: DataFrame) -> DataFrame:
-    """Actions per grain: anomalies as of the period end (all history up to it), at most 20."""
+def _action_counts(facts: DataFrame, day, grains) -> DataFrame:
+    """Actions per grain: anomalies as of the period end (all history up to it), at most 20.
+
+    The period end is known from the report day, so each cut-off is a literal date range the
+    scan can push down.
+    """
     parts = []
-    for row_grain in D.GRAINS:
-        end = cover.filter(F.col("grain") == row_grain).select("period_end")
-        found = _anomalies_until(facts, end)
+    for grain in grains:
+        found = alerts.anomalies(facts, D.period_of(day, grain)[1])
         parts.append(found.agg(F.least(F.count("*"), F.lit(config.ACTION_LIMIT)).alias("action_count"))
-                     .select(F.lit(row_grain).alias("grain"), "action_count"))
+                     .select(F.lit(grain).alias("grain"), "action_count"))
     return _union(parts)
 
 
-def _anomalies_until(facts: DataFrame, end: DataFrame) -> DataFrame:
-    """Anomalies with every row up to the one-row ``end`` (a period_end date) counted."""
-    rows = facts.crossJoin(F.broadcast(end)).filter(D.day_of("date") <= F.col("period_end")).drop("period_end")
-    return alerts.anomalies(rows)
-
-
 def _period_text(h: DataFrame) -> F.Column:
     return F.concat(
         F.initcap(F.col("grain")), F.lit(" "), F.col("period_start").cast("string"), F.lit(" to "),
@@ -192,8 +189,7 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
         F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": bought "),
         fmt.grouped_int(F.col("purchase_qty")), F.lit(", sold "), fmt.grouped_int(F.col("sales_qty")),
         F.lit(" ("), F.col("tag"), F.lit(")")), ["rank"]))
-    end = head.select("period_end")
-    found = _anomalies_until(facts, end)
+    found = alerts.anomalies(facts, D.period_of(day, grain)[1])
     first = found.orderBy("channel", "sku_id", "sku_name").limit(10)
     sections.append(_lines(first, "anomalies", F.concat(
         F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": "), F.col("issue"),
