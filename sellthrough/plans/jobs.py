@@ -322,6 +322,11 @@ def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_facts_csv(spark, f"{out_dir}/csv")
 
 
+def _staged_columns(df: DataFrame) -> DataFrame:
+    """Fact columns of a staged table read back; the partition column's type is restored."""
+    return df.withColumn("file_id", F.col("file_id").cast("bigint")).select(*FACT_COLUMNS)
+
+
 def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean mapped export lines into staged rows, written per file with quarantine and counts."""
     out_dir = _run_dir(spark, "clean_feed_lines")
@@ -332,7 +337,7 @@ def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = clean.staged_rows(cleaned)
     store.publish(staged, f"{out_dir}/staged", partition_by=("file_id",))
     store.publish(clean.quarantine(cleaned), f"{out_dir}/quarantine")
-    written = store.read_current(spark, f"{out_dir}/staged").select(*FACT_COLUMNS)
+    written = _staged_columns(store.read_current(spark, f"{out_dir}/staged"))
     store.publish(clean.cleaning_counts(cleaned, written), f"{out_dir}/counts")
     return written
 
@@ -520,7 +525,7 @@ def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     store.publish(intake.notices, f"{out_dir}/notices")
     store.publish(intake.errors, f"{out_dir}/errors")
     store.publish(intake.quarantine, f"{out_dir}/quarantine")
-    return store.read_current(spark, f"{out_dir}/staged").select(*FACT_COLUMNS)
+    return _staged_columns(store.read_current(spark, f"{out_dir}/staged"))
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

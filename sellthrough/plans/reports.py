@@ -215,15 +215,27 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
             fmt.currency(F.coalesce(F.col("w"), F.lit(0.0))), F.lit("), "),
             F.coalesce(F.col("u"), F.lit(0)).cast("string"), F.lit(" closing within 30 days, "),
             F.coalesce(F.col("r"), F.lit(0)).cast("string"), F.lit(" at risk.")), ["n"]))
+        deals = opportunities.top_opportunities(opps, 5)
+        sections.append(_lines(deals, "top_deals", F.concat(
+            fmt.truncate(F.col("account")), F.lit(" ("), F.col("stage"), F.lit("): "),
+            fmt.currency(F.col("deal_size")), F.lit(" at "), fmt.percent(F.col("probability")),
+            F.lit(", closing "), F.coalesce(F.col("expected_close").cast("string"), F.lit("unscheduled"))),
+            [F.desc("weighted_amount"), F.desc("deal_size"), "owner_id", "rank"]))
     if weather_scan is not None:
         notes = weather.weather_note(weather_scan).orderBy(F.desc("fetched_at")).limit(1)
         sections.append(_lines(notes, "weather", F.col("note"), ["fetched_at"]))
+    has_data = head.select((F.col("covered_days") > 0).alias("_has_data"))
+    notice = _lines(head.filter(F.col("covered_days") == 0), "notice",
+                    F.lit("No data in this period; upload exports covering it to get a report."), ["grain"])
     checklist = head.select(F.explode(F.array(
         F.lit("Confirm P0 and P1 actions have owners and due dates."),
         F.lit("Review whether last period's actions moved quantity, stock and fulfilment."),
         F.lit("Fill in missing amounts, weather and promotion notes before the next report."))).alias("t"))
     sections.append(_lines(checklist, "checklist", F.col("t"), ["t"]))
-    return _union(sections).select(F.lit(grain).alias("grain"), *LINE_COLUMNS)
+    # An empty period keeps only its title line and the notice.
+    body = (_union(sections[1:]).crossJoin(F.broadcast(has_data))
+            .filter("_has_data").drop("_has_data"))
+    return _union([sections[0], body, notice]).select(F.lit(grain).alias("grain"), *LINE_COLUMNS)
 
 
 def daily_report(facts: DataFrame, day) -> DataFrame:

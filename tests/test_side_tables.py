@@ -210,3 +210,11 @@ def test_no_data_day_gets_a_no_data_conclusion(spark):
     facts = fact_rows(spark, [{"date": "2026-06-01", "sales_qty": 3}])
     lines = {r["section"]: r["text"] for r in reports.daily_report(facts, "2026-06-10").collect()}
     assert lines["conclusion"].startswith("No data")
+
+
+def test_empty_period_report_has_only_title_and_notice(spark):
+    facts = fact_rows(spark, [{"date": "2026-01-05", "sales_qty": 3}])
+    lines = reports.period_report(facts, "2026-06-10", "week").collect()
+    assert [r["section"] for r in lines] == ["headline", "notice"]
+    full = {r["section"] for r in reports.period_report(facts, "2026-01-05", "week").collect()}
+    assert {"headline", "coverage", "channels", "checklist"} <= full and "notice" not in full
