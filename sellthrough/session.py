@@ -9,13 +9,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partitions so each holds about ``partition_bytes`` of input.
+
+    Adaptive execution coalesces small partitions at run time, so erring high is cheap; too
+    few partitions make tasks spill.
+    """
+    return max(200, -(-int(input_bytes) // partition_bytes))
+
+
 def create_session(app_name: str = "sellthrough", master: str | None = None,
-                   shuffle_partitions: int | None = None) -> SparkSession:
+                   shuffle_partitions: int | None = None,
+                   input_bytes: int | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
     UTC session time, ANSI on, adaptive execution with skew-join splitting and partition
-    coalescing, and no web UI.  On a cluster, leave ``master`` unset and size
-    ``shuffle_partitions`` to the data (about 128-256 MiB of shuffle per partition).
+    coalescing, and no web UI.  On a cluster leave ``master`` unset and pass ``input_bytes``
+    (the size of the fact table) or ``shuffle_partitions``: scans then read about 256 MiB per
+    task, shuffles aim at 256 MiB per partition, skewed partitions above that are split, and
+    streaming state lives in RocksDB so deduplication state can exceed executor memory.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -29,8 +44,18 @@ def create_session(app_name: str = "sellthrough", master: str | None = None,
     )
     if master:
         builder = builder.master(master)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if input_bytes:
+        size = str(PARTITION_BYTES)
+        builder = (builder
+                   .config("spark.sql.files.maxPartitionBytes", size)
+                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+                   .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", size)
+                   .config("spark.sql.streaming.stateStore.providerClass",
+                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     return builder.getOrCreate()
 
 
