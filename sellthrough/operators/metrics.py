@@ -239,13 +239,14 @@ def approx_sku_reach(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def facts_preview(facts: DataFrame, ledger: DataFrame, n: int = 500) -> DataFrame:
-    """First ``n`` rows in upload order, then by date, channel, SKU and the other columns.
+    """First ``n`` rows in upload order, then by date, channel, SKU and the other columns
+    (data type and file name last, so rows are numbered deterministically).
 
     A distributed top-n (each task keeps its best n) followed by numbering of those n rows.
     """
     order = [F.col("uploaded_at").asc_nulls_last()] + [F.col(c).asc() for c in (
         "file_id", "date", "channel", "sku_id", "sku_name", "city", "store",
-        "sales_qty", "sales_amount", "purchase_qty", "stock_qty")]
+        "sales_qty", "sales_amount", "purchase_qty", "stock_qty", "data_type", "source_file")]
     top = (facts.join(ledger.select("file_id", "uploaded_at"), "file_id", "left")
            .orderBy(*order).limit(n))
     w = Window.orderBy(*order)
