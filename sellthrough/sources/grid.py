@@ -18,9 +18,16 @@ import re
 import zipfile
 from xml.etree import ElementTree
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+# The parsers run in Python workers; ship them by value so workers need not import this
+# package (it may be on the driver's path only).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GRID_SCHEMA = "source_file string, sheet_no int, row_no int, cells array<string>"
 _ARROW_SCHEMA = pa.schema([("source_file", pa.string()), ("sheet_no", pa.int32()),
                           ("row_no", pa.int32()), ("cells", pa.list_(pa.string()))])
