@@ -25,8 +25,11 @@ def day_of(col: str | Column = "date") -> Column:
 
 
 def ts_bound(day: dt.date) -> Column:
-    """Midnight of a day as a TIMESTAMP_NTZ literal, for predicates parquet can push down."""
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    """Midnight of a day as a TIMESTAMP_NTZ literal, for predicates parquet can push down.
+
+    Built from text, so neither the Python nor the session time zone can shift it.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def day_range(start, end, col: str = "date") -> Column:

@@ -78,18 +78,17 @@ def _purchases_flagged(facts: DataFrame) -> DataFrame:
     """Purchase rows with ``_keep``: their id or name key is a sold key, or nothing is sold.
 
     The OR of two key matches is split into two equi left joins against the distinct key set
-    (an OR condition would plan a nested loop); the "nothing sold" flag is a one-row frame.
+    (an OR condition would plan a nested loop); the "nothing sold" flag is a scalar subquery.
     """
     keys = sold_keys(facts)
-    any_sold = _sold_key_rows(facts).agg((F.count("*") > 0).alias("_any"))
+    any_sold = _sold_key_rows(facts).agg(F.count("*") > 0).scalar()
     by_id = keys.select(F.col("key").alias("_kid"), F.lit(True).alias("_mid"))
     by_name = keys.select(F.col("key").alias("_kname"), F.lit(True).alias("_mname"))
     p = (facts.filter(F.col("data_type") == PURCHASE)
          .withColumn("_kid", match_key("sku_id")).withColumn("_kname", match_key("sku_name"))
-         .join(by_id, "_kid", "left").join(by_name, "_kname", "left")
-         .crossJoin(F.broadcast(any_sold)))
+         .join(by_id, "_kid", "left").join(by_name, "_kname", "left"))
     keep = F.coalesce(F.col("_mid"), F.lit(False)) | F.coalesce(F.col("_mname"), F.lit(False)) \
-        | ~F.col("_any")
+        | ~any_sold
     return p.withColumn("_keep", keep)
 
 

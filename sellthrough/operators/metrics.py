@@ -29,8 +29,8 @@ def kpis(facts: DataFrame) -> DataFrame:
         F.count_distinct("channel").alias("channel_count"),
         F.count_distinct(F.when(F.col("city") != ALL_REGIONS, F.col("city"))).alias("city_count"),
     )
-    stock = latest_inventory(facts).agg(dsum("stock_qty").alias("latest_stock"))
-    return totals.crossJoin(stock)
+    stock = latest_inventory(facts).agg(dsum("stock_qty"))
+    return totals.withColumn("latest_stock", stock.scalar())
 
 
 def _channel_figures(facts: DataFrame, count_sentinel_city: bool) -> DataFrame:
@@ -54,14 +54,13 @@ def channel_summary(facts: DataFrame) -> DataFrame:
     """Per channel: flows, SKU and city counts ('ALL_REGIONS' counted), current stock, share.
 
     qty_share divides by max(total quantity, 1); the total comes from a one-row aggregate of
-    the per-channel rows, so no window gathers the table.  Quantity descending.
+    the per-channel rows (a scalar subquery), so no window gathers the table.  Quantity
+    descending.
     """
     per = _channel_figures(facts, count_sentinel_city=True)
-    total = per.agg(F.sum("sales_qty").alias("_total"))
-    return (per.crossJoin(total)
-            .withColumn("qty_share", F.col("sales_qty").cast("double")
-                        / F.greatest(F.coalesce(F.col("_total").cast("double"), F.lit(0.0)), F.lit(1.0)))
-            .drop("_total")
+    total = per.agg(F.sum("sales_qty").cast("double")).scalar()
+    return (per.withColumn("qty_share", F.col("sales_qty").cast("double")
+                           / F.greatest(F.coalesce(total, F.lit(0.0)), F.lit(1.0)))
             .orderBy(F.desc("sales_qty"), "channel"))
 
 

@@ -88,14 +88,11 @@ def _role_days(spark, day, grains, roles):
 def channel_day_over_day(facts: DataFrame, day) -> DataFrame:
     """Per channel active on D: flows and stock against the previous day with any data."""
     d = D.as_date(day)
-    prev = (facts.filter(F.col("date") < D.ts_bound(d))
-            .agg(F.max(D.day_of("date")).alias("previous_day")))
+    prev = facts.filter(F.col("date") < D.ts_bound(d)).agg(F.max(D.day_of("date"))).scalar()
     today = facts.filter(D.day_range(d, d)).groupBy("channel").agg(*_sums(MEASURES))
-    prev_rows = (facts.filter(F.col("date") < D.ts_bound(d))
-                 .withColumn("day", D.day_of("date"))
-                 .join(F.broadcast(prev), F.col("day") == F.col("previous_day"))
+    prev_rows = (facts.filter(F.col("date") < D.ts_bound(d)).filter(D.day_of("date") == prev)
                  .groupBy("channel").agg(F.sum("sales_qty").alias("previous_sales_qty")))
-    return (today.crossJoin(F.broadcast(prev)).join(prev_rows, "channel", "left")
+    return (today.withColumn("previous_day", prev).join(prev_rows, "channel", "left")
             .withColumn("previous_sales_qty", zero_if_null("previous_sales_qty"))
             .withColumn("qty_change", change(F.col("sales_qty"), F.col("previous_sales_qty")))
             .select("channel", *MEASURES, "previous_day", "previous_sales_qty", "qty_change"))
@@ -288,7 +285,7 @@ def monthly_channel_history(facts: DataFrame) -> DataFrame:
     """
     monthly = (facts.groupBy(F.trunc(D.day_of("date"), "month").alias("month"), "channel")
                .agg(*_sums(FLOWS), F.count_distinct(D.day_of("date")).alias("active_days")))
-    span = monthly.agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    lo, hi = monthly.agg(F.min("month")).scalar(), monthly.agg(F.max("month")).scalar()
     credits = monthly.select(
         "channel", "sales_qty", "sales_amount", "purchase_qty", "active_days", "month",
         F.explode(F.array(
@@ -297,8 +294,7 @@ def monthly_channel_history(facts: DataFrame) -> DataFrame:
             F.struct(F.lit("yoy").alias("role"), F.add_months("month", 12).alias("period_start")),
         )).alias("_c")).select("*", "_c.role", "_c.period_start").drop("_c")
     cur, prv, yoy = (F.col("role") == r for r in ("current", "previous", "yoy"))
-    agg = (credits.crossJoin(F.broadcast(span))
-           .filter(F.col("period_start").between(F.col("_lo"), F.col("_hi")))
+    agg = (credits.filter(F.col("period_start").between(lo, hi))
            .groupBy("period_start", "channel").agg(
                dsum(F.when(cur, F.col("sales_qty"))).alias("sales_qty"),
                dsum(F.when(cur, F.col("sales_amount"))).alias("sales_amount"),

@@ -40,14 +40,15 @@ def management_summary(facts: DataFrame) -> DataFrame:
     amount (flagged 'partial' when some channels report none), quantity, purchase ratio,
     leading channel and its share, current stock and the number of anomalies.
     """
-    k = metrics.kpis(facts)
-    lead = metrics.channel_summary(facts).agg(
-        F.max_by("channel", F.struct("sales_qty", F.col("channel"))).alias("leading_channel"),
-        F.max_by("qty_share", F.struct("sales_qty", F.col("channel"))).alias("leading_share"))
-    cov = metrics.amount_coverage(facts).select(F.col("status").alias("amount_status"))
-    n_anom = alerts.anomalies(facts).agg(F.count("*").alias("anomaly_count"))
-    rows = facts.agg(F.count("*").alias("row_count"))
-    x = k.crossJoin(lead).crossJoin(cov).crossJoin(n_anom).crossJoin(rows)
+    summary = metrics.channel_summary(facts)
+    order = F.struct("sales_qty", F.col("channel"))
+    x = metrics.kpis(facts).select(
+        "*",
+        summary.agg(F.max_by("channel", order)).scalar().alias("leading_channel"),
+        summary.agg(F.max_by("qty_share", order)).scalar().alias("leading_share"),
+        metrics.amount_coverage(facts).select("status").scalar().alias("amount_status"),
+        alerts.anomalies(facts).agg(F.count("*")).scalar().alias("anomaly_count"),
+        facts.agg(F.count("*")).scalar().alias("row_count"))
     case = (F.when(F.col("row_count") == 0, "no_data")
             .when((F.col("sales_qty") <= 0) & (F.col("purchase_qty") > 0), "purchases_only")
             .otherwise("summary"))
@@ -224,7 +225,7 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
     if weather_scan is not None:
         notes = weather.weather_note(weather_scan).orderBy(F.desc("fetched_at")).limit(1)
         sections.append(_lines(notes, "weather", F.col("note"), ["fetched_at"]))
-    has_data = head.select((F.col("covered_days") > 0).alias("_has_data"))
+    has_data = head.select(F.col("covered_days") > 0).scalar()
     notice = _lines(head.filter(F.col("covered_days") == 0), "notice",
                     F.lit("No data in this period; upload exports covering it to get a report."), ["grain"])
     checklist = head.select(F.explode(F.array(
@@ -233,8 +234,7 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
         F.lit("Fill in missing amounts, weather and promotion notes before the next report."))).alias("t"))
     sections.append(_lines(checklist, "checklist", F.col("t"), ["t"]))
     # An empty period keeps only its title line and the notice.
-    body = (_union(sections[1:]).crossJoin(F.broadcast(has_data))
-            .filter("_has_data").drop("_has_data"))
+    body = _union(sections[1:]).filter(has_data)
     return _union([sections[0], body, notice]).select(F.lit(grain).alias("grain"), *LINE_COLUMNS)
 
 
@@ -305,12 +305,11 @@ def display_format(facts: DataFrame) -> DataFrame:
     summary = metrics.channel_summary(facts)
     covered = facts.groupBy("channel").agg(
         (F.coalesce(F.sum(F.abs("sales_amount")), F.lit(0)) > 0).alias("_has_amount"))
-    latest_day = facts.agg(F.max(D.day_of("date")).alias("_d"))
-    daily = metrics.daily_metrics(facts).join(F.broadcast(latest_day), F.col("day") <= F.col("_d"))
-    last_two = (daily.withColumn("_prev", F.date_sub("_d", 1))
-                .groupBy("channel").agg(
-                    dsum(F.when(F.col("day") == F.col("_d"), F.col("sales_qty"))).alias("_today"),
-                    dsum(F.when(F.col("day") == F.col("_prev"), F.col("sales_qty"))).alias("_yesterday")))
+    latest_day = facts.agg(F.max(D.day_of("date"))).scalar()
+    daily = metrics.daily_metrics(facts).filter(F.col("day") >= F.date_sub(latest_day, 1))
+    last_two = (daily.groupBy("channel").agg(
+        dsum(F.when(F.col("day") == latest_day, F.col("sales_qty"))).alias("_today"),
+        dsum(F.when(F.col("day") == F.date_sub(latest_day, 1), F.col("sales_qty"))).alias("_yesterday")))
     x = summary.join(covered, "channel", "left").join(last_two, "channel", "left")
     return x.select(
         "channel", fmt.truncate(F.col("channel"), 12).alias("channel_label"),
