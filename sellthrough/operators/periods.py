@@ -309,3 +309,51 @@ def monthly_channel_history(facts: DataFrame) -> DataFrame:
         ratio(F.col("purchase_qty"), F.col("sales_qty")).alias("purchase_sales_ratio"))
 
 
+
+
+def period_history_days(facts: DataFrame, grain: str) -> DataFrame:
+    """Every period of ``grain`` in the data's span as (period_start, role, day) rows.
+
+    Roles are the period itself, the period before and the same period a year earlier (bounds
+    moved back one calendar year).  The table has about three rows per calendar day of the
+    span, so its size follows the calendar, not the data, and it is broadcast.
+    """
+    D.check_grain(grain)
+    spine = period_spine(facts, [grain]).select(F.col("period_start").alias("_p"))
+    p = F.col("_p")
+    bounds = {
+        "current": (p, D.period_end(p, grain)),
+        "previous": (D.previous_start(p, grain), D.previous_end(p, grain)),
+        "yoy": (D.year_back(p), D.year_back(D.period_end(p, grain))),
+    }
+    parts = [spine.select(p.alias("period_start"), F.lit(role).alias("role"),
+                          F.explode(F.sequence(lo, hi)).alias("day"))
+             for role, (lo, hi) in bounds.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def channel_history(facts: DataFrame, grain: str) -> DataFrame:
+    """The channel comparison of ``grain`` for every period of the history at once.
+
+    Daily totals per channel are joined on day to the broadcast (period, role, day) table and
+    summed per (period, channel); rows exist for channels with data in the period, the period
+    before or the year-ago period.
+    """
+    daily = _daily(facts, ["channel"])
+    days = F.broadcast(period_history_days(facts, grain))
+    joined = daily.join(days, "day")
+    cur, prv, yoy = (F.col("role") == r for r in ("current", "previous", "yoy"))
+    agg = joined.groupBy("period_start", "channel").agg(
+        dsum(F.when(cur, F.col("sales_qty"))).alias("sales_qty"),
+        dsum(F.when(cur, F.col("sales_amount"))).alias("sales_amount"),
+        dsum(F.when(cur, F.col("purchase_qty"))).alias("purchase_qty"),
+        F.count(F.when(cur, 1)).alias("active_days"),
+        dsum(F.when(prv, F.col("sales_qty"))).alias("previous_sales_qty"),
+        dsum(F.when(yoy, F.col("sales_qty"))).alias("yoy_sales_qty"))
+    return agg.select(
+        "*", change(F.col("sales_qty"), F.col("previous_sales_qty")).alias("qty_change"),
+        change(F.col("sales_qty"), F.col("yoy_sales_qty")).alias("yoy_qty_change"),
+        ratio(F.col("purchase_qty"), F.col("sales_qty")).alias("purchase_sales_ratio"))

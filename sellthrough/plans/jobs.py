@@ -584,11 +584,12 @@ def display_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every month's report tables partitioned by period; return rows per table and month."""
+    """Write every week's and month's report tables partitioned by period; return rows per
+    table, grain and period."""
     out_dir = _run_dir(spark, "report_bundle")
     paths = bundle.report_bundle(tables.facts(spark, tables_dir), out_dir)
-    parts = [spark.read.parquet(path).groupBy("period_start").count()
-             .select(F.lit(name).alias("table"), "period_start", F.col("count").alias("rows"))
+    parts = [spark.read.parquet(path).groupBy("grain", "period_start").count()
+             .select(F.lit(name).alias("table"), "grain", "period_start", F.col("count").alias("rows"))
              for name, path in paths.items()]
     out = parts[0]
     for p in parts[1:]:

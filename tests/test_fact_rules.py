@@ -250,3 +250,21 @@ def test_ingesting_a_file_twice_changes_nothing(spark):
                                  (2, 7, "f.csv", "sales", 10, "a", "2026-06-12 00:00:00")])
     assert merge.merge_facts(twice, ledger).count() == 1
     assert Decimal(merge.merge_facts(twice, ledger).collect()[0]["sales_qty"]) == 3
+
+
+def test_history_of_every_period_equals_the_single_period_jobs(spark):
+    from pyspark.sql import functions as F
+    from sellthrough.sources import tables
+    from tests.conftest import tables_dir
+    facts = tables.facts(spark, tables_dir("sf0.01"))
+    months = sorted(map(tuple, periods.channel_history(facts, "month").collect()))
+    assert months == sorted(map(tuple, periods.monthly_channel_history(facts).collect()))
+    weeks = periods.channel_history(facts, "week")
+    for day in ("2026-06-10", "2025-03-05"):
+        one = weeks.filter(F.col("period_start") == F.trunc(F.lit(day).cast("date"), "week")).drop("period_start")
+        single = periods.period_channel_compare(facts, day, ["week"]).select(*one.columns)
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, single.collect()))
+    week_end = alerts.anomaly_history(facts, "week").filter(F.col("as_of") == dt.date(2026, 6, 14))
+    direct = alerts.anomalies(facts, "2026-06-14")
+    cols = ["channel", "sku_id", "sku_name", "issue"]
+    assert sorted(map(tuple, week_end.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))

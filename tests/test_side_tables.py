@@ -204,6 +204,7 @@ def test_reports_on_stored_tables(spark):
     assert jobs.display_format(spark, path).count() > 0
     bundle = jobs.report_bundle(spark, path).collect()
     assert {r["table"] for r in bundle} >= {"metadata", "channels", "skus", "anomalies", "actions", "text"}
+    assert {r["grain"] for r in bundle} == {"week", "month"}
 
 
 def test_no_data_day_gets_a_no_data_conclusion(spark):
