@@ -595,3 +595,13 @@ def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def weekly_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel comparison for every Monday week of the history."""
+    return periods.channel_history(tables.facts(spark, tables_dir), "week")
+
+
+def weekly_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalies as they stood at every week end (Sunday)."""
+    return alerts.anomaly_history(tables.facts(spark, tables_dir), "week")
