@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough.operators import merge
-from sellthrough.schema import FACT_COLUMNS
-from sellthrough.streaming.common import batch_writer, read_landing, run
+from sellthrough.schema import FACT_COLUMNS, FACT_SCHEMA
+from sellthrough.streaming.common import batch_writer, read_batches, read_landing, run
 
 
 def ingest_files(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -25,7 +25,7 @@ def ingest_files(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def staged(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/staged").select(*FACT_COLUMNS)
+    return read_batches(spark, f"{out_dir}/staged", FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def merged_facts(spark: SparkSession, out_dir: str, ledger: DataFrame) -> DataFrame:
