@@ -20,11 +20,6 @@ def clean_text(col: Column | str) -> Column:
     return strip_ws(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")))
 
 
-def is_blank(col: Column | str) -> Column:
-    """True for null, empty or white-space-only text."""
-    return clean_text(col) == ""
-
-
 def match_key(col: Column | str) -> Column:
     """Join key for SKU texts and header labels.
 

@@ -250,9 +250,3 @@ def facts_preview(facts: DataFrame, ledger: DataFrame, n: int = 500) -> DataFram
            .orderBy(*order).limit(n))
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("row_no"), *FACT_COLUMNS)
-
-
-def day_totals(facts: DataFrame) -> DataFrame:
-    """Quantity per calendar day over every channel and type (a compact daily series)."""
-    return facts.groupBy(day_of("date").alias("day")).agg(dsum("sales_qty").alias("sales_qty"))
-
