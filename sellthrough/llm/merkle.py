@@ -58,6 +58,11 @@ def _predecessors(texts: DataFrame) -> DataFrame:
             .select("id", "hash", F.coalesce("before", "end").alias("before")))
 
 
+def _key(id: str, hash: str) -> Column:
+    """Names a text; of one type wherever it is built, so that equal keys need no cast."""
+    return F.struct(F.col(id).alias("id"), F.coalesce(hash, F.lit(0)).alias("hash"))
+
+
 def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint every text and a copy whose second half is taken from the next document.
 
@@ -72,14 +77,17 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     """
     texts = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumn("hash", F.xxhash64("text"))
-    before = _predecessors(texts).withColumnsRenamed({"id": "at_id", "hash": "at_hash"})
+    before = _predecessors(texts)
+    # Structs with a null id are equal to each other, so one key serves joins and the aggregation
+    # between them, and the texts are shuffled only once.
+    texts = texts.select("id", "text", _key("id", "hash").alias("key"))
+    before = before.select(_key("id", "hash").alias("at"), "before")
     following = (
-        texts.join(before, F.col("id").eqNullSafe(F.col("at_id")) & (F.col("hash") == F.col("at_hash")))
-        .dropDuplicates(["id", "hash"])
-        .select(F.col("before.id").alias("to_id"), F.col("before.hash").alias("to_hash"),
+        texts.join(before, F.col("key") == F.col("at")).dropDuplicates(["key"])
+        .select(_key("before.id", "before.hash").alias("to"),
                 F.expr("substring(text, 1, cast(before.size div 2 as int))").alias("patch"),
                 hash_tree(F.col("text")).dropFields("paragraphs").alias("next")))
-    paired = texts.join(following, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("hash") == F.col("to_hash")))
+    paired = texts.join(following, F.col("key") == F.col("to"))
     edited = F.concat(F.expr("substring(text, 1, cast(length(text) - length(text) div 2 as int))"), F.col("patch"))
     trees = (paired.select("id", "text", edited.alias("edited"), "next")
              .select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
