@@ -19,11 +19,10 @@ from functools import lru_cache, partial
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from sellthrough.llm.pieces import PieceIds, around_specials
+from sellthrough.llm.pieces import PieceIds, around_specials, byte_letters, splitter
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEVER = float("inf")
@@ -31,13 +30,6 @@ WORD_END = "\0"      # stands for the vocabulary's word-end mark, whose letters
 ID_BYTES = np.dtype("<u4")
 
 
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
-
-
 class BacktrackingBpe:
     """Encoder and decoder for a byte-level BPE tokenizer file with marked word ends."""
 
@@ -48,8 +40,8 @@ class BacktrackingBpe:
         end = model["end_of_word_suffix"]
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split).findall
-        self.letters = dict(enumerate(_byte_letters()))
+        self.words = splitter(split)
+        self.letters = byte_letters()
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         ids = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]

@@ -2,23 +2,63 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import regex
 
-KEPT_PIECES = 1 << 19    # most different pieces a worker remembers; then it starts afresh
+KEPT_PIECES = 1 << 19    # most different pieces in each of the two tables a worker remembers
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = iter(range(256, 512))
+    return {b: chr(b if b in plain else next(rest)) for b in range(256)}
+
+
+@lru_cache(maxsize=4)
+def _basic_plane(kind: str) -> str:
+    """Ranges of all characters below U+10000 whose Unicode category starts with a letter."""
+    ranges: list[list[int]] = []
+    for code in range(0x10000):
+        if unicodedata.category(chr(code))[0] == kind:
+            if ranges and ranges[-1][1] == code - 1:
+                ranges[-1][1] = code
+            else:
+                ranges.append([code, code])
+    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in ranges)
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """All matches of a pattern whose letter and number classes stand within brackets.
+
+    The standard library's engine is twice as fast but knows no such classes: it gets them
+    spelled out, and texts with characters it would treat otherwise go to the other engine.
+    """
+    fast = re.compile(pattern.replace(r"\p{L}", _basic_plane("L")).replace(r"\p{N}", _basic_plane("N"))).findall
+    exact, rare = regex.compile(pattern).findall, re.compile("[\x1c-\x1f\U00010000-\U0010ffff]").search
+    return lambda text: exact(text) if rare(text) else fast(text)
 
 
 class PieceIds(dict):
-    """Packed token ids by piece, computed when first asked for."""
+    """Packed token ids by piece, computed when first asked for.
+
+    A full table is set aside for a new one, and what is asked for again moves over, so frequent
+    pieces stay.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], most: int = KEPT_PIECES):
         super().__init__()
         self.encode, self.most = encode, most
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        ids = self.older.get(piece) or self.encode(piece)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids

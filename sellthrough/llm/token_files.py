@@ -15,20 +15,19 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from sellthrough.llm.common import running_before
-from sellthrough.llm.pieces import PieceIds, around_specials
+from sellthrough.llm.pieces import PieceIds, around_specials, byte_letters, splitter
 from sellthrough.llm.wavelet import WaveletMatrix
 from sellthrough.session import work_dir
 from sellthrough.sources.store import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How a byte-level tokenizer splits a text into pieces that it encodes one by one.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = r" ?[\p{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 20
 
@@ -38,12 +37,11 @@ class _Encoder:
 
     def __init__(self, tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         self.specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.pieces = regex.compile(PIECES).findall
+        self.pieces = splitter(PIECES)
+        letters, tokenize = byte_letters(), tokenizer.model.tokenize
         self.ids_of = PieceIds(lambda piece: np.array(
-            tokenizer.encode(piece, add_special_tokens=False).ids, "<u2").tobytes())
+            [t.id for t in tokenize("".join(map(letters.__getitem__, piece.encode("utf-8", "replace"))))], "<u2").tobytes())
 
     def __call__(self, text: str) -> bytes:
         parts = []
