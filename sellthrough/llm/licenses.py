@@ -69,7 +69,7 @@ class LicenseScanner:
         self.templates = [(name, pairs, pairs.total()) for name, text in templates if (pairs := word_pairs(text))]
         self.known = {pair for _, pairs, _ in self.templates for pair in pairs}
         # Dice >= s needs min / max >= s / (2 - s), for the numbers of pairs.
-        self.factor = (2 - similarity) / similarity
+        self.factor = (2 - similarity) / similarity + 1e-9
         self.most = max((size for *_, size in self.templates), default=0) * self.factor
 
     def best(self, paragraph: str) -> tuple[str, float] | None:

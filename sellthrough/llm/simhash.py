@@ -167,7 +167,8 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     groups where no row has one, one for each such group's null id.
     """
     kept = (near_duplicates(docs, id, text, words, radius)
-            .where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("kept")).distinct())
-    doc = docs.select(F.struct("*").alias("doc")).withColumn("own", F.col("doc")[id])
-    return (doc.join(kept, F.col("own").eqNullSafe(F.col("kept")), "left_semi")
+            .where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.struct(F.col(id).alias("id")).alias("kept")).distinct())
+    # Structs with a null id are equal to each other, so the texts are shuffled by one key only.
+    doc = docs.select(F.struct("*").alias("doc")).withColumn("own", F.struct(F.col("doc")[id].alias("id")))
+    return (doc.join(kept, F.col("own") == F.col("kept"), "left_semi")
             .dropDuplicates(["own"]).select(*others(docs)))
