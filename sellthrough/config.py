@@ -68,7 +68,6 @@ HEMA_SIGNATURE_WITH = ["采购单号", "入库机构部门"]
 XIAOXIANG_SIGNATURE_ANY = ["商品id", "商品合作模式", "前置站点库存数量", "门店/大仓名称", "skuid",
                            "约定到货日期"]
 CHANNEL_COLUMN_LABELS = ["业态", "渠道"]
-CHANNEL_VALUE_SAMPLE = 50
 
 # Words that classify a file's data type from its header labels.
 PURCHASE_WORDS = ["采购单号", "采购数量", "约定到货日期"]

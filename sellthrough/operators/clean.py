@@ -18,8 +18,8 @@ from sellthrough.schema import (ALL_REGIONS, ALL_STORES, FACT_COLUMNS, PURCHASE,
                                 SALES_INVENTORY, TOTAL)
 
 _COMPACT = r"^\d{8}$"
-_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-_SLASH = r"^\d{4}/\d{1,2}/\d{1,2}( \d{2}:\d{2}:\d{2})?$"
+_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
+_SLASH = r"^\d{4}/\d{1,2}/\d{1,2}( \d{2}:\d{2}:[0-5]\d)?$"
 
 
 def with_parsed_date(df: DataFrame, text: str, out: str = "date") -> DataFrame:

@@ -9,7 +9,7 @@ per-file table that is joined back to the grid on ``file_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sellthrough import config
 from sellthrough.functions.text import match_key, py_match_key
@@ -217,27 +217,15 @@ def channel_infer(profiles: DataFrame, grid: DataFrame, kinds: DataFrame) -> Dat
 
 
 def _channel_from_values(profiles: DataFrame, grid: DataFrame) -> DataFrame:
-    """Known channel named in the first 50 non-null values of a channel column, per file."""
-    col_pos = F.array_position(
-        F.transform("labels", lambda l: F.array_contains(_lits(config.CHANNEL_COLUMN_LABELS), l)),
-        F.lit(True))
-    heads = profiles.select("file_id", "sheet_no", "header_row",
-                            (col_pos - 1).cast("int").alias("_ccol")).filter(F.col("_ccol") >= 0)
-    vals = (grid.join(heads, ["file_id", "sheet_no"])
-            .filter(F.col("row_no") > F.col("header_row"))
-            .select("file_id", "row_no", F.get(F.col("cells"), F.col("_ccol")).alias("v"))
-            .filter(F.col("v").isNotNull()))
-    # row_number() <= k is planned with a per-task partial limit, so a long file sends at most
-    # k values per task and each file's list holds at most k values.
-    w = Window.partitionBy("file_id").orderBy("row_no")
-    sample = vals.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= config.CHANNEL_VALUE_SAMPLE)
-    first = (sample.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("row_no", "v"))).alias("_vals"))
-             .select("file_id", F.array_join(F.transform("_vals", lambda s: s["v"]), " ").alias("_text")))
-    found = None
-    for ch in reversed(config.KNOWN_CHANNELS):
-        found = F.when(F.col("_text").contains(ch), F.lit(ch)).otherwise(
-            found if found is not None else F.lit(None).cast("string"))
-    return first.select("file_id", found.alias("_value_channel"))
+    """The first known channel that any value of any channel column names, per file."""
+    labelled = F.transform("labels", lambda label, at: F.when(
+        F.array_contains(_lits(config.CHANNEL_COLUMN_LABELS), label), at))
+    heads = (profiles.select("file_id", "sheet_no", "header_row", F.array_compact(labelled).alias("_at"))
+             .filter(F.size("_at") > 0))
+    values = (grid.join(heads, ["file_id", "sheet_no"]).filter(F.col("row_no") > F.col("header_row"))
+              .select("file_id", F.concat_ws("\n", F.transform("_at", lambda at: F.get("cells", at))).alias("_text")))
+    named = [F.when(F.bool_or(F.col("_text").contains(channel)), F.lit(channel)) for channel in config.KNOWN_CHANNELS]
+    return values.groupBy("file_id").agg(F.coalesce(*named).alias("_value_channel"))
 
 
 def file_profile(grid: DataFrame, ledger: DataFrame, headers: DataFrame | None = None) -> DataFrame:

@@ -27,5 +27,12 @@ def latest_inventory(facts: DataFrame, keys=("channel", "sku_id")) -> DataFrame:
 
 
 def stock_by(facts: DataFrame, keys) -> DataFrame:
-    """Latest-snapshot stock summed per ``keys`` (a prefix-compatible grouping)."""
-    return latest_inventory(facts).groupBy(*keys).agg(F.sum("stock_qty").alias("latest_stock"))
+    """Latest-snapshot stock summed per ``keys`` (some of channel and sku_id, or none).
+
+    Stock adds up within a timestamp, so it is summed there first; the sum at each SKU's latest
+    timestamp is then picked from these few rows, without going back to the table.
+    """
+    at_times = (operational(facts).groupBy("channel", "sku_id", "date")
+                .agg(F.sum("stock_qty").alias("stock")))
+    latest = at_times.groupBy("channel", "sku_id").agg(F.max_by("stock", "date").alias("stock"))
+    return latest.groupBy(*keys).agg(F.sum("stock").alias("latest_stock"))

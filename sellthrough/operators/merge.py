@@ -6,46 +6,31 @@ recently uploaded file; purchase rows stay only for SKUs that something sold.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from sellthrough.functions.numeric import dsum
 from sellthrough.functions.text import match_key
 from sellthrough.schema import CONTENT_COLUMNS, FACT_COLUMNS, PURCHASE, SOLD_TYPES, TOTAL
+from sellthrough.session import work_dir
+from sellthrough.sources import store
 
 NEVER_MATCH = ["", TOTAL.lower()]
 
-
-_NAME_SLOTS = 1024
-_FILE_SPAN = Decimal(2 ** 64)
-_FILE_OFFSET = Decimal(2 ** 63)
-
-
 def lineage_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per (file_id, source_file) with ``_k``, a DECIMAL(38,0) ordering key.
+    """One row per (file_id, source_file) with ``_k``, its number in upload order.
 
-    ``_k`` orders lineages by upload time, then file id, then name, exactly like the tuple,
-    so "the latest upload wins" becomes ``max(_k)``: a hash aggregate with a fixed-width
-    buffer (a struct-valued ``max_by`` would force a sort-based aggregate over the table).
-    The key is computed on this small table, never per fact row.  A file may carry at most
-    1024 names; more is an error.
+    ``_k`` orders lineages by upload time, then file id, then name, so "the latest upload wins"
+    becomes ``max(_k)``: a hash aggregate with an 8-byte buffer (a struct-valued ``max_by`` would
+    force a sort-based aggregate over the table).  The numbers are given once, on this small
+    table, and stored, because they are joined twice.
     """
-    names = staged.select("file_id", "source_file").distinct()
-    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("source_file")) - 1
-    times = ledger.select("file_id", "uploaded_at")
-    micros = F.coalesce(F.unix_micros(F.col("uploaded_at").cast("timestamp")), F.lit(-1)) + 1
-
-    def dec(c):
-        return c.cast("decimal(38,0)")
-
-    key = ((dec(micros) * dec(F.lit(_FILE_SPAN)) + dec(F.col("file_id")) + dec(F.lit(_FILE_OFFSET)))
-           * dec(F.lit(_NAME_SLOTS)) + dec(F.col("_rank")))
-    return (names.withColumn("_rank", rank)
-            .withColumn("_rank", F.when(F.col("_rank") < _NAME_SLOTS, F.col("_rank"))
-                        .otherwise(F.raise_error(F.lit("a file carries more than 1024 source names"))))
-            .join(times, "file_id", "left")
-            .select("file_id", "source_file", key.alias("_k")))
+    order = ["uploaded_at", "file_id", "source_file"]
+    names = (staged.select("file_id", "source_file").distinct()
+             .join(ledger.select("file_id", "uploaded_at"), "file_id", "left"))
+    numbered = (names.repartitionByRange(*order).sortWithinPartitions(*order)
+                .select("file_id", "source_file", F.monotonically_increasing_id().alias("_k")))
+    spark = staged.sparkSession
+    return spark.read.parquet(store.publish(numbered, store.run_folder(work_dir(spark), "lineage")))
 
 
 def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -111,10 +96,10 @@ def merge_facts(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def repeats_removed(staged: DataFrame, collapsed: DataFrame) -> DataFrame:
-    """Per file, how many of its rows the collapse removed (rows it no longer owns)."""
+    """Per file and name, how many of its rows the collapse removed (rows it no longer owns)."""
     before = staged.groupBy("file_id", "source_file").agg(F.count("*").alias("_before"))
-    after = collapsed.groupBy("file_id").agg(F.count("*").alias("_after"))
-    return (before.join(after, "file_id", "left")
+    after = collapsed.groupBy("file_id", "source_file").agg(F.count("*").alias("_after"))
+    return (before.join(after, ["file_id", "source_file"], "left")
             .select("file_id", "source_file",
                     (F.col("_before") - F.coalesce(F.col("_after"), F.lit(0))).alias("repeats_removed")))
 

@@ -29,7 +29,7 @@ def kpis(facts: DataFrame) -> DataFrame:
         F.count_distinct("channel").alias("channel_count"),
         F.count_distinct(F.when(F.col("city") != ALL_REGIONS, F.col("city"))).alias("city_count"),
     )
-    stock = latest_inventory(facts).agg(dsum("stock_qty"))
+    stock = stock_by(facts, []).select(zero_if_null("latest_stock"))
     return totals.withColumn("latest_stock", stock.scalar())
 
 

@@ -85,13 +85,24 @@ def _role_days(spark, day, grains, roles):
     return F.broadcast(D.period_days(periods, roles))
 
 
+def _day_before(facts: DataFrame, day, previous: F.Column) -> DataFrame:
+    """Rows of the last day with data before ``day``, bounded on the raw timestamp for the scan."""
+    return facts.filter((F.col("date") < D.ts_bound(day)) & (F.col("date") >= previous.cast("timestamp_ntz")))
+
+
+def previous_day_quantity(facts: DataFrame, day) -> DataFrame:
+    """One row: what all channels together sold on the last day with data before ``day``."""
+    d = D.as_date(day)
+    previous = facts.filter(F.col("date") < D.ts_bound(d)).agg(F.max(D.day_of("date"))).scalar()
+    return _day_before(facts, d, previous).agg(dsum("sales_qty").alias("sales_qty"))
+
+
 def channel_day_over_day(facts: DataFrame, day) -> DataFrame:
     """Per channel active on D: flows and stock against the previous day with any data."""
     d = D.as_date(day)
     prev = facts.filter(F.col("date") < D.ts_bound(d)).agg(F.max(D.day_of("date"))).scalar()
     today = facts.filter(D.day_range(d, d)).groupBy("channel").agg(*_sums(MEASURES))
-    prev_rows = (facts.filter(F.col("date") < D.ts_bound(d)).filter(D.day_of("date") == prev)
-                 .groupBy("channel").agg(F.sum("sales_qty").alias("previous_sales_qty")))
+    prev_rows = _day_before(facts, d, prev).groupBy("channel").agg(F.sum("sales_qty").alias("previous_sales_qty"))
     return (today.withColumn("previous_day", prev).join(prev_rows, "channel", "left")
             .withColumn("previous_sales_qty", zero_if_null("previous_sales_qty"))
             .withColumn("qty_change", change(F.col("sales_qty"), F.col("previous_sales_qty")))
@@ -227,17 +238,21 @@ def period_forecast(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
 
 def recent_days(facts: DataFrame, day, n: int = 3) -> DataFrame:
     """Total quantity on each of the last ``n`` days with data up to D."""
-    return (facts.filter(D.day_range(None, day))
+    upto = facts.filter(D.day_range(None, day))
+    # The days come from the date column alone; their first one then bounds the scan.
+    first = upto.select(D.day_of("date").alias("day")).distinct().orderBy(F.desc("day")).limit(n).agg(F.min("day"))
+    return (upto.filter(F.col("date") >= first.scalar().cast("timestamp_ntz"))
             .groupBy(D.day_of("date").alias("day")).agg(dsum("sales_qty").alias("sales_qty"))
-            .orderBy(F.desc("day")).limit(n))
+            .orderBy(F.desc("day")))
 
 
 def recent_weeks(facts: DataFrame, day, n: int = 4) -> DataFrame:
     """Flows and active days per (Monday week, channel) for the last ``n`` weeks with data."""
-    daily = _daily(facts.filter(D.day_range(None, day)), ["channel"]) \
-        .withColumn("week_start", F.trunc("day", "week"))
-    weeks = daily.select("week_start").distinct().orderBy(F.desc("week_start")).limit(n)
-    return (daily.join(F.broadcast(weeks), "week_start", "left_semi")
+    upto = facts.filter(D.day_range(None, day))
+    first = (upto.select(F.trunc(D.day_of("date"), "week").alias("week")).distinct()
+             .orderBy(F.desc("week")).limit(n).agg(F.min("week")))
+    daily = _daily(upto.filter(F.col("date") >= first.scalar().cast("timestamp_ntz")), ["channel"])
+    return (daily.withColumn("week_start", F.trunc("day", "week"))
             .groupBy("week_start", "channel")
             .agg(*_sums(FLOWS), F.count("*").alias("active_days")))
 
@@ -276,39 +291,8 @@ def purchase_gap_rank(contribution: DataFrame, k: int = 6, grains=D.GRAINS) -> D
 
 
 def monthly_channel_history(facts: DataFrame) -> DataFrame:
-    """The month-grain channel comparison for every month of the history in one pass.
-
-    Monthly totals per channel are computed once; each is then credited to the month itself,
-    the following month (as its previous period) and the month a year later (as its year-ago
-    period), and the credits are summed per target month.  Only months inside the data's span
-    are kept.
-    """
-    monthly = (facts.groupBy(F.trunc(D.day_of("date"), "month").alias("month"), "channel")
-               .agg(*_sums(FLOWS), F.count_distinct(D.day_of("date")).alias("active_days")))
-    lo, hi = monthly.agg(F.min("month")).scalar(), monthly.agg(F.max("month")).scalar()
-    credits = monthly.select(
-        "channel", "sales_qty", "sales_amount", "purchase_qty", "active_days", "month",
-        F.explode(F.array(
-            F.struct(F.lit("current").alias("role"), F.col("month").alias("period_start")),
-            F.struct(F.lit("previous").alias("role"), F.add_months("month", 1).alias("period_start")),
-            F.struct(F.lit("yoy").alias("role"), F.add_months("month", 12).alias("period_start")),
-        )).alias("_c")).select("*", "_c.role", "_c.period_start").drop("_c")
-    cur, prv, yoy = (F.col("role") == r for r in ("current", "previous", "yoy"))
-    agg = (credits.filter(F.col("period_start").between(lo, hi))
-           .groupBy("period_start", "channel").agg(
-               dsum(F.when(cur, F.col("sales_qty"))).alias("sales_qty"),
-               dsum(F.when(cur, F.col("sales_amount"))).alias("sales_amount"),
-               dsum(F.when(cur, F.col("purchase_qty"))).alias("purchase_qty"),
-               F.coalesce(F.sum(F.when(cur, F.col("active_days"))), F.lit(0)).cast("bigint")
-               .alias("active_days"),
-               dsum(F.when(prv, F.col("sales_qty"))).alias("previous_sales_qty"),
-               dsum(F.when(yoy, F.col("sales_qty"))).alias("yoy_sales_qty")))
-    return agg.select(
-        "*", change(F.col("sales_qty"), F.col("previous_sales_qty")).alias("qty_change"),
-        change(F.col("sales_qty"), F.col("yoy_sales_qty")).alias("yoy_qty_change"),
-        ratio(F.col("purchase_qty"), F.col("sales_qty")).alias("purchase_sales_ratio"))
-
-
+    """The channel comparison of every month of the history at once."""
+    return channel_history(facts, "month")
 
 
 def period_history_days(facts: DataFrame, grain: str) -> DataFrame:

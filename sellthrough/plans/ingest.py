@@ -118,3 +118,44 @@ def clean_projected(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None = None) -> Intake:
     """Profile, validate, project and clean every file of a grid (all lazy)."""
     return stage_files(grid, ledger, checked_profiles(grid, ledger, overrides))
+
+
+# Column labels of landed exports, by the field of a feed line they fill.
+LANDED_LABELS = {
+    "date_text": "日期", "sku_id": "商品编码", "sku_name": "商品名称", "city": "城市", "store": "门店",
+    "sales_qty_text": "销售数量", "sales_amount_text": "销售额", "purchase_qty_text": "采购数量",
+    "stock_qty_text": "库存数量",
+}
+
+
+def landed_lines(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed lines of scanned landing files: the rows below each file's header row.
+
+    The header is the first row, in sheet order, with a date label.  A column that is absent is
+    null on every line.
+    """
+    labelled = F.array_contains("cells", LANDED_LABELS["date_text"])
+    headers = grid.filter(labelled).groupBy("source_file").agg(
+        F.min(F.struct("sheet_no", "row_no", "cells")).alias("header"))
+    rows = (grid.join(headers, "source_file")
+            .filter((F.col("sheet_no") == F.col("header.sheet_no")) & (F.col("row_no") > F.col("header.row_no"))))
+
+    def cell(label):
+        at = F.array_position("header.cells", label)
+        return F.when(at > 0, F.get("cells", (at - 1).cast("int")))
+
+    lines = rows.select(F.col("source_file").cast("bigint").alias("file_id"), F.col("row_no").alias("line_no"),
+                        *[cell(label).alias(field) for field, label in LANDED_LABELS.items()])
+    return lines.join(files.select("file_id", "channel", "data_type"), "file_id")
+
+
+def landing_errors(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Files that gave no lines, with the reason: unreadable, or without a header row."""
+    found = grid.groupBy("source_file").agg(
+        F.max("error").alias("error"),
+        F.coalesce(F.bool_or(F.array_contains("cells", LANDED_LABELS["date_text"])), F.lit(False)).alias("has_header"))
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(
+        ~F.coalesce("has_header", F.lit(False)), F.lit("no header row"))
+    return (files.select("file_id", "file_name")
+            .join(found.withColumn("file_id", F.col("source_file").cast("bigint")), "file_id", "left")
+            .select("file_id", "file_name", reason.alias("reason")).filter("reason is not null"))

@@ -14,6 +14,7 @@ from sellthrough.operators import (alerts, clean, inference, inventory, ledger,
 from sellthrough.plans import bundle, ingest, reports
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
+from sellthrough.sources import grid as grid_source
 from sellthrough.sources import sinks, store, tables
 from sellthrough.sources import weather as weather_source
 
@@ -342,6 +343,26 @@ def clean_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+def load_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed CSV files and workbooks into a merged fact table.
+
+    Written beside the facts: ``errors`` (files that gave no rows, with the reason) and
+    ``quarantine`` (lines dropped for bad dates, with file and line).
+    """
+    out_dir = _run_dir(spark, "load_landing_files")
+    files = tables.read_table(spark, tables_dir, "landing_files")
+    about = files.drop("content")
+    grid = spark.read.parquet(store.publish(grid_source.scan_files(files, "file_id", "file_name"), f"{out_dir}/grid"))
+    store.publish(ingest.landing_errors(grid, about), f"{out_dir}/errors")
+    readable = grid.join(grid.filter("error is not null").select("source_file"), "source_file", "left_anti")
+    lines = clean.clean_lines(ingest.landed_lines(readable, about), about)
+    cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
+    store.publish(clean.quarantine(cleaned), f"{out_dir}/quarantine")
+    staged = spark.read.parquet(store.publish(clean.staged_rows(cleaned), f"{out_dir}/staged"))
+    store.publish(merge.merge_facts(staged, about), f"{out_dir}/facts")
+    return store.read_current(spark, f"{out_dir}/facts").select("file_id", *[c for c in FACT_COLUMNS if c != "file_id"])
+
+
 # --- upload ledger ---------------------------------------------------------------------------
 
 def admit_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -555,9 +576,9 @@ def management_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.management_summary(tables.facts(spark, tables_dir))
 
 
-def period_headline(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+def period_headline(spark: SparkSession, tables_dir: str, day=REPORT_DAY, grain: str = "week") -> DataFrame:
     """One headline row per grain for the periods containing the report day."""
-    return reports.period_headline(tables.facts(spark, tables_dir), day)
+    return reports.period_headline(tables.facts(spark, tables_dir), day, [grain])
 
 
 def daily_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:

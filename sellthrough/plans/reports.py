@@ -17,6 +17,8 @@ from sellthrough.functions.numeric import change, dsum, ratio, zero_if_null
 from sellthrough.operators import alerts, metrics, opportunities, periods, weather
 
 LINE_COLUMNS = ["section", "line_no", "text"]
+LISTED = 10     # anomalies and actions written out in a report
+TOP_DEALS = 5
 
 
 def _lines(df: DataFrame, section: str, text: F.Column, order) -> DataFrame:
@@ -41,39 +43,35 @@ def management_summary(facts: DataFrame) -> DataFrame:
     leading channel and its share, current stock and the number of anomalies.
     """
     summary = metrics.channel_summary(facts)
-    order = F.struct("sales_qty", F.col("channel"))
+    first = F.struct(-F.col("sales_qty"), "channel")     # ties go to the smaller name, as in the summary
     x = metrics.kpis(facts).select(
         "*",
-        summary.agg(F.max_by("channel", order)).scalar().alias("leading_channel"),
-        summary.agg(F.max_by("qty_share", order)).scalar().alias("leading_share"),
+        summary.agg(F.min_by("channel", first)).scalar().alias("leading_channel"),
+        summary.agg(F.min_by("qty_share", first)).scalar().alias("leading_share"),
         metrics.amount_coverage(facts).select("status").scalar().alias("amount_status"),
         alerts.anomalies(facts).agg(F.count("*")).scalar().alias("anomaly_count"),
         facts.agg(F.count("*")).scalar().alias("row_count"))
     case = (F.when(F.col("row_count") == 0, "no_data")
             .when((F.col("sales_qty") <= 0) & (F.col("purchase_qty") > 0), "purchases_only")
             .otherwise("summary"))
-    amount_label = F.when(F.col("amount_status") == "complete", F.lit("amount "))\
-        .otherwise(F.lit("amount (reporting channels only) "))
-    text = (F.when(case == "no_data", F.lit("No data to analyse yet."))
+    bought = F.concat(fmt.grouped_int(F.col("purchase_qty")), F.lit(" units bought"))
+    text = (F.when(case == "no_data", F.lit("The fact table is empty."))
             .when(case == "purchases_only", F.concat(
-                F.lit("Only purchase data so far: "), F.col("channel_count").cast("string"),
-                F.lit(" channels, "), F.col("sku_count").cast("string"), F.lit(" SKUs, purchases "),
-                fmt.grouped_int(F.col("purchase_qty")),
-                F.lit(" units. Upload the matching sales data to see sales, stock alerts and the purchase ratio.")))
-            .otherwise(F.concat(
-                F.lit("Covers "), F.col("channel_count").cast("string"), F.lit(" channels and "),
-                F.col("sku_count").cast("string"), F.lit(" SKUs; "),
-                F.when(F.col("sales_amount") > 0, F.concat(amount_label, fmt.currency(F.col("sales_amount")),
-                                                           F.lit(", "))).otherwise(F.lit("")),
-                F.lit("quantity "), fmt.grouped_int(F.col("sales_qty")), F.lit(" units. "),
-                F.when((F.col("sales_qty") > 0) & (F.col("purchase_qty") > 0), F.concat(
-                    F.lit("Purchases "), fmt.grouped_int(F.col("purchase_qty")), F.lit(" units, purchase ratio "),
-                    fmt.percent(ratio(F.col("purchase_qty"), F.col("sales_qty"))), F.lit(". ")))
-                .when(F.col("purchase_qty") > 0, F.concat(F.lit("Purchases "), fmt.grouped_int(F.col("purchase_qty")),
-                                                         F.lit(" units. "))).otherwise(F.lit("")),
-                F.col("leading_channel"), F.lit(" sells most, "), fmt.percent(F.col("leading_share")),
-                F.lit(" of quantity. Current stock "), fmt.grouped_int(F.col("latest_stock")),
-                F.lit(" units; "), F.col("anomaly_count").cast("string"), F.lit(" anomalies to follow up."))))
+                F.lit("Nothing sold so far; "), bought, F.lit(" (SKUs: "), F.col("sku_count").cast("string"),
+                F.lit(", channels: "), F.col("channel_count").cast("string"), F.lit(").")))
+            .otherwise(F.concat_ws(
+                " ",
+                F.concat(fmt.grouped_int(F.col("sales_qty")), F.lit(" units sold; "), F.col("leading_channel"),
+                         F.lit(" leads with "), fmt.percent(F.col("leading_share")), F.lit(".")),
+                F.when(F.col("sales_amount") > 0, F.concat(
+                    F.lit("Revenue: "), fmt.currency(F.col("sales_amount")),
+                    F.when(F.col("amount_status") == "complete", F.lit(".")).otherwise(F.lit(", some channels missing.")))),
+                F.when(F.col("purchase_qty") > 0, F.concat(
+                    bought, F.when(F.col("sales_qty") > 0, F.concat(
+                        F.lit(", "), fmt.percent(ratio(F.col("purchase_qty"), F.col("sales_qty"))), F.lit(" of sales")))
+                    .otherwise(F.lit("")), F.lit("."))),
+                F.concat(F.lit("In stock: "), fmt.grouped_int(F.col("latest_stock")), F.lit(". Anomalies: "),
+                         F.col("anomaly_count").cast("string"), F.lit(".")))))
     return x.select(case.alias("case"), "channel_count", "sku_count", "city_count", "sales_qty",
                     "sales_amount", "amount_status", "purchase_qty",
                     ratio(F.col("purchase_qty"), F.col("sales_qty")).alias("purchase_ratio"),
@@ -86,7 +84,7 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
 
     Current, previous and year-ago quantity with changes; purchases, ratio and gap; amount and
     whether every active channel reports it; channel and SKU counts; period-end stock; the top
-    channel; the summed run-rate forecast; coverage; and the number of actions (at most 20).
+    channel; the summed run-rate forecast; coverage; and the number of anomalies to act on.
     """
     compare = periods.period_channel_compare(facts, day, grains)
     totals = compare.groupBy("grain").agg(
@@ -94,8 +92,11 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
         dsum("yoy_sales_qty").alias("yoy_sales_qty"), dsum("purchase_qty").alias("purchase_qty"),
         dsum("sales_amount").alias("sales_amount"),
         F.count_if(F.col("active_days") > 0).alias("channel_count"),
-        F.count_if((F.col("active_days") > 0) & (F.col("sales_amount") != 0)).alias("_amount_channels"),
         F.max_by("channel", F.struct("sales_qty", F.col("channel"))).alias("top_channel"))
+    # Returns may cancel a channel's sales, so reporting amounts is judged by their size.
+    amounts = (periods.current_rows(facts, day, grains).groupBy("grain", "channel")
+               .agg(F.sum(F.abs("sales_amount")).alias("size"))
+               .groupBy("grain").agg(F.count_if(F.col("size") > 0).alias("_amount_channels")))
     contrib = periods.period_sku_contribution(facts, day, grains)
     skus = contrib.groupBy("grain").agg(F.count_distinct("channel", "sku_id").alias("sku_count"))
     stock = (periods.period_inventory(facts, day, grains).groupBy("grain")
@@ -104,7 +105,7 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
                 .agg(F.sum("forecast_qty").alias("forecast_qty")))
     cover = periods.period_coverage(facts, day, grains)
     actions = _action_counts(facts, day, grains)
-    out = (cover.join(totals, "grain", "left").join(skus, "grain", "left").join(stock, "grain", "left")
+    out = (cover.join(totals, "grain", "left").join(amounts, "grain", "left").join(skus, "grain", "left").join(stock, "grain", "left")
            .join(forecast, "grain", "left").join(actions, "grain", "left"))
     amount_status = (F.when(F.coalesce(F.col("_amount_channels"), F.lit(0)) == 0, "none")
                      .when(F.col("_amount_channels") == F.col("channel_count"), "complete")
@@ -128,7 +129,7 @@ def period_headline(facts: DataFrame, day, grains=D.GRAINS) -> DataFrame:
 
 
 def _action_counts(facts: DataFrame, day, grains) -> DataFrame:
-    """Actions per grain: anomalies as of the period end (all history up to it), at most 20.
+    """Actions per grain: anomalies as of the period end (all history up to it).
 
     The period end is known from the report day, so each cut-off is a literal date range the
     scan can push down.
@@ -136,7 +137,7 @@ def _action_counts(facts: DataFrame, day, grains) -> DataFrame:
     parts = []
     for grain in grains:
         found = alerts.anomalies(facts, D.period_of(day, grain)[1])
-        parts.append(found.agg(F.least(F.count("*"), F.lit(config.ACTION_LIMIT)).alias("action_count"))
+        parts.append(found.agg(F.count("*").alias("action_count"))
                      .select(F.lit(grain).alias("grain"), "action_count"))
     return _union(parts)
 
@@ -155,11 +156,14 @@ def _period_text(h: DataFrame) -> F.Column:
 
 
 def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame | None = None,
-                  weather_scan: DataFrame | None = None, include_pipeline: bool = False) -> DataFrame:
+                  weather_scan: DataFrame | None = None, include_pipeline: bool = False,
+                  listed: int = LISTED) -> DataFrame:
     """Report lines for the period of ``grain`` containing ``day``.
 
     Sections: headline, coverage, pipeline (opt-in), channels, top SKUs, purchase gaps,
-    anomalies, forecast, actions, weather, checklist.  Missing baselines are stated.
+    anomalies, forecast, actions, weather, checklist.  Missing baselines are stated.  At most
+    ``listed`` anomalies and actions are written out; the checklist gives their number.  Deals
+    are taken as they stand at the period's end.
     """
     g = [D.check_grain(grain)]
     head = period_headline(facts, day, g)
@@ -191,7 +195,7 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
         fmt.grouped_int(F.col("purchase_qty")), F.lit(", sold "), fmt.grouped_int(F.col("sales_qty")),
         F.lit(" ("), F.col("tag"), F.lit(")")), ["rank"]))
     found = alerts.anomalies(facts, D.period_of(day, grain)[1])
-    first = found.orderBy("channel", "sku_id", "sku_name").limit(10)
+    first = found.orderBy("channel", "sku_id", "sku_name").limit(listed)
     sections.append(_lines(first, "anomalies", F.concat(
         F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": "), F.col("issue"),
         F.lit(" -> "), F.col("action")), ["channel", "sku_id", "sku_name"]))
@@ -200,13 +204,13 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
         F.col("channel"), F.lit(": run-rate forecast "), fmt.grouped_int(F.col("forecast_qty")),
         F.lit(" units, "), F.col("remaining_days").cast("string"), F.lit(" days left")),
         [F.desc("forecast_qty"), "channel"]))
-    acts = alerts.action_register(found, D.period_of(day, grain)[1], 10)
+    acts = alerts.action_register(found, D.period_of(day, grain)[1], listed)
     sections.append(_lines(acts, "actions", F.concat(
         F.col("priority"), F.lit(" "), F.col("channel"), F.lit(" "), F.col("sku_id"), F.lit(": "),
         F.col("issue"), F.lit(", due "), F.col("due_date").cast("string"), F.lit(", owner "), F.col("owner")),
         ["channel", "sku_id", "sku_name"]))
     if include_pipeline and opps is not None:
-        summ = opportunities.deal_summary(opps, day).agg(
+        summ = opportunities.deal_summary(opps, D.period_of(day, grain)[1]).agg(
             F.sum("open_count").alias("n"), F.sum("open_amount").alias("a"),
             F.sum("weighted_amount").alias("w"), F.sum("upcoming_count").alias("u"),
             F.sum("risk_count").alias("r"))
@@ -216,43 +220,50 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
             fmt.currency(F.coalesce(F.col("w"), F.lit(0.0))), F.lit("), "),
             F.coalesce(F.col("u"), F.lit(0)).cast("string"), F.lit(" closing within 30 days, "),
             F.coalesce(F.col("r"), F.lit(0)).cast("string"), F.lit(" at risk.")), ["n"]))
-        deals = opportunities.top_opportunities(opps, 5)
+        best = [F.desc("weighted_amount"), F.desc("deal_size"), "owner_id", "rank"]
+        deals = opportunities.top_opportunities(opps, TOP_DEALS).orderBy(*best).limit(TOP_DEALS)
         sections.append(_lines(deals, "top_deals", F.concat(
             fmt.truncate(F.col("account")), F.lit(" ("), F.col("stage"), F.lit("): "),
             fmt.currency(F.col("deal_size")), F.lit(" at "), fmt.percent(F.col("probability")),
             F.lit(", closing "), F.coalesce(F.col("expected_close").cast("string"), F.lit("unscheduled"))),
-            [F.desc("weighted_amount"), F.desc("deal_size"), "owner_id", "rank"]))
+            best))
     if weather_scan is not None:
         notes = weather.weather_note(weather_scan).orderBy(F.desc("fetched_at")).limit(1)
         sections.append(_lines(notes, "weather", F.col("note"), ["fetched_at"]))
     has_data = head.select(F.col("covered_days") > 0).scalar()
     notice = _lines(head.filter(F.col("covered_days") == 0), "notice",
-                    F.lit("No data in this period; upload exports covering it to get a report."), ["grain"])
-    checklist = head.select(F.explode(F.array(
-        F.lit("Confirm P0 and P1 actions have owners and due dates."),
-        F.lit("Review whether last period's actions moved quantity, stock and fulfilment."),
-        F.lit("Fill in missing amounts, weather and promotion notes before the next report."))).alias("t"))
+                    F.lit("Nothing to report: no rows fall in this period."), ["grain"])
+    open_points = F.array_compact(F.array(
+        F.when(F.col("action_count") > 0, F.concat(
+            F.lit("Anomalies without a recorded outcome: "), F.col("action_count").cast("string"), F.lit("."))),
+        F.when(F.col("amount_status") != "complete", F.lit("Amounts: not reported by every active channel.")),
+        F.when(~F.col("is_complete"), F.concat(
+            F.lit("Days still without data: "), (F.col("expected_days") - F.col("covered_days")).cast("string"), F.lit(".")))))
+    checklist = head.select(F.explode(open_points).alias("t"))
     sections.append(_lines(checklist, "checklist", F.col("t"), ["t"]))
     # An empty period keeps only its title line and the notice.
     body = _union(sections[1:]).filter(has_data)
     return _union([sections[0], body, notice]).select(F.lit(grain).alias("grain"), *LINE_COLUMNS)
 
 
-def daily_report(facts: DataFrame, day) -> DataFrame:
+def daily_report(facts: DataFrame, day, listed: int = LISTED) -> DataFrame:
     """Report lines for one day.
 
     Sections: conclusion, calendar, channel reasons (day over day), week to date, recent days,
-    recent weeks, top 10 SKUs, first 10 anomalies, checklist led by the first anomaly.  A day
-    without data gets a no-data conclusion.
+    recent weeks, top 10 SKUs, the first ``listed`` anomalies, checklist led by the first anomaly.
+    A day without data gets a no-data conclusion.  The day before counts with all its channels.
     """
     d = D.as_date(day)
     dod = periods.channel_day_over_day(facts, d)
     totals = dod.agg(dsum("sales_qty").alias("q"), dsum("sales_amount").alias("a"),
-                     dsum("previous_sales_qty").alias("p"), F.count("*").alias("n"))
+                     F.count("*").alias("n"))
+    totals = totals.select(
+        "*", periods.previous_day_quantity(facts, d).scalar().alias("p"),
+        facts.filter(D.day_range(d, d)).agg(F.coalesce(F.sum(F.abs("sales_amount")), F.lit(0)) > 0).scalar().alias("paid"))
     conclusion = F.when(F.col("n") == 0, F.lit(f"No data for {d.isoformat()}.")).otherwise(F.concat(
         F.lit(f"{d.isoformat()}: "), F.col("n").cast("string"), F.lit(" channels sold "),
         fmt.grouped_int(F.col("q")), F.lit(" units ("), fmt.trend_word(F.col("q"), F.col("p")),
-        F.lit(" on the previous data day), amount "), fmt.currency(F.col("a")), F.lit(".")))
+        F.lit(" on the previous data day), amount "), fmt.currency(F.col("a"), F.col("paid")), F.lit(".")))
     cal = facts.sparkSession.range(1).select(F.lit(d).alias("day"))
     cal_text = F.concat_ws(
         ", ", F.date_format("day", "EEEE"),
@@ -267,7 +278,7 @@ def daily_report(facts: DataFrame, day) -> DataFrame:
         dsum("sales_qty").alias("q"), F.max("active_days").alias("days"))
     top = periods.top_skus(facts, d, 10, ["day"])
     found = alerts.anomalies(facts, d)
-    first = found.orderBy("channel", "sku_id", "sku_name").limit(10)
+    first = found.orderBy("channel", "sku_id", "sku_name").limit(listed)
     lead = found.orderBy("channel", "sku_id", "sku_name").limit(1)
     sections = [
         _lines(totals, "conclusion", conclusion, ["n"]),
@@ -306,10 +317,12 @@ def display_format(facts: DataFrame) -> DataFrame:
     covered = facts.groupBy("channel").agg(
         (F.coalesce(F.sum(F.abs("sales_amount")), F.lit(0)) > 0).alias("_has_amount"))
     latest_day = facts.agg(F.max(D.day_of("date"))).scalar()
-    daily = metrics.daily_metrics(facts).filter(F.col("day") >= F.date_sub(latest_day, 1))
-    last_two = (daily.groupBy("channel").agg(
-        dsum(F.when(F.col("day") == latest_day, F.col("sales_qty"))).alias("_today"),
-        dsum(F.when(F.col("day") == F.date_sub(latest_day, 1), F.col("sales_qty"))).alias("_yesterday")))
+    before = facts.filter(F.col("date") < latest_day.cast("timestamp_ntz")).agg(F.max(D.day_of("date"))).scalar()
+    recent = facts.filter(F.col("date") >= F.coalesce(before, latest_day).cast("timestamp_ntz"))
+    is_latest = D.day_of("date") == latest_day
+    last_two = recent.groupBy("channel").agg(
+        dsum(F.when(is_latest, F.col("sales_qty"))).alias("_today"),
+        dsum(F.when(~is_latest, F.col("sales_qty"))).alias("_yesterday"))
     x = summary.join(covered, "channel", "left").join(last_two, "channel", "left")
     return x.select(
         "channel", fmt.truncate(F.col("channel"), 12).alias("channel_label"),

@@ -1,19 +1,21 @@
-WITH r AS (SELECT *, CAST(date AS DATE) AS day, CAST(date_trunc('month', date) AS DATE) AS m FROM fact_rows),
-months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS period_start FROM r),
-mc AS (SELECT m, channel, sum(sales_qty) AS q, sum(sales_amount) AS a, sum(purchase_qty) AS p, count(DISTINCT day) AS d
-       FROM r GROUP BY m, channel),
-keys AS (
-  SELECT DISTINCT months.period_start, mc.channel FROM months JOIN mc
-  ON mc.m = months.period_start OR mc.m = CAST(months.period_start - INTERVAL 1 MONTH AS DATE)
-     OR mc.m = CAST(months.period_start - INTERVAL 1 YEAR AS DATE)),
+WITH r AS (SELECT *, CAST(date AS DATE) AS day FROM fact_rows),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM r),
+roles AS (
+  SELECT m AS period_start, 'current' AS role, m AS lo, last_day(m) AS hi FROM months
+  UNION ALL SELECT m, 'previous', CAST(m - INTERVAL 1 MONTH AS DATE), CAST(m - 1 AS DATE) FROM months
+  UNION ALL SELECT m, 'yoy', CAST(m - INTERVAL 1 YEAR AS DATE), CAST(last_day(m) - INTERVAL 1 YEAR AS DATE) FROM months),
+j AS (SELECT roles.period_start, roles.role, r.* FROM roles JOIN r ON r.day BETWEEN roles.lo AND roles.hi),
 x AS (
-  SELECT k.period_start, k.channel,
-    coalesce(c.q, 0) AS sales_qty, coalesce(c.a, 0) AS sales_amount, coalesce(c.p, 0) AS purchase_qty,
-    coalesce(c.d, 0) AS active_days, coalesce(pv.q, 0) AS previous_sales_qty, coalesce(y.q, 0) AS yoy_sales_qty
-  FROM keys k
-  LEFT JOIN mc c ON c.m = k.period_start AND c.channel = k.channel
-  LEFT JOIN mc pv ON pv.m = CAST(k.period_start - INTERVAL 1 MONTH AS DATE) AND pv.channel = k.channel
-  LEFT JOIN mc y ON y.m = CAST(k.period_start - INTERVAL 1 YEAR AS DATE) AND y.channel = k.channel)
+  SELECT period_start, channel,
+    coalesce(sum(sales_qty) FILTER (WHERE role = 'current'), 0) AS sales_qty,
+    coalesce(sum(sales_amount) FILTER (WHERE role = 'current'), 0) AS sales_amount,
+    coalesce(sum(purchase_qty) FILTER (WHERE role = 'current'), 0) AS purchase_qty,
+    count(DISTINCT day) FILTER (WHERE role = 'current') AS active_days,
+    coalesce(sum(sales_qty) FILTER (WHERE role = 'previous'), 0) AS previous_sales_qty,
+    coalesce(sum(sales_qty) FILTER (WHERE role = 'yoy'), 0) AS yoy_sales_qty
+  FROM j GROUP BY period_start, channel)
 SELECT *,
   CASE WHEN previous_sales_qty = 0 THEN 0.0 ELSE (CAST(sales_qty AS DOUBLE) - CAST(previous_sales_qty AS DOUBLE)) / CAST(previous_sales_qty AS DOUBLE) END AS qty_change,
   CASE WHEN yoy_sales_qty = 0 THEN 0.0 ELSE (CAST(sales_qty AS DOUBLE) - CAST(yoy_sales_qty AS DOUBLE)) / CAST(yoy_sales_qty AS DOUBLE) END AS yoy_qty_change,

@@ -29,8 +29,9 @@ def create_session(app_name: str = "sellthrough", master: str | None = None,
     UTC session time, ANSI on, adaptive execution with skew-join splitting and partition
     coalescing, and no web UI.  On a cluster leave ``master`` unset and pass ``input_bytes``
     (the size of the fact table) or ``shuffle_partitions``: scans then read about 256 MiB per
-    task, shuffles aim at 256 MiB per partition, skewed partitions above that are split, and
-    streaming state lives in RocksDB so deduplication state can exceed executor memory.
+    task, shuffles aim at 256 MiB per partition, and skewed partitions above that are split.
+    Streaming state always lives in RocksDB, so it can exceed executor memory and a checkpoint
+    can be read whatever the input size.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -41,6 +42,8 @@ def create_session(app_name: str = "sellthrough", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)
@@ -53,9 +56,7 @@ def create_session(app_name: str = "sellthrough", master: str | None = None,
         builder = (builder
                    .config("spark.sql.files.maxPartitionBytes", size)
                    .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
-                   .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", size)
-                   .config("spark.sql.streaming.stateStore.providerClass",
-                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
+                   .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", size))
     return builder.getOrCreate()
 
 

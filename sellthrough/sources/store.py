@@ -42,11 +42,17 @@ def current_path(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def publish(df: DataFrame, table_dir: str, partition_by=()) -> str:
-    """Write ``df`` as the next version of the table and return its path."""
+    """Write ``df`` as the next version of the table and return its path.
+
+    Rows of a partitioned table are gathered by its partition columns first, so the number of
+    files follows the data's size; adaptive execution splits large partitions.
+    """
     spark = df.sparkSession
     existing = _versions(spark, table_dir)
     nxt = (existing[-1][0] + 1) if existing else 1
     path = f"{table_dir.rstrip('/')}/v{nxt:06d}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -25,16 +25,16 @@ def test_stock_only_workbook_falls_back_to_stock(spark):
     assert fb["sales_qty"] == "stock_qty"
 
 
-def test_placeholder_sku_purchase_meets_its_sales(spark):
-    po = [["采购单号", "要求到货日期", "物理仓", "货品ID", "商品名称", "SKU ID", "采购数量", "28天历史销量", "含税采购金额(元)", "在仓库存"],
-          ["PO1", "2026-06-10 10:00:00", "华东仓", "441588014", "奶", "--", "126", "700", "99", "5"]]
-    sales = [["业务日期", "商品编码", "商品名称", "经营店名称", "销售数量"],
-             ["20260610", "441588014", "奶", "上海店", "745"]]
-    staged = _intake(spark, {1: po, 2: sales}, {1: "po.csv", 2: "sales.csv"})
-    day = {(r["sku_id"]): r for r in metrics.day_sku_totals(staged.withColumn("date", staged["date"]), "2026-06-10").collect()}
-    assert day["441588014"]["sales_qty"] == 745
-    rows = staged.filter("data_type = 'purchase'").collect()
-    assert [(r["sku_id"], r["purchase_qty"], r["channel"]) for r in rows] == [("441588014", 126, "盒马")]
+def test_purchases_meet_sales_by_the_filled_id_column(spark):
+    # Made-up order: one of its two id columns holds placeholders only.
+    order = [["采购单号", "要求到货日期", "货品ID", "商品名称", "SKU ID", "采购数量"],
+             ["N-7", "2026-02-03", "55001", "海盐", "--", "16"], ["N-7", "2026-02-03", "55002", "陈醋", "--", "9"]]
+    sales = [["业务日期", "商品编码", "商品名称", "经营店名称", "销售数量"], ["20260203", "55001", "海盐", "东门店", "21"]]
+    staged = _intake(spark, {1: order, 2: sales}, {1: "orders.csv", 2: "sold.csv"})
+    bought = {r["sku_id"]: r["purchase_qty"] for r in staged.filter("data_type = 'purchase'").collect()}
+    assert bought.get("55001") == 16
+    day = metrics.day_sku_totals(staged, "2026-02-03").filter("sku_id = '55001'").collect()
+    assert sum(r["sales_qty"] for r in day) == 21
 
 
 def test_bad_trend_date_is_dropped(spark):

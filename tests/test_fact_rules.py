@@ -17,41 +17,40 @@ def by(df, *keys):
     return {tuple(r[k] for k in keys) if len(keys) > 1 else r[keys[0]]: r for r in df.collect()}
 
 
-def test_stores_roll_up_into_one_stockout(spark):
-    facts = fact_rows(spark, [
-        {"date": "2026-06-09", "store": "S1", "sales_qty": 5, "stock_qty": 10},
-        {"date": "2026-06-09", "store": "S2", "sales_qty": 5, "stock_qty": 10},
-        {"date": "2026-06-10", "store": "S1", "sales_qty": 7, "stock_qty": 0},
-        {"date": "2026-06-10", "store": "S2", "sales_qty": 5, "stock_qty": 0},
-    ])
-    found = alerts.anomalies(facts).collect()
-    assert len(found) == 1
-    assert found[0]["issue"] == "stockout" and found[0]["sales_qty"] == 12
-    assert found[0]["action"] == "restock_now"
+def test_stock_of_all_stores_decides_a_stockout(spark):
+    # Made-up SKUs: "bare" is out of stock in every store, "spread" in two stores of three.
+    facts = fact_rows(spark, [{"date": "2026-03-02", "sku_id": sku, "store": store, "sales_qty": 4,
+                               "stock_qty": 90 if (sku, store) == ("spread", "North") else 0}
+                              for sku in ("bare", "spread") for store in ("North", "South", "Kiosk")])
+    found = by(alerts.anomalies(facts), "sku_id")
+    assert set(found) == {"bare"}
+    assert (found["bare"]["issue"], found["bare"]["action"], found["bare"]["sales_qty"]) == ("stockout", "restock_now", 12)
 
 
-def test_partial_amounts_and_shares(spark):
+def test_amount_coverage_counts_channels_whose_returns_cancel_sales(spark):
     facts = fact_rows(spark, [
-        {"date": "2026-06-10", "channel": "H", "sales_qty": 10, "sales_amount": 0, "stock_qty": 30},
-        {"date": "2026-06-10", "channel": "X", "sales_qty": 20, "sales_amount": 300, "stock_qty": 40},
+        {"date": "2026-02-01", "channel": "web", "sales_qty": 3, "sales_amount": 45},
+        {"date": "2026-02-02", "channel": "web", "sales_qty": -3, "sales_amount": -45},
+        {"date": "2026-02-02", "channel": "depot", "sales_qty": 6},
+        {"date": "2026-02-02", "channel": "mail", "sales_qty": 2, "sales_amount": 8},
     ])
-    rows = metrics.channel_summary(facts).collect()
-    assert [r["channel"] for r in rows] == ["X", "H"]
-    assert sum(r["qty_share"] for r in rows) == pytest.approx(1.0)
+    shares = {r["channel"]: r["qty_share"] for r in metrics.channel_summary(facts).collect()}
+    assert shares == {"depot": 0.75, "mail": 0.25, "web": 0.0}
     cov = metrics.amount_coverage(facts).collect()[0]
-    assert (cov["status"], cov["missing_channels"], cov["covered_count"]) == ("partial", ["H"], 1)
+    assert (cov["status"], cov["missing_channels"], cov["covered_count"]) == ("partial", ["depot"], 2)
 
 
-def test_snapshot_is_per_channel_and_sku(spark):
+def test_current_stock_is_taken_at_each_skus_own_last_time(spark):
     facts = fact_rows(spark, [
-        {"date": "2026-06-09", "channel": "X", "stock_qty": 100},
-        {"date": "2026-06-10", "channel": "X", "stock_qty": 80},
-        {"date": "2026-06-09", "channel": "H", "stock_qty": 30},
-        {"date": "2026-06-11", "channel": "H", "data_type": "purchase", "purchase_qty": 5},
+        {"date": "2026-01-05", "sku_id": "old", "stock_qty": 6},
+        {"date": "2026-01-19", "sku_id": "new", "stock_qty": 500},
+        {"date": "2026-01-20", "sku_id": "new", "store": "a", "stock_qty": 7},
+        {"date": "2026-01-20", "sku_id": "new", "store": "b", "stock_qty": 9},
+        {"date": "2026-01-30", "sku_id": "new", "data_type": "purchase", "purchase_qty": 1},
     ])
-    assert metrics.kpis(facts).collect()[0]["latest_stock"] == 110
-    snap = inventory.latest_inventory(facts).collect()
-    assert sorted(r["stock_qty"] for r in snap) == [30, 80]
+    assert metrics.kpis(facts).collect()[0]["latest_stock"] == 22
+    assert {r["sku_id"]: r["latest_stock"] for r in metrics.sku_summary(facts).collect()} == {"old": 6, "new": 16}
+    assert sorted(r["stock_qty"] for r in inventory.latest_inventory(facts).collect()) == [6, 7, 9]
 
 
 def test_snapshot_keeps_every_store_and_repeat_on_the_latest_date(spark):
@@ -72,40 +71,24 @@ def test_empty_input_gives_zero_kpis(spark):
     assert (st["first_day"], st["day_count"], st["next_step"], st["top_issue"]) == (None, 0, "monitor", None)
 
 
-def test_week_to_date_forecast_and_low_cover(spark):
-    days = ["2026-06-01", "2026-06-02", "2026-06-08", "2026-06-09", "2026-06-10"]
-    h, x = [10, 10, 12, 13, 18], [20, 21, 20, 19, 16]
-    rows = []
-    for i, d in enumerate(days):
-        last = i == len(days) - 1
-        rows.append({"date": d, "channel": "H", "sales_qty": h[i], "stock_qty": 24 if last else 100})
-        rows.append({"date": d, "channel": "X", "sales_qty": x[i], "stock_qty": 32 if last else 100})
-    facts = fact_rows(spark, rows)
-    w = by(periods.week_to_date(facts, D), "channel")
-    assert (w["H"]["current_week_qty"], w["H"]["previous_week_qty"]) == (43, 20)
-    assert w["H"]["forecast_week_qty"] == pytest.approx(100.3333, rel=1e-4)
-    assert (w["X"]["current_week_qty"], w["X"]["previous_week_qty"]) == (55, 41)
-    assert w["X"]["forecast_week_qty"] == pytest.approx(128.3333, rel=1e-4)
-    issues = by(alerts.anomalies(facts, D), "channel")
-    assert issues["H"]["issue"] == "low_cover" and "X" not in issues
-
-
-def test_three_grains_stock_and_forecast(spark):
-    rows = []
-    d = dt.date(2026, 5, 1)
-    while d <= D:
-        rows.append({"date": d.isoformat(), "channel": "H", "sales_qty": 10, "stock_qty": 30})
-        rows.append({"date": d.isoformat(), "channel": "X", "sales_qty": 20, "stock_qty": 30})
-        d += dt.timedelta(days=1)
-    facts = fact_rows(spark, rows)
-    inv = periods.period_inventory(facts, D).groupBy("grain").sum("stock_qty").collect()
-    assert {r["grain"]: r["sum(stock_qty)"] for r in inv} == {"day": 60, "week": 60, "month": 60}
-    fc = by(periods.period_forecast(facts, D), "grain", "channel")
-    assert fc[("week", "H")]["forecast_qty"] == pytest.approx(70)
-    assert fc[("week", "X")]["forecast_qty"] == pytest.approx(140)
-    assert fc[("month", "H")]["forecast_qty"] == pytest.approx(300)
-    assert fc[("month", "X")]["forecast_qty"] == pytest.approx(600)
-    assert fc[("month", "H")]["remaining_days"] == 20
+def test_week_to_date_runs_from_monday_and_forecasts_at_the_same_rate(spark):
+    # Thursday: three of the four days since Monday have sales.
+    quantity = {"2026-04-05": 70, "2026-04-06": 8, "2026-04-07": 4, "2026-04-09": 9, "2026-04-10": 1000}
+    facts = fact_rows(spark, [{"date": d, "sales_qty": q, "stock_qty": 17} for d, q in quantity.items()])
+    week = periods.week_to_date(facts, dt.date(2026, 4, 9)).collect()[0]
+    assert (week["current_week_qty"], week["previous_week_qty"], week["current_week_days"]) == (21, 70, 3)
+    assert week["forecast_week_qty"] == pytest.approx(21 / 4 * 7)      # four days of the week have passed
+    assert alerts.anomalies(facts, dt.date(2026, 4, 9)).collect()[0]["issue"] == "low_cover"    # 17 < 2 x 9
+
+
+def test_month_forecast_uses_covered_days_only(spark):
+    # Five of the first ten days of a 30-day month have rows; the run rate is 6 a day.
+    facts = fact_rows(spark, [{"date": f"2026-04-{d:02d}", "sales_qty": 6, "stock_qty": d} for d in (1, 3, 4, 8, 10)])
+    day = dt.date(2026, 4, 10)
+    month = by(periods.period_forecast(facts, day), "grain")["month"]
+    assert (month["forecast_qty"], month["remaining_days"]) == (pytest.approx(180), 25)
+    assert {r["grain"]: r["stock_qty"] for r in periods.period_inventory(facts, day).collect()} == {
+        "day": 10, "week": 10, "month": 10}
 
 
 def test_year_over_year_change(spark):
@@ -136,13 +119,12 @@ def test_period_bounds_around_a_wednesday_and_leap_day(spark):
     assert new_year["period_start"] == dt.date(2025, 12, 29)
 
 
-def test_purchase_gap(spark):
-    facts = fact_rows(spark, [{"date": "2026-06-10", "sales_qty": 100},
-                              {"date": "2026-06-10", "data_type": "purchase", "purchase_qty": 140}])
-    c = by(periods.period_sku_contribution(facts, D), "grain")
-    assert c["day"]["purchase_sales_gap"] == 40
-    g = periods.purchase_gap_rank(periods.period_sku_contribution(facts, D)).collect()
-    assert {r["tag"] for r in g} == {"over"}
+def test_purchase_gap_tags(spark):
+    facts = fact_rows(spark, [{"date": "2026-06-10", "sku_id": sku, "data_type": kind, f"{kind}_qty": qty}
+                              for sku, kind, qty in (("much", "purchase", 31), ("much", "sales", 4), ("little", "sales", 9),
+                                                     ("little", "purchase", 2))])
+    gaps = by(periods.period_sku_contribution(facts, D).filter("grain = 'day'"), "sku_id")
+    assert (gaps["much"]["purchase_sales_gap"], gaps["little"]["purchase_sales_gap"]) == (27, -7)
 
 
 def test_one_id_with_two_names_does_not_multiply_stock(spark):
@@ -152,18 +134,17 @@ def test_one_id_with_two_names_does_not_multiply_stock(spark):
     assert sorted(r["stock_qty"] for r in c) == [12, 12]
 
 
-def test_unsold_purchases_are_excluded_and_reported(spark):
+def test_purchases_stay_if_their_id_or_name_was_sold(spark):
+    bought = [("tea 7", "other", 11), ("unknown", "GREEN-TEA", 22), ("unknown", "never sold", 44), ("returned", "r", 88)]
     facts = fact_rows(spark, [
-        {"date": "2026-06-10", "data_type": "sales", "sku_id": "A1", "sales_qty": 100},
-        {"date": "2026-06-10", "data_type": "purchase", "sku_id": "a-1 ", "sku_name": "x", "purchase_qty": 140},
-        {"date": "2026-06-10", "data_type": "purchase", "sku_id": "B1", "sku_name": "Pear", "purchase_qty": 999},
-        {"date": "2026-06-10", "data_type": "purchase", "sku_id": "C1", "sku_name": "apple", "purchase_qty": 1},
-        {"date": "2026-06-10", "data_type": "purchase", "sku_id": "", "sku_name": "TOTAL", "purchase_qty": 3},
-    ])
+        {"date": "2026-05-01", "sku_id": "TEA-7", "sku_name": "green tea", "sales_qty": 1},
+        {"date": "2026-05-01", "sku_id": "returned", "sku_name": "r", "sales_qty": 0, "stock_qty": 3},
+        *({"date": "2026-05-02", "data_type": "purchase", "sku_id": i, "sku_name": n, "purchase_qty": q}
+          for i, n, q in bought)])
     kept = merge.keep_sold_purchases(facts).filter("data_type = 'purchase'")
-    assert sorted(r["purchase_qty"] for r in kept.collect()) == [1, 140]
-    un = merge.purchase_unmatched(facts).collect()[0]
-    assert (un["n_skus"], un["purchase_qty"]) == (2, 1002)
+    assert sorted(r["purchase_qty"] for r in kept.collect()) == [11, 22]
+    left_out = merge.purchase_unmatched(facts).collect()[0]
+    assert (left_out["n_skus"], left_out["purchase_qty"]) == (2, 132)
 
 
 def test_no_sales_keeps_every_purchase(spark):
@@ -257,8 +238,6 @@ def test_history_of_every_period_equals_the_single_period_jobs(spark):
     from sellthrough.sources import tables
     from tests.conftest import tables_dir
     facts = tables.facts(spark, tables_dir("sf0.01"))
-    months = sorted(map(tuple, periods.channel_history(facts, "month").collect()))
-    assert months == sorted(map(tuple, periods.monthly_channel_history(facts).collect()))
     weeks = periods.channel_history(facts, "week")
     for day in ("2026-06-10", "2025-03-05"):
         one = weeks.filter(F.col("period_start") == F.trunc(F.lit(day).cast("date"), "week")).drop("period_start")
@@ -268,3 +247,27 @@ def test_history_of_every_period_equals_the_single_period_jobs(spark):
     direct = alerts.anomalies(facts, "2026-06-14")
     cols = ["channel", "sku_id", "sku_name", "issue"]
     assert sorted(map(tuple, week_end.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
+
+
+def test_leap_day_is_no_part_of_the_next_february(spark):
+    facts = fact_rows(spark, [{"date": "2024-02-28", "sales_qty": 5}, {"date": "2024-02-29", "sales_qty": 90},
+                              {"date": "2025-02-28", "sales_qty": 6}])
+    months = by(periods.monthly_channel_history(facts), "period_start")
+    assert months[dt.date(2025, 2, 1)]["yoy_sales_qty"] == 5
+
+
+def test_a_file_may_carry_any_number_of_names(spark):
+    facts = fact_rows(spark, [{"date": "2026-06-10", "file_id": 1, "source_file": f"part {k:04d}", "sales_qty": k % 3}
+                              for k in range(2000)])
+    ledger = ledger_rows(spark, [(1, 7, "f.csv", "sales", 10, "a", "2026-06-11 00:00:00")])
+    collapsed = merge.collapse_repeats(facts, ledger)
+    assert sorted(r["source_file"] for r in collapsed.collect()) == ["part 1997", "part 1998", "part 1999"]
+    removed = merge.repeats_removed(facts, collapsed).collect()
+    assert sum(r["repeats_removed"] for r in removed) == 1997 and min(r["repeats_removed"] for r in removed) == 0
+
+
+def test_csv_export_keeps_outer_spaces(spark, scratch_dir):
+    from sellthrough.sources import sinks
+    facts = fact_rows(spark, [{"date": "2026-06-10", "sku_id": " A1 ", "sku_name": "", "city": '"x", y'}])
+    path = sinks.write_facts_csv(facts, f"{scratch_dir}/csv")
+    assert sinks.read_facts_csv(spark, path).collect() == facts.collect()

@@ -43,13 +43,12 @@ def test_short_csv_uses_first_line_as_header(spark):
     assert (r["header_row"], r["rows"], r["missing"]) == (0, 1, [])
 
 
-def test_two_level_workbook_header_picks_the_second_row(spark):
-    files = {1: [["采购单信息", None, "商品信息", None, "履约信息"],
-                 ["采购单号", "约定到货日期", "skuid", "商品名称", "采购数量"],
-                 ["PO1", "2026-06-10", "A1", "奶", "120"]]}
-    _, p = _profile(spark, files, {1: "po.xlsx"})
-    r = p.collect()[0]
-    assert (r["header_row"], r["data_type"], r["channel"]) == (1, "purchase", "小象")
+def test_group_titles_above_the_header_are_skipped(spark):
+    # Made-up order sheet.
+    files = {1: [["单据", None, "货", None], ["采购单号", "约定到货日期", "skuid", "采购数量"],
+                 ["K9", "2026-01-15", "Z8", "6"], ["K9", "2026-01-15", "Z9", "7"]]}
+    r = _profile(spark, files, {1: "orders.xlsx"})[1].collect()[0]
+    assert (r["header_row"], r["data_type"], r["channel"], r["rows"]) == (1, "purchase", "小象", 2)
 
 
 def test_cover_sheet_is_skipped(spark):
@@ -76,13 +75,17 @@ def test_unknown_channel_falls_back_to_the_file_stem(spark):
     assert p.collect()[0]["channel"] == "Shop One.v2"
 
 
-def test_placeholder_sku_column_is_replaced(spark):
-    labels = ["采购单号", "要求到货日期", "物理仓", "货品ID", "商品名称", "SKU ID", "采购数量", "含税采购金额(元)", "在仓库存"]
-    row = ["PO1", "2026-06-10 10:00:00", "华东仓", "441588014", "奶", "--", "126", "99", "5"]
-    _, p = _profile(spark, {1: [labels, row, row]}, {1: "po.csv"})
-    r = p.collect()[0]
-    assert r["mapping"]["sku_id"] == 3 and r["channel"] == "盒马" and r["data_type"] == "purchase"
-    assert not {"sales_qty", "sales_amount", "stock_qty"} & set(r["mapping"])
+def test_an_id_column_of_placeholders_is_passed_over(spark):
+    labels = ["采购单号", "要求到货日期", "SKU ID", "货品ID", "采购数量"]
+    rows = [["N-7", "2026-02-03", "--", f"5500{k}", "4"] for k in range(3)]
+    r = _profile(spark, {1: [labels, *rows]}, {1: "orders.csv"})[1].collect()[0]
+    assert r["mapping"]["sku_id"] == 3 and r["data_type"] == "purchase"
+
+
+def test_channel_is_found_in_any_value_of_any_channel_column(spark):
+    rows = [["2026-02-03", "A", "1", "自营", "x"]] * 60 + [["2026-02-03", "A", "1", "自营", "京东"]]
+    _, p = _profile(spark, {1: [["日期", "商品编码", "销量", "业态", "渠道"], *rows]}, {1: "export.csv"})
+    assert p.collect()[0]["channel"] == "京东"
 
 
 def test_intake_kind_and_mapping_errors(spark):
@@ -100,29 +103,21 @@ def test_intake_kind_and_mapping_errors(spark):
     assert v[2] == "column_mapped_twice"
 
 
-def test_end_to_end_store_filter_compact_dates_and_composite_stock(spark):
+def test_intake_drops_depots_and_adds_up_stock_components(spark):
+    # Made-up exports of two channels.
     files = {
-        1: [["业务日期", "商品编码", "商品名称", "子公司名称", "经营店名称", "销售数量", "库存总数"],
-            ["20260609", "441588014", "奶", "上海", "上海浦东店", "10", "152"],
-            ["20260609", "441588014", "奶", "上海", "华东FDC", "100", "1"],
-            ["20260609", "441588014", "奶", "上海", "上海前置仓", "200", "1"],
-            ["20260609.0", "441588014", "奶", "北京", "北京鲜生会员店", "20", "1"],
-            ["合计", None, None, None, None, "330", None]],
-        2: [["日期", "商品ID", "城市", "商品销售量", "大仓库存数量", "前置站点库存数量", "供应商到大仓在途数量", "大仓到门店在途数量"],
-            ["2026-06-10", "A1", "上海", "5", "100", "30", "20", "10"]],
+        1: [["业务日期", "商品编码", "商品名称", "经营店名称", "销售数量"],
+            ["20260203", "71", "海盐", "东门店", "3"], ["20260204.0", "71", "海盐", "西门店", "4"],
+            ["20260204", "71", "海盐", "城北DC", "900"], ["小计", None, None, None, "907"]],
+        2: [["日期", "商品ID", "商品销售量", "大仓库存数量", "前置站点库存数量"], ["2026-02-04", "72", "1", "13", "29"]],
     }
-    g = grid_rows(spark, files)
-    intake = ingest.ingest_grid(g, _ledger(spark, {1: "hm.csv", 2: "小象.csv"}))
-    staged = intake.staged.collect()
-    hema = [r for r in staged if r["file_id"] == 1]
-    assert sum(r["sales_qty"] for r in hema) == 30 and len(hema) == 2
-    assert {r["date"] for r in hema} == {dt.datetime(2026, 6, 9)}
-    assert {r["sales_amount"] for r in hema} == {0}
-    xiao = [r for r in staged if r["file_id"] == 2]
-    assert [r["stock_qty"] for r in xiao] == [160]
+    intake = ingest.ingest_grid(grid_rows(spark, files), _ledger(spark, {1: "盒马.csv", 2: "小象.csv"}))
+    rows = {(r["file_id"], r["store"]): r for r in intake.staged.collect()}
+    assert {k[1]: r["sales_qty"] for k, r in rows.items() if k[0] == 1} == {"东门店": 3, "西门店": 4}
+    assert rows[1, "西门店"]["date"] == dt.datetime(2026, 2, 4)
+    assert [r["stock_qty"] for k, r in rows.items() if k[0] == 2] == [42]
     codes = {(r["file_id"], r["code"]): r["n_rows"] for r in intake.notices.collect()}
-    assert codes[(1, "depot_rows_removed")] == 2
-    assert (2, "composite_stock") in codes and (1, "no_amount_column") in codes
+    assert codes[1, "depot_rows_removed"] == 1 and (2, "composite_stock") in codes
     assert [(r["file_id"], r["reason"]) for r in intake.quarantine.collect()] == [(1, "bad_date")]
 
 

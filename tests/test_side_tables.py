@@ -183,7 +183,7 @@ def test_approximate_reach_is_within_five_percent(spark):
 def test_management_summary_cases(spark):
     purchases = fact_rows(spark, [{"date": "2026-06-10", "data_type": "purchase", "purchase_qty": 120}])
     s = reports.management_summary(purchases).collect()[0]
-    assert s["case"] == "purchases_only" and "sales data" in s["summary"]
+    assert s["case"] == "purchases_only" and "Nothing sold" in s["summary"]
     empty = reports.management_summary(purchases.limit(0)).collect()[0]
     assert empty["case"] == "no_data"
     both = fact_rows(spark, [{"date": "2026-06-10", "channel": "H", "sales_qty": 10, "stock_qty": 30},
@@ -199,8 +199,8 @@ def test_reports_on_stored_tables(spark):
     period = jobs.period_report(spark, path).collect()
     assert {r["grain"] for r in period} == {"day", "week", "month"}
     assert all(r["text"] for r in period)
-    head = {r["grain"]: r for r in jobs.period_headline(spark, path).collect()}
-    assert set(head) == {"day", "week", "month"} and head["week"]["expected_days"] == 7
+    [head] = jobs.period_headline(spark, path).collect()
+    assert (head["grain"], head["expected_days"]) == ("week", 7)
     assert jobs.display_format(spark, path).count() > 0
     bundle = jobs.report_bundle(spark, path).collect()
     assert {r["table"] for r in bundle} >= {"metadata", "channels", "skus", "anomalies", "actions", "text"}
@@ -219,3 +219,39 @@ def test_empty_period_report_has_only_title_and_notice(spark):
     assert [r["section"] for r in lines] == ["headline", "notice"]
     full = {r["section"] for r in reports.period_report(facts, "2026-01-05", "week").collect()}
     assert {"headline", "coverage", "channels", "checklist"} <= full and "notice" not in full
+
+
+def test_weather_readings_of_other_types_and_repeated_fetches(spark):
+    # Made-up payloads.
+    odd = '{"current": {"temperature_2m": "21.5", "weather_code": 1.0}, "daily": {"temperature_2m_max": [36, null, "x"]}}'
+    rows = [("Xi'an", "2026-06-01 00:00:00", p) for p in (odd, odd, "[1]", '{"error": true}', '{"current": ', None)]
+    feeds = spark.createDataFrame(rows, "city string, fetched_at string, payload string")
+    from sellthrough.operators import weather
+    from sellthrough.sources.weather import weather_payload_scan
+    scanned = weather_payload_scan(feeds)
+    got = scanned.filter("valid").collect()
+    assert len(got) == 3 and (got[0]["temperature"], got[0]["weather_code"], got[0]["daily_max"][0]) == (21.5, 1, 36.0)
+    assert weather.weather_note(scanned).collect()[0]["cities"] == 3
+
+
+def test_daily_conclusion_counts_channels_that_fell_silent(spark):
+    facts = fact_rows(spark, [{"date": "2026-06-09", "channel": "a", "sales_qty": 100},
+                              {"date": "2026-06-09", "channel": "b", "sales_qty": 10},
+                              {"date": "2026-06-10", "channel": "b", "sales_qty": 22}])
+    text = {r["section"]: r["text"] for r in reports.daily_report(facts, "2026-06-10").collect()}["conclusion"]
+    assert "down 80.0%" in text and "0.00" not in text
+
+
+def test_landed_files_load_around_a_broken_one(spark):
+    path = tables_dir("sf0.001")
+    from sellthrough.sources import grid
+    from pyspark.sql import functions as F
+    files = spark.createDataFrame(
+        [(1, "a.CSV", "日期,销售数量\n2026-01-01,5\n".encode("utf-8-sig")), (2, "b.xlsx", b"<html>"), (3, "c.csv", b""),
+         (4, "d.csv", ("x" * 300_000 + ",1").encode())], "file_id long, file_name string, content binary")
+    rows = grid.scan_files(files, "file_id", "file_name").collect()
+    assert {r["source_file"] for r in rows if r["error"]} == {"2", "3"}
+    assert max(len(r["cells"][0] or "") for r in rows if r["cells"]) == 300_000
+    facts = jobs.load_landing_files(spark, path)
+    books = spark.read.parquet(f"{path}/landing_files.parquet").filter(F.lower("file_name").endswith("xlsx"))
+    assert facts.join(books, "file_id", "left_semi").count() > 0
