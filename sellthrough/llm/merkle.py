@@ -79,8 +79,8 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     texts = texts.withColumn("hash", F.xxhash64("text"))
     before = _predecessors(texts)
     # Structs with a null id are equal to each other, so one key serves joins and the aggregation
-    # between them, and the texts are shuffled only once.
-    texts = texts.select("id", "text", _key("id", "hash").alias("key"))
+    # between them, and both joins read one shuffle of the texts.
+    texts = texts.select("text", _key("id", "hash").alias("key"))
     before = before.select(_key("id", "hash").alias("at"), "before")
     following = (
         texts.join(before, F.col("key") == F.col("at")).dropDuplicates(["key"])
@@ -89,7 +89,7 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
                 hash_tree(F.col("text")).dropFields("paragraphs").alias("next")))
     paired = texts.join(following, F.col("key") == F.col("to"))
     edited = F.concat(F.expr("substring(text, 1, cast(length(text) - length(text) div 2 as int))"), F.col("patch"))
-    trees = (paired.select("id", "text", edited.alias("edited"), "next")
+    trees = (paired.select("key.id", "text", edited.alias("edited"), "next")
              .select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                      hash_tree(F.col("text")).alias("own"), hash_tree(F.col("edited")).alias("changed"), "next"))
     own, changed = F.col("own"), F.col("changed")
