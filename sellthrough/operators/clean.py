@@ -47,12 +47,14 @@ def clean_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every line with its parsed fields and the flags later steps filter on.
 
     Adds ``date`` (null when unparseable), the cleaned text and measures, ``_depot`` for Hema
-    depot lines in sales exports, and keeps ``line_no`` for quarantine records.
+    depot lines in sales exports, and keeps ``line_no`` for quarantine records.  A line's own
+    ``source_file``, where the lines have that column, beats the file name in the ledger.
     """
     per_file = lines.groupBy("file_id").agg(
         (F.count("sku_id") > 0).alias("_has_id"), (F.count("sku_name") > 0).alias("_has_name"),
         (F.count("purchase_qty_text") > 0).alias("_has_pq"))
-    names = ledger.select("file_id", F.col("file_name").alias("source_file"))
+    names = ledger.select("file_id", "file_name")
+    own_source = [F.col("source_file")] if "source_file" in lines.columns else []
     x = lines.join(per_file, "file_id").join(names, "file_id", "left")
 
     sku_id, sku_name = clean_text("sku_id"), clean_text("sku_name")
@@ -72,7 +74,7 @@ def clean_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     x = with_parsed_date(x, "date_text")
     return x.select(
         "file_id", "line_no", "date_text", "date",
-        "channel", F.coalesce(F.col("source_file"), F.col("channel")).alias("source_file"),
+        "channel", F.coalesce(*own_source, "file_name", "channel").alias("source_file"),
         "data_type", final_id.alias("sku_id"), final_name.alias("sku_name"),
         F.when(city == "", ALL_REGIONS).otherwise(city).alias("city"),
         F.when(store == "", ALL_STORES).otherwise(store).alias("store"),

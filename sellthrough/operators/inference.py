@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sellthrough import config
-from sellthrough.functions.text import match_key, py_match_key
+from sellthrough.functions.numeric import to_measure
+from sellthrough.functions.text import clean_text, match_key, py_match_key
 from sellthrough.operators.ledger import suffix
-from sellthrough.schema import PURCHASE, SALES, SALES_INVENTORY, SETTLEMENT, INVENTORY
+from sellthrough.schema import DATA_TYPES, PURCHASE, SALES, SALES_INVENTORY, SETTLEMENT, INVENTORY
 
 QTY_FIELDS = ["sales_qty", "purchase_qty", "stock_qty"]
 
@@ -288,12 +289,14 @@ def _component_positions(header: Column) -> Column:
     return F.filter(found, lambda p: p >= 0)
 
 
-def canonical_project(grid: DataFrame, profiles: DataFrame) -> DataFrame:
+def project_lines(grid: DataFrame, profiles: DataFrame, keep_named: bool = True) -> DataFrame:
     """Mapped cells of every data row as feed lines: the fact fields as raw text per line.
 
     Unmapped fields are null on every line of their file, which is how the cleaning step knows
     a column is absent.  For the channel that splits stock into components, the sum of at
-    least two present components (bad cells count 0) replaces the stock text.
+    least two present components (bad cells count 0) replaces the stock text.  With
+    ``keep_named``, a column that is already called channel, data_type or source_file beats what
+    was inferred for the file, wherever it holds a value.
     """
     p = profiles.select("file_id", "sheet_no", "header_row", "header", "channel", "data_type",
                         "mapping", _component_positions(F.col("header")).alias("_comp"))
@@ -302,15 +305,17 @@ def canonical_project(grid: DataFrame, profiles: DataFrame) -> DataFrame:
     def cell(field):
         return F.get(F.col("cells"), F.try_element_at(F.col("mapping"), F.lit(field)))
 
-    comp_sum = F.aggregate(
-        F.col("_comp"), F.lit(0).cast("decimal(38,4)"),
-        lambda acc, pos: acc + F.coalesce(
-            F.regexp_replace(F.coalesce(F.get(F.col("cells"), pos), F.lit("")), r"^\s+|\s+$", "")
-            .try_cast("decimal(18,4)"), F.lit(0).cast("decimal(18,4)")))
+    def own(column, inferred, valid=lambda value: value != ""):
+        value = clean_text(F.get(F.col("cells"), (F.array_position("header", column) - 1).cast("int")))
+        return F.when(valid(value), value).otherwise(inferred) if keep_named else inferred
+
+    comp_sum = F.aggregate(F.col("_comp"), F.lit(0).cast("decimal(38,4)"),
+                           lambda acc, pos: acc + to_measure(clean_text(F.get(F.col("cells"), pos))))
     composite = F.col("channel").contains(config.XIAOXIANG) & (F.size("_comp") >= config.STOCK_COMPONENTS_MIN)
     return rows.select(
-        "file_id", F.col("row_no").alias("line_no"), "channel", "data_type",
-        cell("date").alias("date_text"), cell("sku_id").alias("sku_id"),
+        "file_id", F.col("row_no").alias("line_no"), own("channel", F.col("channel")).alias("channel"),
+        own("data_type", F.col("data_type"), lambda value: value.isin(DATA_TYPES)).alias("data_type"),
+        own("source_file", F.lit(None).cast("string")).alias("source_file"), cell("date").alias("date_text"), cell("sku_id").alias("sku_id"),
         cell("sku_name").alias("sku_name"), cell("city").alias("city"), cell("store").alias("store"),
         cell("sales_qty").alias("sales_qty_text"), cell("sales_amount").alias("sales_amount_text"),
         cell("purchase_qty").alias("purchase_qty_text"),

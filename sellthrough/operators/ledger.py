@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from sellthrough import config
+from sellthrough.functions.dates import day_of
+from sellthrough.functions.numeric import dsum
+from sellthrough.schema import FLOWS
 
 _BASE = r"([^/]*)$"
 # The suffix runs from the last '.' of the base name; a leading '.' alone is not a suffix.
@@ -110,3 +113,20 @@ def ledger_labels(ledger: DataFrame) -> DataFrame:
     return ledger.select(
         "file_id", F.when(safe == "", "uploaded_file").otherwise(safe).alias("safe_name"),
         tag.alias("type_tag"), _size_label(F.col("size_bytes")).alias("size_label"))
+
+
+def owner_channel_mix(facts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per owner, channel and data type: what their files contribute to the merged fact table.
+
+    Facts are summed per file before they meet the ledger, so only a few rows per file are
+    joined.  Files missing from the ledger count under a null owner.
+    """
+    day = day_of("date")
+    per_file = facts.groupBy("file_id", "channel", "data_type").agg(
+        F.count("*").alias("rows"), F.min(day).alias("first"), F.max(day).alias("last"),
+        *[F.sum(c).alias(c) for c in FLOWS])
+    return (per_file.join(ledger.select("file_id", "owner_id"), "file_id", "left")
+            .groupBy("owner_id", "channel", "data_type").agg(
+                F.count("*").alias("files"), F.sum("rows").alias("fact_rows"),
+                F.min("first").alias("first_day"), F.max("last").alias("last_day"),
+                *[dsum(c).alias(c) for c in FLOWS]))

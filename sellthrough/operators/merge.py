@@ -6,15 +6,18 @@ recently uploaded file; purchase rows stay only for SKUs that something sold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from sellthrough.functions.numeric import dsum
 from sellthrough.functions.text import match_key
-from sellthrough.schema import CONTENT_COLUMNS, FACT_COLUMNS, PURCHASE, SOLD_TYPES, TOTAL
+from sellthrough.schema import CONTENT_COLUMNS, FACT_COLUMNS, MEASURES, PURCHASE, SOLD_TYPES, SUM_TYPE, TOTAL
 from sellthrough.session import work_dir
 from sellthrough.sources import store
 
 NEVER_MATCH = ["", TOTAL.lower()]
+# Columns that name one reported figure.
+FIGURE = [c for c in CONTENT_COLUMNS if c not in MEASURES]
+
 
 def lineage_keys(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per (file_id, source_file) with ``_k``, its number in upload order.
@@ -48,27 +51,27 @@ def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     return best.join(keys, "_k").select(*FACT_COLUMNS)
 
 
-def _sold_key_rows(facts: DataFrame) -> DataFrame:
-    sold = facts.filter(F.col("data_type").isin(SOLD_TYPES)
+def _sold_rows(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("data_type").isin(SOLD_TYPES)
                         & ((F.col("sales_qty") != 0) | (F.col("sales_amount") != 0)))
-    return sold.select(F.explode(F.array(match_key("sku_id"), match_key("sku_name"))).alias("key"))
 
 
-def sold_keys(facts: DataFrame) -> DataFrame:
-    """Distinct match keys of ids and names on rows that sold something."""
-    return _sold_key_rows(facts).filter(~F.col("key").isin(NEVER_MATCH)).distinct()
+def sold_keys(facts: DataFrame, column: str) -> DataFrame:
+    """Distinct match keys of ``column`` (sku_id or sku_name) on rows that sold something."""
+    keys = _sold_rows(facts).select(match_key(column).alias("key"))
+    return keys.filter(~F.col("key").isin(NEVER_MATCH)).distinct()
 
 
 def _purchases_flagged(facts: DataFrame) -> DataFrame:
-    """Purchase rows with ``_keep``: their id or name key is a sold key, or nothing is sold.
+    """Purchase rows with ``_keep``: their id was sold, their name was sold, or nothing was sold.
 
-    The OR of two key matches is split into two equi left joins against the distinct key set
-    (an OR condition would plan a nested loop); the "nothing sold" flag is a scalar subquery.
+    Ids match sold ids only and names sold names only.  The OR of the two matches is split into
+    two equi left joins against the distinct keys (an OR condition would plan a nested loop);
+    the "nothing sold" flag is a scalar subquery.
     """
-    keys = sold_keys(facts)
-    any_sold = _sold_key_rows(facts).agg(F.count("*") > 0).scalar()
-    by_id = keys.select(F.col("key").alias("_kid"), F.lit(True).alias("_mid"))
-    by_name = keys.select(F.col("key").alias("_kname"), F.lit(True).alias("_mname"))
+    any_sold = _sold_rows(facts).agg(F.count("*") > 0).scalar()
+    by_id = sold_keys(facts, "sku_id").select(F.col("key").alias("_kid"), F.lit(True).alias("_mid"))
+    by_name = sold_keys(facts, "sku_name").select(F.col("key").alias("_kname"), F.lit(True).alias("_mname"))
     p = (facts.filter(F.col("data_type") == PURCHASE)
          .withColumn("_kid", match_key("sku_id")).withColumn("_kname", match_key("sku_name"))
          .join(by_id, "_kid", "left").join(by_name, "_kname", "left"))
@@ -112,3 +115,22 @@ def retract_sources(staged: DataFrame, ledger: DataFrame, removed_files: DataFra
     """
     kept = staged.join(removed_files.select("file_id").distinct(), "file_id", "left_anti")
     return merge_facts(kept, ledger)
+
+
+def restated_figures(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Figures that an export reports differently from the file before it, with the change.
+
+    Repeated lines of a file count once.  They are removed before the rows move, so a line with
+    very many copies sends one row per task; afterwards one shuffle by figure serves both the
+    sums per file and the comparison along the files, which sees one row per file.  Files
+    without an upload time come first.
+    """
+    uploads = ledger.select("file_id", "uploaded_at")
+    sums = (staged.select("file_id", *FIGURE, *MEASURES).distinct().repartition(*FIGURE)
+            .groupBy(*FIGURE, "file_id").agg(*[dsum(m).alias(m) for m in MEASURES]))
+    order = Window.partitionBy(*FIGURE).orderBy(F.asc_nulls_first("uploaded_at"), "file_id")
+    compared = sums.join(uploads, "file_id", "left").select(
+        *FIGURE, "file_id", F.lag("file_id").over(order).alias("previous_file_id"),
+        *[(F.col(m) - F.lag(m).over(order)).cast(SUM_TYPE).alias(f"{m}_change") for m in MEASURES])
+    changed = F.greatest(*[F.abs(f"{m}_change") for m in MEASURES]) > 0
+    return compared.filter(F.col("previous_file_id").isNotNull() & changed)

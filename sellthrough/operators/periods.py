@@ -109,11 +109,15 @@ def channel_day_over_day(facts: DataFrame, day) -> DataFrame:
             .select("channel", *MEASURES, "previous_day", "previous_sales_qty", "qty_change"))
 
 
+def movement(previous: F.Column, qty_change: F.Column) -> F.Column:
+    """Growth, decline, stable or no baseline."""
+    return (F.when(previous == 0, "no_baseline").when(qty_change >= config.GROWTH_CHANGE, "growth")
+            .when(qty_change <= config.DECLINE_CHANGE, "decline").otherwise("stable"))
+
+
 def channel_reason(compare: DataFrame) -> DataFrame:
     """Growth, decline, stable or no baseline for each channel's day-over-day movement."""
-    reason = (F.when(F.col("previous_sales_qty") == 0, "no_baseline")
-              .when(F.col("qty_change") >= config.GROWTH_CHANGE, "growth")
-              .when(F.col("qty_change") <= config.DECLINE_CHANGE, "decline").otherwise("stable"))
+    reason = movement(F.col("previous_sales_qty"), F.col("qty_change"))
     return compare.select("channel", "previous_sales_qty", "qty_change", reason.alias("reason"))
 
 
@@ -341,3 +345,31 @@ def channel_history(facts: DataFrame, grain: str) -> DataFrame:
         "*", change(F.col("sales_qty"), F.col("previous_sales_qty")).alias("qty_change"),
         change(F.col("sales_qty"), F.col("yoy_sales_qty")).alias("yoy_qty_change"),
         ratio(F.col("purchase_qty"), F.col("sales_qty")).alias("purchase_sales_ratio"))
+
+
+def forecast_backtest(facts: DataFrame) -> DataFrame:
+    """Errors the monthly run-rate forecast had in past months, per channel and day of the month.
+
+    The forecast is repeated as it stood on every day of every finished month and compared with
+    what the channel sold in the whole month.  Months in which it sold nothing, or took back more
+    than it sold, are left out.  Facts are summed per channel and day first; everything after that
+    has one row per channel and calendar day.
+    """
+    daily = _daily(facts, ["channel"], ["sales_qty"])
+    data_days = facts.select(D.day_of("date").alias("day")).distinct()
+    last_day = data_days.agg(F.max("day")).scalar()
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_month = so_far.partitionBy("month")
+    covered = (period_spine(facts, ["month"]).filter(F.col("period_end") <= last_day)
+               .select(F.col("period_start").alias("month"), F.dayofmonth("period_end").alias("length"),
+                       F.explode(F.sequence("period_start", "period_end")).alias("day"))
+               .join(data_days.withColumn("has_data", F.lit(1)), "day", "left")
+               .withColumn("covered", F.greatest(F.sum("has_data").over(by_month), F.lit(1))))
+    actual = (daily.groupBy("channel", F.trunc("day", "month").alias("month"))
+              .agg(F.sum("sales_qty").alias("actual")).filter(F.col("actual") > 0))
+    sold = F.sum("sales_qty").over(so_far.partitionBy("channel", "month"))
+    forecast = F.coalesce(sold, F.lit(0)).cast("double") / F.col("covered") * F.col("length")
+    tried = (actual.join(F.broadcast(covered), "month").join(daily, ["channel", "day"], "left")
+             .select("channel", F.dayofmonth("day").alias("day_of_month"), change(forecast, F.col("actual")).alias("error")))
+    return tried.groupBy("channel", "day_of_month").agg(
+        F.count("*").alias("months"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"))

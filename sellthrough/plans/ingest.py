@@ -67,9 +67,8 @@ def cleaning_notices(counts: DataFrame) -> DataFrame:
                                  n_rows=F.col("bad_dates"))))
 
 
-def merge_notices(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+def merge_notices(staged: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Rows each file lost to the cross-file collapse, and purchases the sold-SKU rule excluded."""
-    collapsed = merge.collapse_repeats(staged, ledger)
     repeats = merge.repeats_removed(staged, collapsed).filter(F.col("repeats_removed") > 0)
     excluded = (merge._purchases_flagged(collapsed).filter(~F.col("_keep"))
                 .groupBy("file_id").agg(F.count("*").alias("_n"), F.count_distinct("sku_id").alias("_s"),
@@ -100,7 +99,7 @@ def stage_files(grid: DataFrame, ledger: DataFrame, checked: DataFrame,
     """
     errors = checked.filter(F.col("error").isNotNull()).select("file_id", "error")
     good = checked.filter(F.col("error").isNull())
-    lines = inference.canonical_project(grid, good)
+    lines = inference.project_lines(grid, good)
     if cleaned is None:
         cleaned = clean_projected(lines, ledger)
     staged = clean.staged_rows(cleaned)
@@ -120,6 +119,20 @@ def ingest_grid(grid: DataFrame, ledger: DataFrame, overrides: DataFrame | None
     return stage_files(grid, ledger, checked_profiles(grid, ledger, overrides))
 
 
+def corrected_profiles(grid: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The latest correction of each file as a profile, with ``mapping_error`` where it cannot hold.
+
+    A correction has the whole mapping: sheet, header row, channel, data type and the column of
+    each fact field; fields without a column are left unmapped.
+    """
+    whole = F.struct("sheet_no", "header_row", "channel", "data_type", "fields")
+    mapped = F.filter("fields", lambda f: f["column_no"].isNotNull())
+    latest = (corrections.groupBy("file_id").agg(F.max_by(whole, "entered_at").alias("c")).select("file_id", "c.*")
+              .withColumn("mapping", F.map_from_entries(mapped)).drop("fields"))
+    headers = grid.select("file_id", "sheet_no", F.col("row_no").alias("header_row"), F.col("cells").alias("header"))
+    return inference.mapping_validate(latest.join(headers, ["file_id", "sheet_no", "header_row"], "left"))
+
+
 # Column labels of landed exports, by the field of a feed line they fill.
 LANDED_LABELS = {
     "date_text": "日期", "sku_id": "商品编码", "sku_name": "商品名称", "city": "城市", "store": "门店",

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.operators import (alerts, clean, inference, inventory, ledger, merge, metrics,
+from sellthrough.operators import (alerts, clean, identity, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, rankings, weather)
-from sellthrough.plans import bundle, ingest, reports
+from sellthrough.plans import archive, bundle, ingest, reports
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import grid as grid_source
@@ -363,6 +363,35 @@ def load_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_current(spark, f"{out_dir}/facts").select("file_id", *[c for c in FACT_COLUMNS if c != "file_id"])
 
 
+def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merge.merge_facts(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def owner_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who supplies which channel: per owner, what their files add to the merged fact table."""
+    return ledger.owner_channel_mix(_merged(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def restated_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures that a later export changed after an earlier one had reported them."""
+    return merge.restated_figures(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported stock of every product against the stock rolled forward from its last snapshot."""
+    return inventory.stock_reconciliation(_merged(spark, tables_dir))
+
+
+def product_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One key for all ids and names of a product."""
+    return identity.product_identity(tables.facts(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the monthly run-rate forecast was off, by channel and day of the month."""
+    return periods.forecast_backtest(tables.facts(spark, tables_dir))
+
+
 # --- upload ledger ---------------------------------------------------------------------------
 
 def admit_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,30 +556,66 @@ def mapping_validate(spark: SparkSession, tables_dir: str, overrides: DataFrame
 
 
 def canonical_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mapped cells of every landing file's data rows as raw fact-field text."""
-    grid = tables.export_cells(spark, tables_dir)
-    return inference.canonical_project(grid, _profiles(spark, tables_dir))
+    """Every landing file's data rows as fact rows with defaults, before any row is dropped.
+
+    A date that cannot be read is null; ``line_no`` names the row in its sheet.
+    """
+    lines = inference.project_lines(tables.export_cells(spark, tables_dir), _profiles(spark, tables_dir))
+    return ingest.clean_projected(lines, tables.ledger(spark, tables_dir)).select("line_no", *FACT_COLUMNS)
+
+
+def reload_corrected_files(spark: SparkSession, tables_dir: str, staged_dir: str | None = None) -> DataFrame:
+    """Import files again by the column mapping a user corrected; return their cleaned rows.
+
+    The rows replace the files' earlier ones in the staged table ``staged_dir`` (by default a new
+    table) as its next version, so readers see either all old or all new rows.  Files whose
+    correction cannot hold keep their earlier rows; ``rejected`` lists them with the reason.
+    """
+    out_dir = _run_dir(spark, "reload_corrected_files")
+    staged_dir = staged_dir or f"{out_dir}/staged"
+    grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
+    checked = ingest.corrected_profiles(grid, tables.read_table(spark, tables_dir, "mapping_overrides"))
+    checked = spark.read.parquet(store.publish(checked, f"{out_dir}/corrections"))
+    store.publish(checked.filter("mapping_error is not null").select("file_id", F.col("mapping_error").alias("reason")),
+                  f"{out_dir}/rejected")
+    good = checked.filter("mapping_error is null")
+    lines = ingest.clean_projected(inference.project_lines(grid, good, keep_named=False), led)
+    cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
+    store.publish(clean.quarantine(cleaned), f"{out_dir}/quarantine")
+    rows = spark.read.parquet(store.publish(clean.staged_rows(cleaned), f"{out_dir}/corrected"))
+    everything = rows
+    if store.current_path(spark, staged_dir):
+        earlier = store.read_current(spark, staged_dir).select(*FACT_COLUMNS)
+        everything = rows.unionByName(earlier.join(good.select("file_id"), "file_id", "left_anti"))
+    store.publish(everything, staged_dir)
+    return rows
 
 
 def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Ingest every landing file; write staged rows, profiles, notices, errors and quarantine."""
+    """Ingest every landing file and merge them into a fact table.
+
+    Written beside the facts: staged rows, profiles, notices, errors and quarantine.
+    """
     grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
     heads = _stored_headers(spark, tables_dir, out_dir)
     profiles = spark.read.parquet(store.publish(ingest.checked_profiles(grid, led, headers=heads),
                                                 f"{out_dir}/profiles"))
     good = profiles.filter(F.col("error").isNull())
-    lines = ingest.clean_projected(inference.canonical_project(grid, good), led)
+    lines = ingest.clean_projected(inference.project_lines(grid, good), led)
     cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
     intake = ingest.stage_files(grid, led, profiles, cleaned)
     store.publish(intake.staged, f"{out_dir}/staged", partition_by=("file_id",))
-    store.publish(intake.notices, f"{out_dir}/notices")
     store.publish(intake.errors, f"{out_dir}/errors")
     store.publish(intake.quarantine, f"{out_dir}/quarantine")
-    return _staged_columns(store.read_current(spark, f"{out_dir}/staged"))
+    staged = _staged_columns(store.read_current(spark, f"{out_dir}/staged"))
+    collapsed = spark.read.parquet(store.publish(merge.collapse_repeats(staged, led), f"{out_dir}/collapsed"))
+    store.publish(intake.notices.unionByName(ingest.merge_notices(staged, collapsed)), f"{out_dir}/notices")
+    store.publish(merge.keep_sold_purchases(collapsed), f"{out_dir}/facts")
+    return store.read_current(spark, f"{out_dir}/facts")
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-to-end intake of the landing files into staged fact rows."""
+    """End-to-end intake of the landing files: the merged fact table."""
     return ingest_exports_into(spark, tables_dir, _run_dir(spark, "ingest_exports"))
 
 
@@ -564,7 +629,7 @@ def quality_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     intake = ingest.stage_files(grid, led, profiles)
     staged = tables.facts(spark, tables_dir).unionByName(intake.staged)
     names = led.select("file_id", F.col("file_name").alias("source_file"))
-    return (intake.notices.unionByName(ingest.merge_notices(staged, led))
+    return (intake.notices.unionByName(ingest.merge_notices(staged, merge.collapse_repeats(staged, led)))
             .join(names, "file_id", "left")
             .select("file_id", "source_file", "code", "n_rows", "n_skus", "qty"))
 
@@ -599,6 +664,21 @@ def period_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY, grains=(
     return out
 
 
+def daily_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report's lines for every data day, with the notes users entered.
+
+    Written beside the lines: ``checklist``, what each day's anomalies call for.
+    """
+    out_dir = _run_dir(spark, "daily_report_history")
+    facts = tables.facts(spark, tables_dir)
+    sold = spark.read.parquet(store.publish(archive.channel_days(facts), f"{out_dir}/channel_days"))
+    history = alerts.anomaly_history(facts, "day").withColumnRenamed("as_of", "day").join(sold, "day", "left_semi")
+    found = spark.read.parquet(store.publish(history, f"{out_dir}/anomalies"))
+    store.publish(archive.checklists(found), f"{out_dir}/checklist")
+    notes = tables.read_table(spark, tables_dir, "report_notes")
+    return spark.read.parquet(store.publish(archive.report_lines(facts, sold, found, notes), f"{out_dir}/lines"))
+
+
 def display_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel table with presentation columns."""
     return reports.display_format(tables.facts(spark, tables_dir))

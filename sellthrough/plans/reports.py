@@ -176,9 +176,7 @@ def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame |
                          F.lit(" missing.")))), ["grain"]),
     ]
     compare = periods.period_channel_compare(facts, day, g)
-    reason = (F.when(F.col("previous_sales_qty") == 0, "no baseline")
-              .when(F.col("qty_change") >= config.GROWTH_CHANGE, "growth")
-              .when(F.col("qty_change") <= config.DECLINE_CHANGE, "decline").otherwise("stable"))
+    reason = F.regexp_replace(periods.movement(F.col("previous_sales_qty"), F.col("qty_change")), "_", " ")
     sections.append(_lines(compare, "channels", F.concat(
         F.col("channel"), F.lit(": quantity "), fmt.grouped_int(F.col("sales_qty")), F.lit(", "),
         fmt.trend_word(F.col("sales_qty"), F.col("previous_sales_qty")), F.lit(" ("), reason,

@@ -6,11 +6,11 @@ c AS (
     FROM j) WHERE rn = 1),
 sold AS (SELECT * FROM c WHERE data_type IN ('sales', 'sales_inventory', 'settlement')
          AND (sales_qty <> 0 OR sales_amount <> 0)),
-good AS (SELECT k FROM (SELECT regexp_replace(lower(regexp_replace(sku_id, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') AS k FROM sold UNION SELECT regexp_replace(lower(regexp_replace(sku_name, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') FROM sold)
+good AS (SELECT field, k FROM (SELECT 'id' AS field, regexp_replace(lower(regexp_replace(sku_id, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') AS k FROM sold UNION SELECT 'name', regexp_replace(lower(regexp_replace(sku_name, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') FROM sold)
          WHERE k NOT IN ('', 'total')),
 flagged AS (
-  SELECT *, (NOT EXISTS (SELECT 1 FROM sold)) OR regexp_replace(lower(regexp_replace(sku_id, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') IN (SELECT k FROM good)
-            OR regexp_replace(lower(regexp_replace(sku_name, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') IN (SELECT k FROM good) AS keep
+  SELECT *, (NOT EXISTS (SELECT 1 FROM sold)) OR regexp_replace(lower(regexp_replace(sku_id, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') IN (SELECT k FROM good WHERE field = 'id')
+            OR regexp_replace(lower(regexp_replace(sku_name, '^[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '[\n _-]', '', 'g') IN (SELECT k FROM good WHERE field = 'name') AS keep
   FROM c WHERE data_type = 'purchase'),
 merged AS (
   SELECT * FROM c WHERE data_type <> 'purchase'

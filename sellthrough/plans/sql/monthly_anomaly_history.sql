@@ -5,8 +5,7 @@ months AS (
   SELECT CAST(unnest(generate_series(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 MONTH)) AS DATE) AS m
   FROM fact_rows),
 ends AS (SELECT CAST(last_day(m) AS DATE) AS e FROM months),
-t AS (SELECT e, max(date) AS t FROM ends JOIN recs ON CAST(recs.date AS DATE) <= e GROUP BY e),
-t_in AS (SELECT * FROM t WHERE date_trunc('month', t) = date_trunc('month', e)),
+t_in AS (SELECT e, max(date) AS t FROM ends JOIN recs ON CAST(recs.date AS DATE) <= e GROUP BY e),
 hist AS (
   SELECT t_in.e, r.channel, r.sku_id, avg(CAST(r.sales_qty AS DOUBLE)) AS a
   FROM t_in JOIN recs r ON r.date < t_in.t GROUP BY t_in.e, r.channel, r.sku_id),

@@ -17,7 +17,8 @@ time.tzset()
 _ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
 
-TABLES = ["fact_rows", "feed_lines", "export_cells", "ledger", "owners", "opps", "weather_feeds"]
+TABLES = ["fact_rows", "feed_lines", "export_cells", "ledger", "owners", "opps", "weather_feeds",
+          "mapping_overrides", "report_notes"]
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from sellthrough.operators import alerts, inventory, merge, metrics, periods
+from sellthrough.operators import alerts, identity, inventory, merge, metrics, periods
 from tests.builders import fact_rows, ledger_rows
 
 D = dt.date(2026, 6, 10)
@@ -147,6 +147,21 @@ def test_purchases_stay_if_their_id_or_name_was_sold(spark):
     assert (left_out["n_skus"], left_out["purchase_qty"]) == (2, 132)
 
 
+def test_a_purchased_id_does_not_match_a_sold_name(spark):
+    facts = fact_rows(spark, [{"date": "2026-05-01", "sku_id": "a", "sku_name": "b", "sales_qty": 1},
+                              {"date": "2026-05-02", "data_type": "purchase", "sku_id": "b", "sku_name": "a"}])
+    assert merge.keep_sold_purchases(facts).count() == 1
+
+
+def test_chains_of_ids_and_names_are_one_product(spark):
+    chain = [(f"I-{n}", f"n {n}") for n in range(9)] + [(f"i{n + 1}", f"N{n}") for n in range(8)]
+    odd = [("", "only a name"), ("total", "ONLY-A-NAME"), ("", "Total"), ("x", ""), ("", "x"), ("z", "TOTAL")]
+    facts = fact_rows(spark, [{"date": "2026-05-01", "sku_id": i, "sku_name": n} for i, n in chain + odd + chain])
+    got = {(r["sku_id"], r["sku_name"]): (r["product_key"], r["pairs"]) for r in identity.product_identity(facts).collect()}
+    assert got == {**{pair: ("i0", 17) for pair in chain}, ("", "only a name"): ("onlyaname", 2),
+                   ("total", "ONLY-A-NAME"): ("onlyaname", 2), ("x", ""): ("x", 1), ("", "x"): ("x", 1), ("z", "TOTAL"): ("z", 1)}
+
+
 def test_no_sales_keeps_every_purchase(spark):
     facts = fact_rows(spark, [{"date": "2026-06-10", "data_type": "purchase", "sku_id": "B1", "purchase_qty": 9}])
     assert merge.keep_sold_purchases(facts).count() == 1

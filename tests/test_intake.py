@@ -8,9 +8,10 @@ import os
 import zipfile
 
 from sellthrough.operators import clean, inference
-from sellthrough.plans import ingest
-from sellthrough.sources import grid
-from tests.builders import grid_rows, ledger_rows
+from sellthrough.plans import ingest, jobs
+from sellthrough.sources import grid, store
+from tests.builders import fact_rows, grid_rows, ledger_rows
+from tests.conftest import tables_dir
 
 
 def _ledger(spark, names: dict[int, str], kinds=None):
@@ -121,6 +122,25 @@ def test_intake_drops_depots_and_adds_up_stock_components(spark):
     assert [(r["file_id"], r["reason"]) for r in intake.quarantine.collect()] == [(1, "bad_date")]
 
 
+def test_columns_already_named_as_fact_columns_are_kept(spark):
+    # Made-up export that holds two channels.
+    files = {1: [["日期", "商品编码", "销量", "channel", "data_type"],
+                 ["2026-02-04", "71", "1", "京东", "settlement"], ["2026-02-04", "72", "2", " ", "other"]]}
+    rows = ingest.ingest_grid(grid_rows(spark, files), _ledger(spark, {1: "盒马.csv"})).staged.collect()
+    assert {(r["sku_id"], r["channel"], r["data_type"]) for r in rows} == {("71", "京东", "settlement"), ("72", "盒马", "sales")}
+
+
+def test_corrected_files_replace_their_earlier_rows_only(spark, scratch_dir):
+    path, staged = tables_dir("sf0.001"), f"{scratch_dir}/staged"
+    corrected = jobs.reload_corrected_files(spark, path).select("file_id").distinct().collect()
+    one = corrected[0]["file_id"]
+    store.publish(fact_rows(spark, [{"date": "2020-01-01", "file_id": f} for f in (one, -1)]), staged)
+    new = jobs.reload_corrected_files(spark, path, staged).count()
+    now = store.read_current(spark, staged)
+    assert [r["file_id"] for r in now.filter("date = timestamp_ntz'2020-01-01'").collect()] == [-1]
+    assert now.count() == new + 1
+
+
 def test_feed_line_cleaning(spark):
     # Made-up export lines exercising each cleaning rule.
     schema = ("file_id long, line_no int, channel string, data_type string, date_text string, sku_id string, "

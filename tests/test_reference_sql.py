@@ -22,7 +22,8 @@ CHECKED = [
     "admit_uploads", "dedup_uploads", "owner_ingest_usage", "ingest_ledger_listing",
     "ingest_kind_summary", "ledger_labels", "opportunity_normalize", "open_opportunities",
     "deal_summary", "deal_stage_funnel", "top_opportunities", "weather_payload_scan", "weather_risk",
-    "weekly_channel_history", "weekly_anomaly_history",
+    "weekly_channel_history", "weekly_anomaly_history", "owner_channel_mix", "restated_figures",
+    "stock_reconciliation", "forecast_backtest", "reload_corrected_files",
 ]
 
 # Jobs with a column whose wording is free: the SQL states every other column.

@@ -9,8 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sellthrough.operators import ledger, opportunities, weather
-from sellthrough.plans import jobs, reports
+from sellthrough.operators import alerts, ledger, metrics, opportunities, periods, weather
+from sellthrough.plans import archive, jobs, reports
 from sellthrough.sources import sinks
 from sellthrough.sources.weather import weather_payload_scan
 from tests.builders import fact_rows, ledger_rows
@@ -255,3 +255,43 @@ def test_landed_files_load_around_a_broken_one(spark):
     facts = jobs.load_landing_files(spark, path)
     books = spark.read.parquet(f"{path}/landing_files.parquet").filter(F.lower("file_name").endswith("xlsx"))
     assert facts.join(books, "file_id", "left_semi").count() > 0
+
+
+def test_archived_reports_equal_the_reports_of_single_days(spark):
+    path = tables_dir("sf0.001")
+    facts = spark.read.parquet(f"{path}/fact_rows.parquet")
+    lines = jobs.daily_report_history(spark, path)
+    days = [r["day"] for r in facts.selectExpr("to_date(date) AS day").distinct().orderBy("day").collect()]
+    assert [r["day"] for r in lines.select("day").distinct().orderBy("day").collect()] == days
+    for day in (days[1], days[-5]):
+        got = {}
+        for r in lines.filter(F.col("day") == day).orderBy("section", "line_no").collect():
+            got.setdefault(r["section"], []).append((r["subject"], r["sku_id"], r["sku_name"], r["value"]))
+        weeks = periods.recent_weeks(facts, day).groupBy("week_start").agg(F.sum("sales_qty").alias("q"))
+        expected = {
+            "channel": periods.channel_day_over_day(facts, day).selectExpr("channel", "null", "null", "qty_change"),
+            "week": periods.week_to_date(facts, day).selectExpr("channel", "null", "null", "forecast_week_qty"),
+            "recent_day": periods.recent_days(facts, day).selectExpr("string(day)", "null", "null", "double(sales_qty)"),
+            "recent_week": weeks.selectExpr("string(week_start)", "null", "null", "double(q)"),
+            "anomaly": alerts.anomalies(facts, day).selectExpr("channel", "sku_id", "sku_name", "sales_change"),
+        }
+        for section, frame in expected.items():
+            want = sorted(tuple(r) for r in frame.collect())
+            assert [line[:3] for line in got.get(section, [])] == [w[:3] for w in want]
+            assert [line[3] for line in got.get(section, [])] == pytest.approx([w[3] for w in want])
+        best = metrics.day_sku_totals(facts, day).limit(10).selectExpr("channel", "sku_id", "sku_name", "double(sales_qty)")
+        assert got["sku"] == [tuple(r) for r in best.collect()]
+
+
+def test_day_notes_take_the_latest_that_is_not_blank(spark):
+    # Made-up notes.
+    notes = spark.createDataFrame([
+        (1, "2026-05-01", "2026-05-09", "weather", " hot ", "2026-04-01"), (2, "2026-05-01", "2026-05-01", "weather", "mild", "2026-04-01"),
+        (3, "2026-05-01", "2026-05-09", "weather", "\u3000", "2026-04-09"), (4, "2026-05-02", "2026-05-02", "holiday", "bridge day", "2026-04-02"),
+        (5, "2026-05-09", "2026-05-01", "activity", "reversed", "2026-04-02"), (6, "2026-05-01", "2026-05-02", "activity", None, "2026-04-02"),
+    ], "note_id long, first_day string, last_day string, kind string, note string, entered_at string")
+    notes = notes.withColumn("first_day", F.to_date("first_day")).withColumn("last_day", F.to_date("last_day"))
+    days = spark.sql("SELECT explode(array(date'2026-05-01', date'2026-05-02')) AS day")
+    got = {(r["day"].day, r["kind"]): r["note"] for r in archive.day_notes(days, notes).collect()}
+    assert got == {(1, "holiday"): "labour_day", (1, "weather"): "mild", (1, "activity"): None,
+                   (2, "holiday"): "bridge day", (2, "weather"): "hot", (2, "activity"): None}
