@@ -16,9 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellthrough.llm import (bpe, common, components, html_text, lang_id, licenses, merkle, mixing, sharding, simhash,
+from sellthrough.llm import (bpe, common, html_text, lang_id, licenses, merkle, mixing, sharding, simhash,
                              token_files, vector_search)
 from sellthrough.llm.wavelet import WaveletMatrix
+from sellthrough.operators.components import connected
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, print string"
 LONG = "word after word. " * 20_000
@@ -231,7 +232,7 @@ def test_links_connect_what_brute_force_connects(spark, block):
     prints = sorted(prints)
     signed = [(p - 2**64 if p >> 63 else p,) for p in prints]
     links = simhash.near_links(spark.createDataFrame(signed, "print long"), block=block)
-    roots = {r["node"]: r["root"] for r in components.connected(links).collect()}
+    roots = {r["node"]: r["root"] for r in connected(links).collect()}
     got = [roots.get(p, p) for p, in signed]
     expected = brute_groups(prints)
     assert len(set(zip(got, expected))) == len(set(got)) == len(set(expected))
