@@ -1,14 +1,17 @@
 """Extract the main text of web pages by the container that most pages of their host agree on.
 
-Each page votes for the container that holds most of its text, named by its path of tags and
-classes with numbers taken out.  The path with most votes on a host is then used for all of its
-pages, so that a short article beside a long unmarked sidebar is still found.
+Each page votes for the container of its article: the article or main element around most of its
+text, or else the outermost container that adds only text of the article, such as the headline.
+Containers are named by their path of tags and classes with numbers taken out.  The path with
+most votes on a host is then used for all of its pages, so that a short article beside a long
+unmarked sidebar is still found.  What often stands beside that path on a host is known too, so
+that a page built differently is told from one with a short article, and goes by its own vote.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from html import unescape
@@ -18,7 +21,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from sellthrough.llm.common import saved
 
-MAIN_SHARE = 0.7      # the main container is the innermost with at least this share of the text
+MAIN_SHARE = 0.7      # the article lies around the innermost container with at least this share of the text
+OWN_SHARE = 0.5       # a page goes by its own vote if its host's path holds less than this share of that text
+LINKED_BLOCKS = 3     # linked headlines, authors and the like that an article may have; more are a menu
+BESIDE_SHARE = 0.1    # containers beside the article are known from this share of the pages that voted for its path
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -46,6 +52,11 @@ NO_CONTENT_WORDS = frozenset(
     "notice notices pagination popup promo promoted promotion related respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split())
 
+# Words in a container's classes that mark it as a part of the article.
+ARTICLE_WORDS = frozenset(
+    "article body byline conclusion content dek entry excerpt headline heading intro introduction lead lede post "
+    "standfirst story subtitle summary teaser text title".split())
+
 
 @dataclass
 class Element:
@@ -63,6 +74,7 @@ class Page:
 
     blocks: list[tuple[str, tuple[int, ...], int]] = field(default_factory=list)   # text, containers, link letters
     paths: list[str] = field(default_factory=list)                                # path of each container
+    names: list[str] = field(default_factory=list)                                # its tag and classes
 
 
 def _attribute(match: re.Match) -> str:
@@ -82,7 +94,7 @@ def _is_aside(tag: str, attributes: str, within: list[Element]) -> bool:
 
 def parse(html: str) -> Page:
     """The text blocks of a page; unclosed and stray tags are mended as browsers do."""
-    page = Page(paths=[""])
+    page = Page(paths=[""], names=[""])
     stack = [Element("", "", False)]
     holders: tuple[int, ...] = (0,)
     held: list[str] = []
@@ -156,10 +168,12 @@ def parse(html: str) -> Page:
         if tag in CONTAINERS:
             found = CLASS.search(attributes)
             classes = sorted({re.sub(r"\d+", "", c) for c in _attribute(found).split()} - {""}) if found else []
-            element.path = "/".join(filter(None, [path, ".".join([tag, *classes])]))
+            name = ".".join([tag, *classes])
+            element.path = "/".join(filter(None, [path, name]))
             if not element.aside:
                 element.number = len(page.paths)
                 page.paths.append(element.path)
+                page.names.append(name)
                 holders = (*holders, element.number)
         stack.append(element)
     add(len(html))
@@ -167,36 +181,80 @@ def parse(html: str) -> Page:
     return page
 
 
-def main_path(page: Page) -> tuple[str, int]:
-    """Path of the innermost container with most of the page's text, and that text's length."""
-    letters = [0] * len(page.paths)
-    for text, holders, links in page.blocks:
-        for holder in holders:
-            letters[holder] += len(text) - links
-    best = max((k for k, n in enumerate(letters) if n >= MAIN_SHARE * letters[0]), default=0)
-    return page.paths[best], letters[best]
+def _is_article_part(name: str) -> bool:
+    return any(word.lower() in ARTICLE_WORDS for word in WORD.findall(name.partition(".")[2]))
 
 
-def main_text(page: Page, path: str | None) -> str:
-    """The blocks inside all containers with a path; by the page's own vote where it has none."""
+def main_container(page: Page, known_beside: frozenset[str] = frozenset()) -> tuple[int, int]:
+    """Number of the container of the page's article, and the length of its unlinked text.
+
+    Blocks in containers with the paths ``known_beside`` do not count.  0 stands for the whole page.
+    """
+    blocks = page.blocks
+    if known_beside:
+        blocks = [b for b in blocks if known_beside.isdisjoint(page.paths[h] for h in b[1])]
+    letters = [0] * len(page.paths)
+    around = {0: (0,)}
+    for text, holders, links in blocks:
+        for depth, holder in enumerate(holders):
+            letters[holder] += len(text) - links
+            around[holder] = holders[:depth + 1]
+    if not letters[0]:
+        return 0, 0
+    best = max(k for k, n in enumerate(letters) if n >= MAIN_SHARE * letters[0])
+    chain = around[best]
+    if marked := [h for h in chain if page.names[h].partition(".")[0] in ("article", "main")]:
+        best, outers = marked[-1], marked[:-1]
+    else:
+        outers = chain[:-1]
+    for outer in reversed(outers):
+        added = [b for b in blocks if outer in b[1] and best not in b[1]]
+        apart = {h for _, holders, _ in added if (h := next((h for h in holders if h not in chain), None))}
+        linked = sum(2 * links > len(text) for text, _, links in added)
+        if linked > LINKED_BLOCKS or not all(_is_article_part(page.names[h]) for h in apart):
+            break
+        if added:
+            best = outer
+    return best, letters[best]
+
+
+def vote(page: Page) -> tuple[str, int, list[str]]:
+    """Path of the article's container, its text's length, and the paths of containers beside it."""
+    best, letters = main_container(page)
+    path = page.paths[best]
+    inside = {h for _, holders, _ in page.blocks if best in holders for h in holders}
+    beside = {next((page.paths[h] for h in holders if h not in inside), path)
+              for _, holders, _ in page.blocks if best not in holders}
+    return path, letters, sorted(beside - {page.paths[h] for h in inside})
+
+
+def main_text(page: Page, path: str | None, beside: Iterable[str] = ()) -> str:
+    """The blocks inside all containers with a path.
+
+    The page's own vote counts where it lacks the path, or where the path holds clearly less of the
+    text that does not lie in containers known to stand ``beside`` it.
+    """
     wanted = {k for k, p in enumerate(page.paths) if p == path}
-    if not any(wanted & set(holders) for _, holders, _ in page.blocks):
-        own = main_path(page)[0]
-        wanted = {k for k, p in enumerate(page.paths) if p == own}
-    return "\n\n".join(text for text, holders, _ in page.blocks if wanted & set(holders))
+    held = [b for b in page.blocks if wanted & set(b[1])]
+    own, letters = main_container(page, frozenset(beside) if held else frozenset())
+    if not held or sum(len(text) - links for text, _, links in held) < OWN_SHARE * letters:
+        held = [b for b in page.blocks if own in b[1] and not (held and any(page.paths[h] in beside for h in b[1]))]
+    return "\n\n".join(text for text, *_ in held)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths, letters = zip(*(main_path(parse(html.as_py() or "")) for html in batch.column(1))) or ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string()), pa.array(letters, pa.int64())],
-                                         names=["host", "path", "letters"])
+        votes = [vote(parse(html.as_py() or "")) for html in batch.column(1)]
+        paths, letters, beside = zip(*votes) if votes else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(paths, pa.string()), pa.array(letters, pa.int64()),
+             pa.array(beside, pa.list_(pa.string()))], names=["host", "path", "letters", "beside"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(parse(html.as_py() or ""), path.as_py())
-                 for html, path in zip(batch.column(2), batch.column(3))]
+        texts = [main_text(parse(html.as_py() or ""), path.as_py(), beside.as_py() or ())
+                 for html, path, beside in zip(batch.column(2), batch.column(3), batch.column(4))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
             names=["id", "url", "text", "n_chars"])
@@ -207,18 +265,25 @@ def extract_pages(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
     Returns the id, url, text and n_chars, one row per input row.  A text is the article's blocks
     joined by an empty line, with white space inside a block turned into single spaces.  Null and
-    empty pages have an empty text.  Pages whose url names no host, and pages without the path
-    their host agrees on, go by their own vote.  Ties between paths go to the one with more
+    empty pages have an empty text.  Pages whose url names no host, and pages with little or nothing
+    in the path their host agrees on, go by their own vote.  Ties between paths go to the one with more
     text, then to the first by name.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.col(url), HOST, 1)), F.lit(""))
     hosted = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    votes = (hosted.where("host is not null and html <> ''").select("host", "html")
-             .mapInArrow(_votes, "host string, path string, letters long").where("letters > 0"))
+    votes = saved(hosted.where("host is not null and html <> ''").select("host", "html")
+                  .mapInArrow(_votes, "host string, path string, letters long, beside array<string>")
+                  .where("letters > 0"), "page-votes")
     paths = votes.groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("letters").alias("letters"))
     order = F.struct((-F.col("votes")).alias("votes"), (-F.col("letters")).alias("letters"), "path")
-    agreed = saved(paths.groupBy("host").agg(F.min(order)["path"].alias("path")), "host-paths")
+    chosen = saved(paths.groupBy("host").agg(F.min(order).alias("best"))
+                   .select("host", "best.path", (-F.col("best.votes")).alias("votes")), "host-paths")
+    # Only what stands on a good part of a host's pages is kept, which bounds the list.
+    beside = (votes.select("host", "path", F.explode("beside").alias("other")).groupBy("host", "path", "other").count()
+              .join(chosen, ["host", "path"]).where(F.col("count") >= BESIDE_SHARE * F.col("votes"))
+              .groupBy("host").agg(F.sort_array(F.collect_list("other")).alias("beside")))
+    agreed = saved(chosen.join(beside, "host", "left").select("host", "path", "beside"), "host-layouts")
     kinds = dict(hosted.dtypes)
-    return (hosted.join(agreed, "host", "left").select("id", "url", "html", "path")
+    return (hosted.join(agreed, "host", "left").select("id", "url", "html", "path", "beside")
             .mapInArrow(_texts, f"id {kinds['id']}, url {kinds['url']}, text string, n_chars long")
             .withColumnsRenamed({"id": id, "url": url}))

@@ -267,6 +267,27 @@ def test_hosts_agree_on_the_main_container(spark, empty):
     assert [rows[i]["text"] for i in range(6, 11)] == ["No host", "", "", "plain <text>", ""]
 
 
+def page_texts(spark, *pages):
+    rows = [(n, "http://h.example/", html) for n, html in enumerate(pages)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("tag", ["article", "div class=post"])
+def test_headline_lead_and_end_around_the_main_container_are_kept(spark, tag):
+    page = f"<body><div class=box><p>Elsewhere</div><{tag}><h1><a href=x>Title</a></h1><p>lead</p>" \
+           f"<div class=entry-content><p>{'long ' * 50}</p></div><p>end</p></{tag.split()[0]}><p>imprint</body>"
+    assert page_texts(spark, page)[0].split("\n\n") == ["Title", "lead", ("long " * 50).strip(), "end"]
+
+
+def test_page_of_another_layout_goes_by_its_own_vote(spark):
+    usual = "<body><div class=side><p>{}</div><div class=main-text><p>{}</div>"
+    other = "<body><div class=side><p>{}</div><div class=main-text><p>Intro</div><div class=gallery><p>{}</div>"
+    side, text = "unmarked links " * 20, "long text " * 20
+    texts = page_texts(spark, *[usual.format("x", text)] * 4, usual.format(side, "short"), other.format(side, text))
+    assert texts[4] == "short" and text.strip() in texts[5] and "unmarked" not in texts[5]
+
+
 # --- licences and languages ---------------------------------------------------------------------
 
 def test_license_pruning_loses_nothing(odd, empty, spark):
