@@ -44,13 +44,17 @@ CONTAINERS = frozenset("article body div main section table td".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 WALLS = frozenset("ul ol dl table div article section main body".split())
-NO_CONTENT_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
+NO_CONTENT_TAGS = frozenset("aside button dialog footer head menu nav select".split())
 # Words in an element's class, id or role that mark it as something beside the article.
 NO_CONTENT_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promoted promotion related respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split())
+# Those of them that also name layouts, as in "with-sidebar", and so may stand on what holds the article.
+LAYOUT_WORDS = frozenset(
+    "ad ads banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation sidebar social toolbar "
+    "widget".split())
 
 # Words in a container's classes that mark it as a part of the article.
 ARTICLE_WORDS = frozenset(
@@ -58,6 +62,16 @@ ARTICLE_WORDS = frozenset(
     "standfirst story subtitle summary teaser text title".split())
 
 
+@dataclass
+class Mark:
+    """An element named like something beside the article, and what it holds."""
+
+    wrapper: bool           # only names of several words mark it, so it may lie around the article
+    layout: bool            # and those words name layouts
+    start: int              # unlinked letters of the page before it
+    letters: int = 0        # and in it
+
+
 @dataclass
 class Element:
     """An open element: its path, whether it lies outside the article, and its blocks' numbers."""
@@ -66,6 +80,8 @@ class Element:
     path: str
     aside: bool
     number: int = 0
+    outside: bool = False
+    mark: Mark | None = None
 
 
 @dataclass
@@ -81,25 +97,68 @@ def _attribute(match: re.Match) -> str:
     return next((g for g in match.groups() if g), "")
 
 
-def _is_aside(tag: str, attributes: str, within: list[Element]) -> bool:
-    if tag in NO_CONTENT_TAGS:
-        return True
-    if tag == "header":
-        return not any(e.tag in ("article", "main") for e in within)
-    if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    names = " ".join(map(_attribute, NAMES.finditer(attributes)))
-    return any(word.lower() in NO_CONTENT_WORDS for word in WORD.findall(names))
+def _is_outside(tag: str, within: list[Element]) -> bool:
+    """Whether an element's tag alone says that it is not part of an article."""
+    return tag in NO_CONTENT_TAGS or tag == "header" and not any(e.tag in ("article", "main") for e in within)
+
+
+def _mark(tag: str, attributes: str, letters: int) -> Mark | None:
+    """The mark of an element whose names or tag say that it may lie beside the article."""
+    if tag == "form":
+        return Mark(True, True, letters)
+    if tag in ("html", "body", "main", "article", "header") or not attributes:
+        return None
+    names = [[word.lower() for word in WORD.findall(name)]
+             for found in NAMES.finditer(attributes) for name in _attribute(found).split()]
+    marked = [name for name in names if not NO_CONTENT_WORDS.isdisjoint(name)]
+    if not marked:
+        return None
+    wrapper = all(len(name) > 1 for name in marked)
+    return Mark(wrapper, wrapper and all(LAYOUT_WORDS.issuperset(NO_CONTENT_WORDS.intersection(n)) for n in marked), letters)
+
 
+def _around_article(marks: list[Mark], holders: list[int], letters: int, is_empty: bool) -> frozenset[int]:
+    """Numbers of the marked elements that hold the article after all."""
+    found = {k for k, m in enumerate(marks) if k in holders or m.layout and 2 * m.letters > letters}
+    if is_empty and not found:
+        found = {k for k, m in enumerate(marks) if m.wrapper}
+    return frozenset(found)
 
-def parse(html: str) -> Page:
-    """The text blocks of a page; unclosed and stray tags are mended as browsers do."""
+
+def parse(html: str, around: frozenset[int] | None = None) -> Page:
+    """The text blocks of a page; unclosed and stray tags are mended as browsers do.
+
+    Elements named like something beside the article are left out, unless they hold its article or
+    main element or, named like a layout, most of the unlinked text.  These are found in a first
+    pass and are then given by their numbers as ``around``.
+    """
     page = Page(paths=[""], names=[""])
     stack = [Element("", "", False)]
     holders: tuple[int, ...] = (0,)
     held: list[str] = []
     links = 0
     position, in_link = 0, False
+    marks: list[Mark] = []
+    letters = 0                                   # unlinked, in all but elements whose tag is outside the article
+    articles: dict[str, list[int]] = {}           # marked elements around the first article and main element
+
+    def opened(tag: str, attributes: str) -> Element:
+        above = stack[-1]
+        element = Element(tag, above.path, above.aside, outside=above.outside or _is_outside(tag, stack))
+        element.aside |= element.outside
+        if not element.outside:
+            if mark := _mark(tag, attributes, letters):
+                element.mark = mark
+                marks.append(mark)
+                element.aside |= len(marks) - 1 not in (around or ())
+            elif tag in ("article", "main") and tag not in articles and not (tag == "article" and _mark("", attributes, 0)):
+                articles[tag] = [k for k, m in enumerate(marks) if any(e.mark is m for e in stack)]
+        return element
+
+    def left(elements: list[Element]) -> None:
+        for element in elements:
+            if element.mark:
+                element.mark.letters = letters - element.mark.start
 
     def end_block() -> None:
         nonlocal links
@@ -115,10 +174,13 @@ def parse(html: str) -> Page:
         outermost = next((e.number for e in stack[depth:] if e.number), None)
         if outermost:
             holders = holders[:holders.index(outermost)]
+        left(stack[depth:])
         del stack[depth:]
 
     def add(end: int) -> None:
-        nonlocal links
+        nonlocal links, letters
+        if end > position and not in_link and not stack[-1].outside:
+            letters += len(html[position:end].strip())
         if end > position and not stack[-1].aside:
             text = unescape(html[position:end])
             held.append(text)
@@ -144,9 +206,11 @@ def parse(html: str) -> Page:
             continue
         if tag not in BLOCKS:        # only those that lie outside the article are kept track of
             if closing and stack[-1].tag == tag:
-                stack.pop()
-            elif not closing and (stack[-1].tag == tag or _is_aside(tag, attributes, stack)):
-                stack.append(Element(tag, stack[-1].path, True))
+                left([stack.pop()])
+            elif not closing:
+                element = opened(tag, attributes)
+                if stack[-1].tag == tag or element.outside > stack[-1].outside or element.mark:
+                    stack.append(element)
             continue
         if closing:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
@@ -162,9 +226,8 @@ def parse(html: str) -> Page:
             if stack[k].tag in WALLS:
                 break
         end_block()
-        above = stack[-1]
-        path = above.path
-        element = Element(tag, path, above.aside or _is_aside(tag, attributes, stack))
+        element = opened(tag, attributes)
+        path = element.path
         if tag in CONTAINERS:
             found = CLASS.search(attributes)
             classes = sorted({re.sub(r"\d+", "", c) for c in _attribute(found).split()} - {""}) if found else []
@@ -178,6 +241,11 @@ def parse(html: str) -> Page:
         stack.append(element)
     add(len(html))
     end_block()
+    left(stack)
+    if around is None and marks:
+        holders_of_article = articles.get("main", articles.get("article", []))
+        if found := _around_article(marks, holders_of_article, letters, not page.blocks):
+            return parse(html, found)
     return page
 
 

@@ -288,6 +288,14 @@ def test_page_of_another_layout_goes_by_its_own_vote(spark):
     assert texts[4] == "short" and text.strip() in texts[5] and "unmarked" not in texts[5]
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "with-sidebar", "noSidebar"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_wrappers_named_after_a_sidebar_keep_their_article(name, tag):
+    page = html_text.parse(f"<body><p>Site</p><div class='{name}'><{tag}><p>{'text ' * 9}</{tag}><div class=sidebar>Ads"
+                           f"</div></div><div id=comments><article class=comment>{'me too ' * 5}</article></div>")
+    assert [text for text, *_ in page.blocks] == ["Site", ("text " * 9).strip()]
+
+
 # --- licences and languages ---------------------------------------------------------------------
 
 def test_license_pruning_loses_nothing(odd, empty, spark):
