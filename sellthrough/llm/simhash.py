@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from sellthrough.llm.common import others, saved
@@ -139,6 +139,14 @@ def _fingerprints(words: int):
     return prints
 
 
+def _rooted(printed: DataFrame, least: Column, radius: int) -> DataFrame:
+    """Per different fingerprint its group's root, and the least of something among its own rows."""
+    groups = saved(printed.groupBy("print").agg(least.alias("least")), "different-fingerprints")
+    roots = connected(near_links(groups.select("print"), radius))
+    return (groups.join(roots, groups["print"] == roots["node"], "left")
+            .select("print", "least", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
@@ -149,10 +157,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     other.  Rows without an id are grouped too; a group without any id has a null component_id.
     """
     printed = saved(docs.select(F.col(id).alias("id"), _fingerprints(words)(text).alias("print")), "fingerprints")
-    groups = saved(printed.groupBy("print").agg(F.min("id").alias("least")), "different-fingerprints")
-    roots = connected(near_links(groups.select("print"), radius))
-    rooted = (groups.join(roots, groups["print"] == roots["node"], "left")
-              .select("print", "least", F.coalesce("root", "print").alias("root")))
+    rooted = _rooted(printed, F.min("id"), radius)
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     labels = saved(rooted.select("print", "root").join(least, "root").select("print", "component_id"), "labels")
     return printed.join(labels, "print").select(
@@ -161,14 +166,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                          words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group, the row with the smallest id.
+    """The rows of ``docs`` without near-duplicates: exactly one row of each group.
 
-    Keeps all columns.  Of rows that repeat that id one stays.  Rows without an id stay only in
-    groups where no row has one, one for each such group's null id.
+    Keeps all columns.  The row with the smallest id stays, and of rows that share it the one whose
+    text has the smallest hash.  Rows without an id stay only in groups where no row has one.
     """
-    kept = (near_duplicates(docs, id, text, words, radius)
-            .where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.struct(F.col(id).alias("id")).alias("kept")).distinct())
-    # Structs with a null id are equal to each other, so the texts are shuffled by one key only.
-    doc = docs.select(F.struct("*").alias("doc")).withColumn("own", F.struct(F.col("doc")[id].alias("id")))
-    return (doc.join(kept, F.col("own") == F.col("kept"), "left_semi")
+    printed = saved(docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("hash"),
+                                _fingerprints(words)(text).alias("print")), "fingerprints")
+    rooted = _rooted(printed, F.min(F.struct(F.isnull("id").alias("missing"), "id", "hash")), radius)
+    first = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    kept = first.select(F.struct("first.id", F.coalesce("first.hash", F.lit(0)).alias("hash")).alias("kept"))
+    # Equal texts are in one group, so id and hash name a group's row.  Structs with a null id are
+    # equal to each other, so the texts are shuffled by one key only.
+    doc = docs.select(F.struct("*").alias("doc"))
+    own = F.struct(F.col("doc")[id].alias("id"), F.xxhash64(F.col("doc")[text]).alias("hash"))
+    return (doc.withColumn("own", own).join(kept, F.col("own") == F.col("kept"), "left_semi")
             .dropDuplicates(["own"]).select(*others(docs)))

@@ -249,6 +249,16 @@ def test_near_duplicate_groups_of_odd_rows(spark, odd, empty):
     assert simhash.near_duplicates(table(spark, ["a", "a"], ids=[None, None])).count() == 2
 
 
+def test_one_document_of_each_group_stays_without_or_with_shared_ids(spark):
+    draw = random.Random(4)
+    texts = [" ".join(str(draw.random()) for _ in range(20)) for _ in range(30)]
+    docs = table(spark, texts * 2, ids=[None] * 10 + [7] * 10 + [*range(10)] + [None] * 10 + [7] * 10 + [3] * 10)
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {texts.index(r["text"]): r["doc_id"] for r in kept} == dict(
+        enumerate([None] * 10 + [7] * 10 + [min(k, 3) for k in range(10)]))
+
+
 # --- pages --------------------------------------------------------------------------------------
 
 ARTICLE = "<html><body><nav><li>Menu</nav><div class='side{n}'><p>{side}</div><div class='post post-{n}'><h1>T &amp; t</h1>" \
