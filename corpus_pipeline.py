@@ -14,8 +14,13 @@ from sellthrough.llm.common import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; empty texts and texts without letters go."""
+    """Documents whose language can be told; empty texts and texts without letters go.
+
+    Where no document is labelled, no language can be learned and all texts with letters stay.
+    """
     prototypes = lang_id.train_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = lang_id.identify(docs.select(F.struct("*").alias("row"), "text"), prototypes)
     return known.where(F.col("lang_pred") != lang_id.UNDETERMINED).select("row.*")
 

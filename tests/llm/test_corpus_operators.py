@@ -359,3 +359,10 @@ def test_pipeline_stages_keep_columns(spark, odd):
             assert docs.columns == last.columns
         if name == "language":
             assert docs.count() == len([t for t in ODD_TEXTS if t and any(c.isalpha() for c in t)])
+
+
+def test_corpus_without_labels_keeps_texts_with_letters(spark, odd):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.keep_known_languages(spark, odd, "").collect()
+    assert [r["doc_id"] for r in kept] == [k for k, t in enumerate(ODD_TEXTS) if t and any(c.isalpha() for c in t)]
