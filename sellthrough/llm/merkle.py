@@ -2,8 +2,9 @@
 
 Sections are separated by blank lines, paragraphs by line breaks.  A paragraph's digest covers
 its text, a section's the digests of its paragraphs, and the root those of the sections: equal
-roots mean equal texts, and the digests that differ tell where two texts differ.  Hashes of the
-sentences below each paragraph measure how alike two differing texts are.
+roots mean equal texts, and the digests that differ tell where two texts differ.  Hashes of every five
+words in a row measure how alike two differing texts are; where words are not set apart by
+spaces, characters take their place.
 """
 
 from __future__ import annotations
@@ -12,26 +13,31 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sellthrough.llm.common import in_order
 
-SENTENCE_END = r"(?<=[.!?]) "
+RUN_WORDS = 5          # the first runs of a text are shorter, so that short texts have some too
+# A word between spaces, or a single character of scripts without spaces and of very long words.
+WORD = (r"(?<!\S)[\S&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]{1,24}+(?!\S)"
+        r"|\S")
 
 
 def hash_tree(text: Column) -> Column:
-    """Struct of root (64 hex digits), paragraphs (digests by section) and sentences (hashes)."""
+    """Struct of root (64 hex digits), paragraphs (digests by section) and runs (hashes of words)."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n\n"),
                              lambda section: F.transform(F.split(section, "\n"), F.md5))
     sections = F.transform(paragraphs, lambda digests: F.md5(F.concat_ws(",", digests)))
-    sentences = F.flatten(F.transform(F.split(text, "\n"), lambda p: F.split(p, SENTENCE_END)))
+    # The outer list of one makes the words a variable, so that they are found once and not per run.
+    runs = F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), lambda words: F.transform(
+        words, lambda word, k: F.xxhash64(word, *[F.get(words, k - back) for back in range(1, RUN_WORDS)])))[0]
     return F.struct(F.sha2(F.concat_ws(",", sections), 256).alias("root"),
                     paragraphs.alias("paragraphs"),
-                    F.array_distinct(F.transform(sentences, lambda s: F.xxhash64(s))).alias("sentences"))
+                    F.array_distinct(runs).alias("runs"))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """1 for equal roots, else the Dice coefficient of the two trees' sentences (0 to 1)."""
-    common = F.size(F.array_intersect(left["sentences"], right["sentences"]))
-    both = F.size(left["sentences"]) + F.size(right["sentences"])
-    return F.when(left["root"] == right["root"], 1.0).otherwise(2.0 * common / both)
+    """1 for equal roots, else the Dice coefficient of the two trees' runs of words (0 to 1)."""
+    common = F.size(F.array_intersect(left["runs"], right["runs"]))
+    both = F.size(left["runs"]) + F.size(right["runs"])
+    return F.when(left["root"] == right["root"], 1.0).otherwise(2.0 * common / F.greatest(both, F.lit(1)))
 
 
 def changed_paragraphs(left: Column, right: Column) -> Column:
@@ -46,8 +52,8 @@ def changed_paragraphs(left: Column, right: Column) -> Column:
 
 def _predecessors(texts: DataFrame) -> DataFrame:
     """Per different (id, hash): the one before it in ascending order; the first has the last."""
-    placed = in_order(texts.select("id", "hash", F.length("text").alias("size")).distinct(), "id", "hash")
-    entry = F.struct("id", "hash", "size")
+    placed = in_order(texts.select("id", "hash").distinct(), "id", "hash")
+    entry = F.struct("id", "hash")
     ends = placed.groupBy("part").agg(F.max_by(entry, "row").alias("end"))
     last = ends.agg(F.max_by("end", "part").alias("end"))
     # One row per partition: the end of the partition before it, or of the last for the first.
@@ -84,14 +90,14 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     before = before.select(_key("id", "hash").alias("at"), "before")
     following = (
         texts.join(before, F.col("key") == F.col("at")).dropDuplicates(["key"])
-        .select(_key("before.id", "before.hash").alias("to"),
-                F.expr("substring(text, 1, cast(before.size div 2 as int))").alias("patch"),
-                hash_tree(F.col("text")).dropFields("paragraphs").alias("next")))
+        .select(_key("before.id", "before.hash").alias("to"), F.col("text").alias("next")))
     paired = texts.join(following, F.col("key") == F.col("to"))
-    edited = F.concat(F.expr("substring(text, 1, cast(length(text) - length(text) div 2 as int))"), F.col("patch"))
+    edited = F.concat(F.expr("substring(text, 1, cast(length(text) - length(text) div 2 as int))"),
+                      F.expr("substring(next, 1, cast(length(text) div 2 as int))"))
     trees = (paired.select("key.id", "text", edited.alias("edited"), "next")
              .select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                     hash_tree(F.col("text")).alias("own"), hash_tree(F.col("edited")).alias("changed"), "next"))
+                     hash_tree(F.col("text")).alias("own"), hash_tree(F.col("edited")).alias("changed"),
+                     hash_tree(F.col("next")).dropFields("paragraphs").alias("next")))
     own, changed = F.col("own"), F.col("changed")
     return trees.select(
         F.col("id").alias(id), "n_chars", "edited_sha256", own["root"].alias("fingerprint"),

@@ -123,6 +123,17 @@ def test_fingerprints_with_repeated_and_missing_ids(spark):
     assert merkle.fingerprint_edits(docs).count() == 4
 
 
+def test_half_kept_texts_without_sentences_are_alike(spark):
+    draw = random.Random(6)
+    kinds = [lambda: " ".join(str(draw.randrange(10**6)) for _ in range(200)),
+             lambda: "".join(chr(draw.randrange(0x4e00, 0x9000)) for _ in range(400)),
+             lambda: "".join(draw.choice("abcdefghijklmnop0123456789") for _ in range(4000))]
+    rows = merkle.fingerprint_edits(table(spark, [make() for make in kinds for _ in range(2)])).collect()
+    for r in rows:
+        if r["doc_id"] % 2 == 0:                                                   # followed by one of its kind
+            assert 0.4 < r["near_edited"] < 0.6 and r["near_next"] < 0.1
+
+
 def test_changed_paragraphs_are_located(spark):
     one = spark.createDataFrame([("a\nb\n\nc\nd", "a\nb\n\nC\nd")], "x string, y string")
     trees = one.select(merkle.hash_tree(F.col("x")).alias("x"), merkle.hash_tree(F.col("y")).alias("y"))
