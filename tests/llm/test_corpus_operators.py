@@ -337,6 +337,22 @@ def test_license_pruning_loses_nothing(odd, empty, spark):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+GNU_NOTICE = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as " \
+             "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize("text, names", [
+    (GNU_NOTICE.format("program", "", "2"), ["GPL-2.0"]), (GNU_NOTICE.format("library", "Lesser ", "2.1"), ["LGPL-2.1"]),
+    (GNU_NOTICE.format("program", "Affero ", "3"), ["AGPL-3.0"]), (GNU_NOTICE.format("program", "", "1"), []),
+    ("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy of this "
+     "license, visit http://creativecommons.org/licenses/by-sa/4.0/.", ["CC-BY-SA-4.0"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met:\n\n2. Redistributions in binary form must reproduce the above copyright notice.", ["BSD-2-Clause"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"])])
+def test_near_equal_licenses_are_told_apart(text, names):
+    assert [name for name, *_ in licenses.LicenseScanner().scan(text)] == names
+
+
 def test_languages_of_held_out_documents(spark, odd, empty):
     draw = random.Random(5)
     words = {"en": "the of and with that this from have been which".split(), "de": "der die und mit dass nicht ein auch wird über".split(),
