@@ -3,7 +3,9 @@
 Texts are reduced to lower-case words.  A paragraph (a line, or the lines between two empty
 lines) is compared with the templates of similar length by the Dice coefficient of their word
 pairs: twice the shared pairs over the pairs of both.  A template can only reach the threshold
-if the number of pairs differs by a bounded factor, so most comparisons are never made.  Licences of one family are only named if
+if the number of pairs differs by a bounded factor, so most comparisons are never made.  Notices
+that share their line with other text are found by windows of a template's length around word
+pairs of which every similar window has at least one.  Licences of one family are only named if
 the words that tell them apart, such as the version, are there.
 """
 
@@ -130,6 +132,8 @@ class LicenseScanner:
         words = [{w for pair in pairs for w in pair} for _, pairs, _ in self.templates]
         # Per template: the kinds that its rivals differ in, those it has, and versions of which one must be there.
         self.telling = []
+        # A window with so many pairs as a template reaches the threshold only if it has one of these.
+        self.anchors: dict[tuple[str, str], list[int]] = {}
         for k, (name, pairs, size) in enumerate(self.templates):
             rivals = [words[j] for j, (other, theirs, _) in enumerate(self.templates)
                       if other != name and dice(pairs, theirs) >= RIVALS]
@@ -137,6 +141,12 @@ class LicenseScanner:
             differing = set().union(*(kinds ^ _kinds(r) for r in rivals))
             versions = [v for r in rivals if (v := _versions(words[k]) - _versions(r))]
             self.telling.append((differing, kinds & differing, versions))
+            left = (1 - similarity) * size + 1e-9
+            for pair, count in sorted(pairs.items(), key=lambda p: (-len(p[0][0]) - len(p[0][1]), p[0])):
+                self.anchors.setdefault(pair, []).append(k)
+                left -= count
+                if left < 0:
+                    break
 
     def _told(self, k: int, words: set[str]) -> bool:
         """Whether the words that tell a template from its rivals are there."""
@@ -149,7 +159,8 @@ class LicenseScanner:
             return None
         pairs = word_pairs(paragraph)
         size = pairs.total()
-        if size > self.most or self.known.isdisjoint(pairs):
+        # The shared pairs are bounded by the same factor.
+        if size > self.most or sum(n for pair, n in pairs.items() if pair in self.known) < max(1, size / self.factor):
             return None
         scores = [(score, k) for k, (_, other, n) in enumerate(self.templates)
                   if size <= n * self.factor and n <= size * self.factor and (score := dice(pairs, other)) >= self.similarity]
@@ -158,6 +169,34 @@ class LicenseScanner:
         score, k = max(told, key=lambda s: s[0], default=(0.0, None))
         return None if k is None else (self.templates[k][0], score)
 
+    def within(self, text: str) -> list[tuple[int, int, str, float]]:
+        """Start, end, licence and similarity of the notices that share their line with other text."""
+        words = WORDS(text.lower())
+        if self.anchors.keys().isdisjoint(zip(words, words[1:])):
+            return []
+        spans = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(text)]
+        pairs = [(a[0], b[0]) for a, b in zip(spans, spans[1:])]
+        near: dict[int, set[int]] = {}                                    # first pairs of windows, by template
+        for at, pair in enumerate(pairs):
+            for k in self.anchors.get(pair, ()):
+                _, known, size = self.templates[k]
+                starts = range(max(0, at - size + 1), min(at, len(pairs) - size) + 1)
+                near.setdefault(k, set()).update(s for s in starts if pairs[s] in known)
+        found = []
+        for k, starts in near.items():
+            name, known, size = self.templates[k]
+            for start in starts:
+                window = pairs[start:start + size]
+                if sum(map(known.__contains__, window)) >= self.similarity * size - 1e-9:
+                    score = dice(Counter(window), known)
+                    if score >= self.similarity and self._told(k, {w for pair in window for w in pair}):
+                        found.append((score * size, score, start, start + size, name))
+        taken: list[tuple[int, int, str, float]] = []                     # the longest and most similar first
+        for _, score, start, end, name in sorted(found, key=lambda f: (-f[0], f[2])):
+            if all(end < a or start > b for a, b, *_ in taken):
+                taken.append((start, end, name, score))
+        return [(spans[a][1], spans[b][2], name, score) for a, b, name, score in sorted(taken)]
+
     def scan(self, text: str) -> Iterator[tuple[str, float, str]]:
         """Licence, similarity and paragraph of every notice in a text, in order."""
         position = 0
@@ -169,7 +208,7 @@ class LicenseScanner:
             position += len(section)
 
     def _notices(self, section: str) -> list[tuple[int, int, str, float]]:
-        """Start, end, licence and similarity of a section's notices: whole lines, or all of it."""
+        """Start, end, licence and similarity of a section's notices: whole lines, all of it, or parts."""
         lines, found, start = section.split("\n"), [], 0
         for line in lines:
             if line and (best := self.best(line)):
@@ -177,7 +216,11 @@ class LicenseScanner:
             start += len(line) + 1
         if not found and len(lines) > 1 and (best := self.best(section)):
             return [(0, len(section), *best)]
-        return found
+        rest, start = [], 0
+        for a, b, *_ in [*found, (len(section), len(section))]:
+            rest += [(start + c, start + d, *notice) for c, d, *notice in self.within(section[start:a])]
+            start = b
+        return sorted(found + rest)
 
 
 def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text",

@@ -353,6 +353,14 @@ def test_near_equal_licenses_are_told_apart(text, names):
     assert [name for name, *_ in licenses.LicenseScanner().scan(text)] == names
 
 
+def test_notices_inside_a_line_are_found():
+    scan = licenses.LicenseScanner().scan
+    assert [*scan("Copyright (c) 2020 Jane Doe. Released under the MIT License.")] == [("MIT", 1.0, "Released under the MIT License")]
+    text = "An essay on trees. " * 300
+    assert [n for n, *_ in scan(f"{text}{GNU_NOTICE.format('program', '', '3')} {text}Licensed under CC BY-SA 4.0. {text}")] == [
+        "GPL-3.0", "CC-BY-SA-4.0"]
+
+
 def test_languages_of_held_out_documents(spark, odd, empty):
     draw = random.Random(5)
     words = {"en": "the of and with that this from have been which".split(), "de": "der die und mit dass nicht ein auch wird über".split(),
