@@ -107,22 +107,36 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield bundled()
 
 
-def train_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                     most: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
-    """A prototype vector of length 1 for every language among the labelled texts.
+def training_sample(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_TEXTS,
+                    id: str = "doc_id") -> DataFrame | None:
+    """About ``most`` labelled texts of each language, as lang and text; None without any.
 
-    Uses about ``most`` texts of each language, chosen by a hash of the text's start and length.
-    Rows without a language or without letters are left out.
+    They are chosen by a hash of the id and of the text's start and length, so that copies of a text
+    under different ids are in or out one by one.
     """
-    rows = labelled.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    rows = labelled.where(F.col(lang).isNotNull()).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(id).alias("id"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}   # one row per language
     if not sizes:
-        return {}
+        return None
     share = F.lit(1.0)
     for name, size in sizes.items():
         share = F.when(F.col("lang") == name, min(1.0, most / size)).otherwise(share)
-    place = F.pmod(F.xxhash64(F.substring("text", 1, 200), F.length("text")), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    bundles = rows.where(place < share).mapInArrow(_bundles, "lang string, bundle array<double>")
+    place = F.pmod(F.xxhash64("id", F.substring("text", 1, 200), F.length("text")), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    return rows.where(place < share).select("lang", "text")
+
+
+def train_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_TEXTS,
+                     id: str = "doc_id") -> dict[str, np.ndarray]:
+    """A prototype vector of length 1 for every language among the labelled texts.
+
+    Uses about ``most`` texts of each language.  Rows without a language or without letters are
+    left out.
+    """
+    sample = training_sample(labelled, text, lang, most, id)
+    if sample is None:
+        return {}
+    bundles = sample.mapInArrow(_bundles, "lang string, bundle array<double>")
     sums = (bundles.select("lang", F.posexplode("bundle").alias("at", "value"))
             .groupBy("lang", "at").agg(F.sum("value").alias("value"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "value")))["value"].alias("bundle")))
@@ -193,6 +207,6 @@ def evaluate_identification(docs: DataFrame, id: str = "doc_id", text: str = "te
     Returns the id, held_out (not used for training), lang_pred and score, one row per input row.
     Rows without an id are not held out.
     """
-    prototypes = train_prototypes(docs.where(~held_out(id)), text, lang)
+    prototypes = train_prototypes(docs.where(~held_out(id)), text, lang, id=id)
     rows = docs.select(F.col(id).alias("id"), held_out(id).alias("held_out"), F.col(text).alias("text"))
     return identify(rows, prototypes).select(F.col("id").alias(id), "held_out", "lang_pred", "score")

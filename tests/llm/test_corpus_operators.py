@@ -377,6 +377,12 @@ def test_languages_of_held_out_documents(spark, odd, empty):
     assert lang_id.evaluate_identification(empty).count() == 0
 
 
+def test_training_sample_takes_copies_one_by_one(spark):
+    docs = table(spark, ["copied text"] * 1000 + [f"text {k}" for k in range(2000)], lang=["en"] * 3000)
+    texts = [r["text"] for r in lang_id.training_sample(docs, most=600).collect()]
+    assert 500 < len(texts) < 700 and 130 < texts.count("copied text") < 270
+
+
 # --- order and pipeline -------------------------------------------------------------------------
 
 def test_in_order_numbers_rows_across_partitions(spark):
