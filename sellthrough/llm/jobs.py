@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.llm import (bpe, html_text, lang_id, licenses, merkle, mixing, sharding, simhash, token_files,
-                               vector_search)
+from sellthrough.llm import (bpe, html_text, lang_id, licenses, merkle, mixing, private_data, sharding, simhash,
+                               token_files, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal identifiers in every document, disguised ones included."""
+    return private_data.summarise_private_data(private_data.find_private_data(_table(spark, tables_dir, "documents")))
