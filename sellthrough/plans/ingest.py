@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from sellthrough.functions.numeric import dsum
 from sellthrough.operators import clean, inference, merge
+from sellthrough.operators.date_forms import with_plain_dates
 from sellthrough.operators.ledger import admit_uploads
 from sellthrough.schema import FACT_COLUMNS, PURCHASE
 
@@ -172,3 +173,31 @@ def landing_errors(grid: DataFrame, files: DataFrame) -> DataFrame:
     return (files.select("file_id", "file_name")
             .join(found.withColumn("file_id", F.col("source_file").cast("bigint")), "file_id", "left")
             .select("file_id", "file_name", reason.alias("reason")).filter("reason is not null"))
+
+
+def inferred_lines(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed lines of scanned files whose labels are not known in advance.
+
+    Header row, column meanings, channel and data type are inferred from each file; a channel or
+    data type in ``files`` beats the inferred one.  Files without a date or any quantity give no lines.
+    """
+    known = [c for c in ("channel", "data_type") if c in files.columns]
+    uploads = files.select("file_id", "file_name", F.lit("auto").alias("upload_kind"), F.lit(1).alias("size_bytes"))
+    cells = grid.select(F.col("source_file").cast("bigint").alias("file_id"), "sheet_no", "row_no", "cells")
+    profiles = inference.mapping_validate(inference.file_profile(cells, uploads)).filter("mapping_error is null")
+    if known:
+        stated = files.select("file_id", *[F.col(c).alias(f"stated_{c}") for c in known])
+        profiles = profiles.join(stated, "file_id").withColumns(
+            {c: F.coalesce(f"stated_{c}", c) for c in known})
+    lines = inference.project_lines(cells, profiles, keep_named=False).drop("composite_stock", "source_file")
+    return with_plain_dates(lines)
+
+
+def arrived_lines(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed lines of scanned files: by the standard labels where a file has them, else inferred."""
+    has_date = F.array_contains("cells", LANDED_LABELS["date_text"])
+    labelled = grid.filter(has_date).select("source_file").distinct()
+    if {"channel", "data_type"} <= set(files.columns):
+        standard = landed_lines(grid, files)
+        return standard.unionByName(inferred_lines(grid.join(labelled, "source_file", "left_anti"), files))
+    return inferred_lines(grid, files)

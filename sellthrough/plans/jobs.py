@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sellthrough.operators import (alerts, clean, identity, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, rankings, weather)
+from sellthrough.operators.date_forms import with_plain_dates
 from sellthrough.plans import archive, bundle, ingest, reports
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import grid as grid_source
-from sellthrough.sources import sinks, store, tables
+from sellthrough.sources import fact_store, sinks, store, tables
 from sellthrough.sources import weather as weather_source
+from sellthrough.streaming import exports
 
 # Default parameters of the packaged jobs.
 REPORT_DAY = "2026-06-10"
@@ -302,17 +304,17 @@ def busiest_owner_files(ledger: DataFrame) -> DataFrame:
 
 
 def retract_sources(spark: SparkSession, tables_dir: str, removed_files: DataFrame | None = None) -> DataFrame:
-    """Rebuild the fact table without a set of files and replace the stored table atomically.
+    """The fact table without a set of files: rows they shadowed come back, purchases are judged anew.
 
-    The current table is merged first; the rebuilt table is then published as its next version
-    and read back.  By default the files of the owner with the most uploads are retracted.
+    The table is kept by file and month, so only the months in which the files have rows are merged
+    again.  By default the files of the owner with the most uploads are retracted.
     """
-    out_dir = _run_dir(spark, "retract_sources")
-    staged, ledger = tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir)
-    store.publish(merge.merge_facts(staged, ledger), f"{out_dir}/facts")
-    removed = removed_files if removed_files is not None else busiest_owner_files(ledger)
-    store.publish(merge.retract_sources(staged, ledger, removed), f"{out_dir}/facts")
-    return store.read_current(spark, f"{out_dir}/facts")
+    facts_dir = f"{_run_dir(spark, 'retract_sources')}/facts"
+    led = tables.ledger(spark, tables_dir)
+    staged = tables.facts(spark, tables_dir).join(led.select("file_id", "uploaded_at"), "file_id", "left")
+    fact_store.change_files(spark, facts_dir, added=staged)
+    fact_store.change_files(spark, facts_dir, removed=busiest_owner_files(led) if removed_files is None else removed_files)
+    return fact_store.merged_facts(spark, facts_dir)
 
 
 def export_facts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,6 +365,17 @@ def load_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_current(spark, f"{out_dir}/facts").select("file_id", *[c for c in FACT_COLUMNS if c != "file_id"])
 
 
+def stream_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed files of any layout as a stream into a fact table that is kept current."""
+    out_dir = _run_dir(spark, "stream_exports")
+    path = f"{tables_dir.rstrip('/')}/landing_files.parquet"
+    schema = spark.read.parquet(path).schema
+    # As a pattern, since a stream takes the path of a single file only in that form.
+    files = spark.readStream.schema(schema).parquet(path.replace("landing_files", "landing_file[s]"))
+    exports.load_arrived(files, out_dir)
+    return exports.facts(spark, out_dir)
+
+
 def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_facts(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
 
@@ -601,7 +614,7 @@ def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     profiles = spark.read.parquet(store.publish(ingest.checked_profiles(grid, led, headers=heads),
                                                 f"{out_dir}/profiles"))
     good = profiles.filter(F.col("error").isNull())
-    lines = ingest.clean_projected(inference.project_lines(grid, good), led)
+    lines = ingest.clean_projected(with_plain_dates(inference.project_lines(grid, good)), led)
     cleaned = spark.read.parquet(store.publish(lines, f"{out_dir}/cleaned"))
     intake = ingest.stage_files(grid, led, profiles, cleaned)
     store.publish(intake.staged, f"{out_dir}/staged", partition_by=("file_id",))
