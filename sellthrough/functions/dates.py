@@ -106,12 +106,8 @@ def bounds_columns(day: Column, grain: str) -> list[Column]:
 def period_table(spark: SparkSession, day, grains=GRAINS) -> DataFrame:
     """One row per grain with the current, previous and year-ago bounds around ``day``."""
     d = F.lit(as_date(day))
-    base = spark.range(1)
-    frames = [base.select(*bounds_columns(d, check_grain(g))) for g in grains]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = F.array(*[F.struct(*bounds_columns(d, check_grain(g))) for g in grains])
+    return spark.range(1).select(F.inline(rows))        # rows, not constants: joins on grain keep their key
 
 
 def period_days(periods: DataFrame, roles=("current", "previous", "yoy")) -> DataFrame:

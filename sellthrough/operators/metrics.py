@@ -8,7 +8,7 @@ from sellthrough.functions.dates import day_of, day_range
 from sellthrough.functions.numeric import dsum, zero_if_null
 from sellthrough.functions.text import match_key
 from sellthrough.operators.inventory import latest_inventory, stock_by
-from sellthrough.schema import ALL_REGIONS, FACT_COLUMNS, FLOWS, MEASURES
+from sellthrough.schema import ALL_REGIONS, FACT_COLUMNS, FLOWS, MEASURE_TYPE, MEASURES
 
 METRICS = ["sales_qty", "sales_amount", "purchase_qty", "stock_qty"]
 
@@ -17,6 +17,18 @@ def flow_sums(measures=FLOWS) -> list:
     return [dsum(m).alias(m) for m in measures]
 
 
+def report_rows(facts: DataFrame) -> DataFrame:
+    """The fact table without stores and files: what reports read instead of the raw rows.
+
+    One row per timestamp, channel, data type, product, city and sign of the amount, with measures
+    summed.  Every sum, count and snapshot of a report is the same on it; the sign keeps returns from
+    cancelling the amounts by which a channel is seen to report any.
+    """
+    keys = ["date", "channel", "data_type", "sku_id", "sku_name", "city"]
+    return (facts.groupBy(*keys, F.signum("sales_amount").alias("sign"))
+            .agg(*[F.sum(m).cast(MEASURE_TYPE).alias(m) for m in MEASURES]).drop("sign"))
+
+
 def kpis(facts: DataFrame) -> DataFrame:
     """One row: flows, distinct SKU / channel / city counts and current stock (zeros if empty).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sellthrough.operators import (alerts, clean, identity, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, rankings, weather)
 from sellthrough.operators.date_forms import with_plain_dates
-from sellthrough.plans import archive, bundle, ingest, reports
+from sellthrough.plans import archive, bundle, ingest, reports, sections
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.session import work_dir
 from sellthrough.sources import grid as grid_source
@@ -138,7 +138,7 @@ def facts_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top twelve channels, cities and products, each by its preferred metric."""
-    return rankings.top_categories(tables.facts(spark, tables_dir))
+    return rankings.top_categories(_report_rows(spark, tables_dir, "top_categories"))
 
 
 def top_sku_trend(spark: SparkSession, tables_dir: str, start=TREND_START,
@@ -649,32 +649,39 @@ def quality_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------------------------
 
+def _report_rows(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The fact table summed over stores and files, stored: the one scan of the raw rows a report needs."""
+    rows = metrics.report_rows(tables.facts(spark, tables_dir))
+    return spark.read.parquet(store.publish(rows, f"{_run_dir(spark, job)}/rows"))
+
+
 def management_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures and a summary sentence for the whole fact table."""
-    return reports.management_summary(tables.facts(spark, tables_dir))
+    return reports.management_summary(_report_rows(spark, tables_dir, "management_summary"))
 
 
 def period_headline(spark: SparkSession, tables_dir: str, day=REPORT_DAY, grain: str = "week") -> DataFrame:
     """One headline row per grain for the periods containing the report day."""
-    return reports.period_headline(tables.facts(spark, tables_dir), day, [grain])
+    return reports.period_headline(_report_rows(spark, tables_dir, "period_headline"), day, [grain])
 
 
 def daily_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
-    """Daily report lines."""
-    return reports.daily_report(tables.facts(spark, tables_dir), day)
+    """Daily report lines, with the notes users entered for the day."""
+    notes = tables.read_table(spark, tables_dir, "report_notes")
+    return reports.daily_report(_report_rows(spark, tables_dir, "daily_report"), day, notes=notes)
 
 
 def period_report(spark: SparkSession, tables_dir: str, day=REPORT_DAY, grains=("day", "week", "month"),
                   include_pipeline: bool = True) -> DataFrame:
-    """Day, week and month report lines with the deal pipeline and weather notes."""
-    facts = tables.facts(spark, tables_dir)
+    """Day, week and month report lines with the deal pipeline, weather and users' notes."""
+    out_dir = _run_dir(spark, "period_report")
+    built = sections.around(_report_rows(spark, tables_dir, "period_report"), day, grains)
+    stored = {name: spark.read.parquet(store.publish(table, f"{out_dir}/{name}")) for name, table in vars(built).items()}
     opps = opportunities.opportunity_normalize(tables.opps(spark, tables_dir))
     scan = weather_source.weather_payload_scan(tables.weather_feeds(spark, tables_dir))
-    parts = [reports.period_report(facts, day, g, opps, scan, include_pipeline) for g in grains]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reports.period_report(built.periods, day, grains, opps, scan, include_pipeline,
+                                 notes=tables.read_table(spark, tables_dir, "report_notes"),
+                                 tables=sections.PeriodTables(**stored))
 
 
 def daily_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -694,14 +701,20 @@ def daily_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def display_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel table with presentation columns."""
-    return reports.display_format(tables.facts(spark, tables_dir))
+    return reports.display_format(_report_rows(spark, tables_dir, "display_format"))
 
 
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every week's and month's report tables partitioned by period; return rows per
-    table, grain and period."""
+    """Write every day's, week's and month's report tables and text partitioned by period.
+
+    Returns the number of rows per table, grain and period.
+    """
     out_dir = _run_dir(spark, "report_bundle")
-    paths = bundle.report_bundle(tables.facts(spark, tables_dir), out_dir)
+    paths = bundle.report_bundle(
+        _report_rows(spark, tables_dir, "report_bundle"), out_dir,
+        opps=opportunities.opportunity_normalize(tables.opps(spark, tables_dir)),
+        weather_scan=weather_source.weather_payload_scan(tables.weather_feeds(spark, tables_dir)),
+        notes=tables.read_table(spark, tables_dir, "report_notes"))
     parts = [spark.read.parquet(path).groupBy("grain", "period_start").count()
              .select(F.lit(name).alias("table"), "grain", "period_start", F.col("count").alias("rows"))
              for name, path in paths.items()]

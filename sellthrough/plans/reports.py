@@ -14,11 +14,11 @@ from sellthrough import config
 from sellthrough.functions import dates as D
 from sellthrough.functions import formatting as fmt
 from sellthrough.functions.numeric import change, dsum, ratio, zero_if_null
-from sellthrough.operators import alerts, metrics, opportunities, periods, weather
+from sellthrough.operators import alerts, metrics, periods, weather
+from sellthrough.plans import archive, sections
+from sellthrough.plans.sections import LISTED
 
 LINE_COLUMNS = ["section", "line_no", "text"]
-LISTED = 10     # anomalies and actions written out in a report
-TOP_DEALS = 5
 
 
 def _lines(df: DataFrame, section: str, text: F.Column, order) -> DataFrame:
@@ -142,113 +142,38 @@ def _action_counts(facts: DataFrame, day, grains) -> DataFrame:
     return _union(parts)
 
 
-def _period_text(h: DataFrame) -> F.Column:
-    return F.concat(
-        F.initcap(F.col("grain")), F.lit(" "), F.col("period_start").cast("string"), F.lit(" to "),
-        F.col("period_end").cast("string"), F.lit(": quantity "), fmt.grouped_int(F.col("sales_qty")),
-        F.lit(", "), fmt.trend_word(F.col("sales_qty"), F.col("previous_sales_qty")),
-        F.lit(" on the previous period, "), fmt.trend_word(F.col("sales_qty"), F.col("yoy_sales_qty")),
-        F.lit(" on a year earlier; amount "),
-        fmt.currency(F.col("sales_amount"), F.col("amount_status") != "none"),
-        F.when(F.col("amount_status") == "partial", F.lit(" (partial)")).otherwise(F.lit("")),
-        F.lit("; purchases "), fmt.grouped_int(F.col("purchase_qty")), F.lit(", ratio "),
-        fmt.percent(F.col("purchase_sales_ratio")), F.lit("."))
-
-
-def period_report(facts: DataFrame, day, grain: str = "week", opps: DataFrame | None = None,
+def period_report(facts: DataFrame, day, grain="week", opps: DataFrame | None = None,
                   weather_scan: DataFrame | None = None, include_pipeline: bool = False,
-                  listed: int = LISTED) -> DataFrame:
-    """Report lines for the period of ``grain`` containing ``day``.
+                  listed: int = LISTED, notes: DataFrame | None = None,
+                  tables: sections.PeriodTables | None = None) -> DataFrame:
+    """Report lines for the periods that contain ``day``, for one grain or a list of them.
 
-    Sections: headline, coverage, pipeline (opt-in), channels, top SKUs, purchase gaps,
-    anomalies, forecast, actions, weather, checklist.  Missing baselines are stated.  At most
-    ``listed`` anomalies and actions are written out; the checklist gives their number.  Deals
-    are taken as they stand at the period's end.
+    Sections: headline, coverage, pipeline (opt-in), channels, top SKUs, purchase gaps, anomalies,
+    forecast, actions, weather, notes and checklist.  Missing baselines are stated.  At most ``listed``
+    anomalies and actions are written out; the checklist gives their number.  ``tables``, what
+    ``sections.around`` returns, can be passed in stored.
     """
-    g = [D.check_grain(grain)]
-    head = period_headline(facts, day, g)
-    sections = [
-        _lines(head, "headline", _period_text(head), ["grain"]),
-        _lines(head, "coverage", F.concat(
-            F.col("covered_days").cast("string"), F.lit(" of "), F.col("expected_days").cast("string"),
-            F.lit(" days have data"), F.when(F.col("is_complete"), F.lit(" (complete).")).otherwise(
-                F.concat(F.lit("; "), (F.col("expected_days") - F.col("covered_days")).cast("string"),
-                         F.lit(" missing.")))), ["grain"]),
-    ]
-    compare = periods.period_channel_compare(facts, day, g)
-    reason = F.regexp_replace(periods.movement(F.col("previous_sales_qty"), F.col("qty_change")), "_", " ")
-    sections.append(_lines(compare, "channels", F.concat(
-        F.col("channel"), F.lit(": quantity "), fmt.grouped_int(F.col("sales_qty")), F.lit(", "),
-        fmt.trend_word(F.col("sales_qty"), F.col("previous_sales_qty")), F.lit(" ("), reason,
-        F.lit("), year on year "), fmt.trend_word(F.col("sales_qty"), F.col("yoy_sales_qty")), F.lit(".")),
-        [F.desc("sales_qty"), "channel"]))
-    top = periods.top_skus(facts, day, 10, g)
-    sections.append(_lines(top, "top_skus", F.concat(
-        F.col("rank").cast("string"), F.lit(". "), F.col("channel"), F.lit(" "),
-        fmt.truncate(F.col("sku_name")), F.lit(" ("), F.col("sku_id"), F.lit("): "),
-        fmt.grouped_int(F.col("sales_qty")), F.lit(" units")), ["rank"]))
-    gaps = periods.purchase_gap_rank(periods.period_sku_contribution(facts, day, g), 6, g)
-    sections.append(_lines(gaps, "purchase_gaps", F.concat(
-        F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": bought "),
-        fmt.grouped_int(F.col("purchase_qty")), F.lit(", sold "), fmt.grouped_int(F.col("sales_qty")),
-        F.lit(" ("), F.col("tag"), F.lit(")")), ["rank"]))
-    found = alerts.anomalies(facts, D.period_of(day, grain)[1])
-    first = found.orderBy("channel", "sku_id", "sku_name").limit(listed)
-    sections.append(_lines(first, "anomalies", F.concat(
-        F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": "), F.col("issue"),
-        F.lit(" -> "), F.col("action")), ["channel", "sku_id", "sku_name"]))
-    fc = periods.period_forecast(facts, day, g)
-    sections.append(_lines(fc, "forecast", F.concat(
-        F.col("channel"), F.lit(": run-rate forecast "), fmt.grouped_int(F.col("forecast_qty")),
-        F.lit(" units, "), F.col("remaining_days").cast("string"), F.lit(" days left")),
-        [F.desc("forecast_qty"), "channel"]))
-    acts = alerts.action_register(found, D.period_of(day, grain)[1], listed)
-    sections.append(_lines(acts, "actions", F.concat(
-        F.col("priority"), F.lit(" "), F.col("channel"), F.lit(" "), F.col("sku_id"), F.lit(": "),
-        F.col("issue"), F.lit(", due "), F.col("due_date").cast("string"), F.lit(", owner "), F.col("owner")),
-        ["channel", "sku_id", "sku_name"]))
+    grains = [D.check_grain(g) for g in ([grain] if isinstance(grain, str) else grain)]
+    tables = tables or sections.around(facts, day, grains)
+    spans = tables.periods.select("grain", "period_start", "period_end", "covered_days").filter("covered_days > 0")
+    parts = [sections.fact_lines(tables, listed)]
     if include_pipeline and opps is not None:
-        summ = opportunities.deal_summary(opps, D.period_of(day, grain)[1]).agg(
-            F.sum("open_count").alias("n"), F.sum("open_amount").alias("a"),
-            F.sum("weighted_amount").alias("w"), F.sum("upcoming_count").alias("u"),
-            F.sum("risk_count").alias("r"))
-        sections.append(_lines(summ, "pipeline", F.concat(
-            F.coalesce(F.col("n"), F.lit(0)).cast("string"), F.lit(" open deals worth "),
-            fmt.currency(F.coalesce(F.col("a"), F.lit(0))), F.lit(" (weighted "),
-            fmt.currency(F.coalesce(F.col("w"), F.lit(0.0))), F.lit("), "),
-            F.coalesce(F.col("u"), F.lit(0)).cast("string"), F.lit(" closing within 30 days, "),
-            F.coalesce(F.col("r"), F.lit(0)).cast("string"), F.lit(" at risk.")), ["n"]))
-        best = [F.desc("weighted_amount"), F.desc("deal_size"), "owner_id", "rank"]
-        deals = opportunities.top_opportunities(opps, TOP_DEALS).orderBy(*best).limit(TOP_DEALS)
-        sections.append(_lines(deals, "top_deals", F.concat(
-            fmt.truncate(F.col("account")), F.lit(" ("), F.col("stage"), F.lit("): "),
-            fmt.currency(F.col("deal_size")), F.lit(" at "), fmt.percent(F.col("probability")),
-            F.lit(", closing "), F.coalesce(F.col("expected_close").cast("string"), F.lit("unscheduled"))),
-            best))
+        parts.append(sections.deal_lines(spans, opps))
     if weather_scan is not None:
-        notes = weather.weather_note(weather_scan).orderBy(F.desc("fetched_at")).limit(1)
-        sections.append(_lines(notes, "weather", F.col("note"), ["fetched_at"]))
-    has_data = head.select(F.col("covered_days") > 0).scalar()
-    notice = _lines(head.filter(F.col("covered_days") == 0), "notice",
-                    F.lit("Nothing to report: no rows fall in this period."), ["grain"])
-    open_points = F.array_compact(F.array(
-        F.when(F.col("action_count") > 0, F.concat(
-            F.lit("Anomalies without a recorded outcome: "), F.col("action_count").cast("string"), F.lit("."))),
-        F.when(F.col("amount_status") != "complete", F.lit("Amounts: not reported by every active channel.")),
-        F.when(~F.col("is_complete"), F.concat(
-            F.lit("Days still without data: "), (F.col("expected_days") - F.col("covered_days")).cast("string"), F.lit(".")))))
-    checklist = head.select(F.explode(open_points).alias("t"))
-    sections.append(_lines(checklist, "checklist", F.col("t"), ["t"]))
-    # An empty period keeps only its title line and the notice.
-    body = _union(sections[1:]).filter(has_data)
-    return _union([sections[0], body, notice]).select(F.lit(grain).alias("grain"), *LINE_COLUMNS)
+        latest = weather.weather_note(weather_scan).agg(F.max_by("note", "fetched_at").alias("note"))
+        parts.append(spans.crossJoin(F.broadcast(latest)).filter("note is not null").select(
+            "grain", "period_start", F.lit("weather").alias("section"), F.lit(1).alias("line_no"), F.col("note").alias("text")))
+    if notes is not None:
+        parts.append(sections.note_lines(spans, notes))
+    return _union(parts).select("grain", *LINE_COLUMNS)
 
 
-def daily_report(facts: DataFrame, day, listed: int = LISTED) -> DataFrame:
+def daily_report(facts: DataFrame, day, listed: int = LISTED, notes: DataFrame | None = None) -> DataFrame:
     """Report lines for one day.
 
     Sections: conclusion, calendar, channel reasons (day over day), week to date, recent days,
-    recent weeks, top 10 SKUs, the first ``listed`` anomalies, checklist led by the first anomaly.
+    recent weeks, top 10 SKUs, the first ``listed`` anomalies, what users noted for the day, and a
+    checklist: the first anomaly's action, the number per issue, and what the data lacks.
     A day without data gets a no-data conclusion.  The day before counts with all its channels.
     """
     d = D.as_date(day)
@@ -277,8 +202,11 @@ def daily_report(facts: DataFrame, day, listed: int = LISTED) -> DataFrame:
     top = periods.top_skus(facts, d, 10, ["day"])
     found = alerts.anomalies(facts, d)
     first = found.orderBy("channel", "sku_id", "sku_name").limit(listed)
-    lead = found.orderBy("channel", "sku_id", "sku_name").limit(1)
-    sections = [
+    todo = archive.checklists(found.withColumn("day", F.lit(d))).select(F.lit(0).alias("part"), "line_no", "text")
+    lacking = totals.select(F.lit(1).alias("part"), F.posexplode(F.array_compact(F.array(
+        F.when(F.col("n") == 0, "Load the day's exports: there are none yet."),
+        F.when((F.col("n") > 0) & ~F.col("paid"), "Ask for amounts: no channel reports any.")))).alias("line_no", "text"))
+    parts = [
         _lines(totals, "conclusion", conclusion, ["n"]),
         _lines(cal, "calendar", cal_text, ["day"]),
         _lines(reasons, "channels", F.concat(
@@ -302,10 +230,12 @@ def daily_report(facts: DataFrame, day, listed: int = LISTED) -> DataFrame:
         _lines(first, "anomalies", F.concat(
             F.col("channel"), F.lit(" "), fmt.truncate(F.col("sku_name")), F.lit(": "), F.col("issue"),
             F.lit(" -> "), F.col("action")), ["channel", "sku_id", "sku_name"]),
-        _lines(lead, "checklist", F.concat(F.lit("First: "), F.col("action"), F.lit(" for "),
-                                           F.col("channel"), F.lit(" "), F.col("sku_id")), ["channel"]),
+        _lines(todo.unionByName(lacking), "checklist", F.col("text"), ["part", "line_no"]),
     ]
-    return _union(sections)
+    if notes is not None:
+        noted = archive.day_notes(cal, notes).filter("note is not null")
+        parts.append(_lines(noted, "notes", F.concat("kind", F.lit(": "), "note"), ["rank"]))
+    return _union(parts)
 
 
 def display_format(facts: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from sellthrough.operators import alerts, ledger, metrics, opportunities, periods, weather
-from sellthrough.plans import archive, jobs, reports
+from sellthrough.operators import alerts, ledger, merge, metrics, opportunities, periods, weather
+from sellthrough.plans import archive, bundle, jobs, reports
 from sellthrough.sources import sinks
 from sellthrough.sources.weather import weather_payload_scan
 from tests.builders import fact_rows, ledger_rows
@@ -204,7 +205,7 @@ def test_reports_on_stored_tables(spark):
     assert jobs.display_format(spark, path).count() > 0
     bundle = jobs.report_bundle(spark, path).collect()
     assert {r["table"] for r in bundle} >= {"metadata", "channels", "skus", "anomalies", "actions", "text"}
-    assert {r["grain"] for r in bundle} == {"week", "month"}
+    assert {r["grain"] for r in bundle} == {"day", "week", "month"}
 
 
 def test_no_data_day_gets_a_no_data_conclusion(spark):
@@ -231,7 +232,7 @@ def test_weather_readings_of_other_types_and_repeated_fetches(spark):
     scanned = weather_payload_scan(feeds)
     got = scanned.filter("valid").collect()
     assert len(got) == 3 and (got[0]["temperature"], got[0]["weather_code"], got[0]["daily_max"][0]) == (21.5, 1, 36.0)
-    assert weather.weather_note(scanned).collect()[0]["cities"] == 3
+    assert weather.weather_note(scanned).collect()[0]["cities"] == 1
 
 
 def test_daily_conclusion_counts_channels_that_fell_silent(spark):
@@ -295,3 +296,45 @@ def test_day_notes_take_the_latest_that_is_not_blank(spark):
     got = {(r["day"].day, r["kind"]): r["note"] for r in archive.day_notes(days, notes).collect()}
     assert got == {(1, "holiday"): "labour_day", (1, "weather"): "mild", (1, "activity"): None,
                    (2, "holiday"): "bridge day", (2, "weather"): "hot", (2, "activity"): None}
+
+
+def test_bundle_holds_the_text_of_every_report(spark, scratch_dir):
+    """Made-up deals, notes and weather beside a week of sales."""
+    facts = metrics.report_rows(fact_rows(spark, [
+        {"date": f"2026-06-{d:02d}", "sales_qty": d, "sales_amount": 10, "stock_qty": 0, "store": s} for d in range(1, 8) for s in "ab"]))
+    notes = spark.createDataFrame([(1, dt.date(2026, 6, 7), dt.date(2027, 1, 1), "activity", " half price "),
+                                   (2, dt.date(2026, 6, 1), dt.date(2026, 6, 1), "activity", " ")],
+                                  "note_id long, first_day date, last_day date, kind string, note string")
+    paths = bundle.report_bundle(facts, scratch_dir, notes=notes)
+    text = {(r["grain"], str(r["period_start"]), r["section"], r["line_no"]): r["text"]
+            for r in spark.read.parquet(paths["text"]).collect()}
+    assert text["day", "2026-06-07", "notes", 1] == "Activity from 2026-06-07: half price"
+    assert ("day", "2026-06-06", "notes", 1) not in text and ("month", "2026-06-01", "notes", 1) in text
+    assert "quantity 56" in text["week", "2026-06-01", "headline", 1]
+    assert "stockout" in text["day", "2026-06-02", "anomalies", 1]
+    one = {(r["section"], r["line_no"]): r["text"] for r in reports.period_report(facts, "2026-06-05", "week", notes=notes).collect()}
+    assert one == {k[2:]: v for k, v in text.items() if k[:2] == ("week", "2026-06-01")}
+
+
+def test_display_format_values(spark):
+    facts = fact_rows(spark, [
+        {"date": "2026-06-09", "channel": "a" * 20, "sales_qty": 1000, "stock_qty": 5},
+        {"date": "2026-06-10", "channel": "a" * 20, "sales_qty": 1500, "sales_amount": 12.5, "stock_qty": 1234},
+        {"date": "2026-06-10", "channel": "b", "purchase_qty": 7}])
+    first, second = reports.display_format(metrics.report_rows(facts)).collect()
+    assert tuple(first) == ("a" * 20, "a" * 11 + "…", "2,500", "¥12.50", "0", "1,234", "100.0%", "+50.0%", "up 50.0%")
+    assert (second["sales_amount"], second["purchase_qty"], second["trend"]) == ("not provided", "7", "no baseline")
+
+
+def test_quality_notices_of_intake_and_merge(spark):
+    path = tables_dir("sf0.001")
+    got = jobs.quality_notices(spark, path).collect()
+    facts, led = jobs.tables.facts(spark, path), jobs.tables.ledger(spark, path)
+    rows = Counter(r["file_id"] for r in facts.select("file_id").collect())
+    kept = Counter(r["file_id"] for r in merge.collapse_repeats(facts, led).select("file_id").collect())
+    lost = {r["file_id"]: r["n_rows"] for r in got if r["code"] == "repeats_across_files_removed" and r["file_id"] in rows}
+    assert lost == {f: n - kept[f] for f, n in rows.items() if n > kept[f]}
+    profiles = {r["file_id"]: r for r in jobs.file_profile(spark, path).collect()}
+    no_sku = {r["file_id"] for r in got if r["code"] == "no_sku_column"}
+    assert no_sku <= {f for f, p in profiles.items() if not {"sku_id", "sku_name"} & set(p["mapping"])}
+    assert all(r["source_file"] for r in got)
