@@ -11,6 +11,7 @@ that a page built differently is told from one with a short article, and goes by
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,10 +27,14 @@ OWN_SHARE = 0.5       # a page goes by its own vote if its host's path holds les
 LINKED_BLOCKS = 3     # linked headlines, authors and the like that an article may have; more are a menu
 BESIDE_SHARE = 0.1    # containers beside the article are known from this share of the pages that voted for its path
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A tag that never ends takes the rest of the page.  What a part has matched it keeps, so that no page,
+# however it is cut off, is read more than once.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)"""
+                 r"""|<[!?][^>]*+(?:>|\Z)""", re.S)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""(?<![-\w])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+DEEPEST = 512         # elements nested deeper are taken as neighbours, as browsers do
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +56,9 @@ NO_CONTENT_WORDS = frozenset(
     "consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination popup promo promoted promotion related respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split())
+# Words that say nothing but what kind of element it is.
+FORM_WORDS = frozenset("area bar block box button buttons container form inner item items link links list section wrap wrapper".split())
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Those of them that also name layouts, as in "with-sidebar", and so may stand on what holds the article.
 LAYOUT_WORDS = frozenset(
     "ad ads banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation sidebar social toolbar "
@@ -93,8 +101,8 @@ class Page:
     names: list[str] = field(default_factory=list)                                # its tag and classes
 
 
-def _attribute(match: re.Match) -> str:
-    return next((g for g in match.groups() if g), "")
+def _attribute(values: tuple[str | None, ...]) -> str:
+    return next(filter(None, values), "")
 
 
 def _is_outside(tag: str, within: list[Element]) -> bool:
@@ -102,15 +110,26 @@ def _is_outside(tag: str, within: list[Element]) -> bool:
     return tag in NO_CONTENT_TAGS or tag == "header" and not any(e.tag in ("article", "main") for e in within)
 
 
-def _mark(tag: str, attributes: str, letters: int) -> Mark | None:
+def _is_marked(tag: str, attribute: str, name: list[str], in_article: bool) -> bool:
+    """Whether a name tells of something beside the article.
+
+    Headings are often named after their text, and so are sections of an article, as in
+    "related-work": there, and in paragraphs, all of the name must tell so.
+    """
+    if NO_CONTENT_WORDS.isdisjoint(name) or tag in TEXT_TAGS and attribute == "id":
+        return False
+    return not (tag in TEXT_TAGS or in_article and attribute == "id") or (NO_CONTENT_WORDS | FORM_WORDS).issuperset(name)
+
+
+def _mark(tag: str, attributes: str, letters: int, in_article: bool = False) -> Mark | None:
     """The mark of an element whose names or tag say that it may lie beside the article."""
     if tag == "form":
         return Mark(True, True, letters)
     if tag in ("html", "body", "main", "article", "header") or not attributes:
         return None
-    names = [[word.lower() for word in WORD.findall(name)]
-             for found in NAMES.finditer(attributes) for name in _attribute(found).split()]
-    marked = [name for name in names if not NO_CONTENT_WORDS.isdisjoint(name)]
+    names = [(found[1].lower(), [word.lower() for word in WORD.findall(name)])
+             for found in NAMES.finditer(attributes) for name in _attribute(found.groups()[1:]).split()]
+    marked = [name for attribute, name in names if _is_marked(tag, attribute, name, in_article)]
     if not marked:
         return None
     wrapper = all(len(name) > 1 for name in marked)
@@ -147,7 +166,7 @@ def parse(html: str, around: frozenset[int] | None = None) -> Page:
         element = Element(tag, above.path, above.aside, outside=above.outside or _is_outside(tag, stack))
         element.aside |= element.outside
         if not element.outside:
-            if mark := _mark(tag, attributes, letters):
+            if mark := _mark(tag, attributes, letters, bool(articles) and any(e.tag in ("article", "main") for e in stack)):
                 element.mark = mark
                 marks.append(mark)
                 element.aside |= len(marks) - 1 not in (around or ())
@@ -226,11 +245,13 @@ def parse(html: str, around: frozenset[int] | None = None) -> Page:
             if stack[k].tag in WALLS:
                 break
         end_block()
+        if len(stack) >= DEEPEST:
+            close(DEEPEST - 1)
         element = opened(tag, attributes)
         path = element.path
         if tag in CONTAINERS:
             found = CLASS.search(attributes)
-            classes = sorted({re.sub(r"\d+", "", c) for c in _attribute(found).split()} - {""}) if found else []
+            classes = sorted({re.sub(r"\d+", "", c) for c in _attribute(found.groups()).split()} - {""}) if found else []
             name = ".".join([tag, *classes])
             element.path = "/".join(filter(None, [path, name]))
             if not element.aside:
@@ -266,7 +287,8 @@ def main_container(page: Page, known_beside: frozenset[str] = frozenset()) -> tu
     for text, holders, links in blocks:
         for depth, holder in enumerate(holders):
             letters[holder] += len(text) - links
-            around[holder] = holders[:depth + 1]
+            if holder not in around:
+                around[holder] = holders[:depth + 1]
     if not letters[0]:
         return 0, 0
     best = max(k for k, n in enumerate(letters) if n >= MAIN_SHARE * letters[0])
@@ -275,14 +297,21 @@ def main_container(page: Page, known_beside: frozenset[str] = frozenset()) -> tu
         best, outers = marked[-1], marked[:-1]
     else:
         outers = chain[:-1]
+    # Blocks by how far down the chain they lie, each with its first container apart from the chain.
+    branches: dict[int, list[tuple[str, int, int | None]]] = {}
+    for text, holders, links in blocks:
+        depth = bisect_left(range(min(len(holders), len(chain))), True, key=lambda d: holders[d] != chain[d])
+        branches.setdefault(depth, []).append((text, links, holders[depth] if depth < len(holders) else None))
+    at = chain.index(best)
     for outer in reversed(outers):
-        added = [b for b in blocks if outer in b[1] and best not in b[1]]
-        apart = {h for _, holders, _ in added if (h := next((h for h in holders if h not in chain), None))}
-        linked = sum(2 * links > len(text) for text, _, links in added)
-        if linked > LINKED_BLOCKS or not all(_is_article_part(page.names[h]) for h in apart):
+        above = chain.index(outer)
+        added = [block for depth in range(above + 1, at + 1) for block in branches.get(depth, ())]
+        linked = sum(2 * links > len(text) for text, links, _ in added)
+        if linked > LINKED_BLOCKS or not all(_is_article_part(page.names[h]) for *_, h in added if h):
             break
         if added:
             best = outer
+        at = above
     return best, letters[best]
 
 
@@ -333,7 +362,7 @@ def extract_pages(pages: DataFrame, id: str = "page_id", url: str = "url", html:
 
     Returns the id, url, text and n_chars, one row per input row.  A text is the article's blocks
     joined by an empty line, with white space inside a block turned into single spaces.  Null and
-    empty pages have an empty text.  Pages whose url names no host, and pages with little or nothing
+    empty pages have an empty text; a page that is cut off inside a tag ends before that tag.  Pages whose url names no host, and pages with little or nothing
     in the path their host agrees on, go by their own vote.  Ties between paths go to the one with more
     text, then to the first by name.
     """

@@ -1,10 +1,10 @@
-"""Fingerprint documents by a hash tree over their sections and paragraphs.
+"""Fingerprint documents by a hash tree over their sections, paragraphs and runs of words.
 
-Sections are separated by blank lines, paragraphs by line breaks.  A paragraph's digest covers
-its text, a section's the digests of its paragraphs, and the root those of the sections: equal
-roots mean equal texts, and the digests that differ tell where two texts differ.  Hashes of every five
-words in a row measure how alike two differing texts are; where words are not set apart by
-spaces, characters take their place.
+Sections are separated by blank lines, paragraphs by line breaks.  The leaves below a paragraph are
+hashes of every five words in a row; where words are not set apart by spaces, characters take their
+place.  A paragraph's digest covers its text and its leaves, a section's the digests of its paragraphs,
+and the root those of the sections.  So equal roots mean equal texts, the digests that differ tell where
+two texts differ, and the leaves that two trees share tell how alike they are.
 """
 
 from __future__ import annotations
@@ -13,41 +13,59 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sellthrough.llm.common import in_order
 
-RUN_WORDS = 5          # the first runs of a text are shorter, so that short texts have some too
+RUN_WORDS = 5          # the first runs of a paragraph are shorter, so that short ones have some too
 # A word between spaces, or a single character of scripts without spaces and of very long words.
 WORD = (r"(?<!\S)[\S&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]{1,24}+(?!\S)"
         r"|\S")
 
 
-def hash_tree(text: Column) -> Column:
-    """Struct of root (64 hex digits), paragraphs (digests by section) and runs (hashes of words)."""
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.transform(F.split(text, "\n\n"),
-                             lambda section: F.transform(F.split(section, "\n"), F.md5))
-    sections = F.transform(paragraphs, lambda digests: F.md5(F.concat_ws(",", digests)))
+def _leaves(paragraph: Column) -> Column:
     # The outer list of one makes the words a variable, so that they are found once and not per run.
-    runs = F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), lambda words: F.transform(
+    return F.transform(F.array(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0))), lambda words: F.transform(
         words, lambda word, k: F.xxhash64(word, *[F.get(words, k - back) for back in range(1, RUN_WORDS)])))[0]
-    return F.struct(F.sha2(F.concat_ws(",", sections), 256).alias("root"),
-                    paragraphs.alias("paragraphs"),
-                    F.array_distinct(runs).alias("runs"))
+
+
+def _tree(sections: Column) -> Column:
+    """The digests above the leaves, from each paragraph's text digest and leaves."""
+    paragraphs = F.transform(sections, lambda section: F.transform(
+        section, lambda p: F.md5(F.concat_ws(",", p["text"], F.hex(F.xxhash64(p["leaves"]))))))
+    roots = F.transform(paragraphs, lambda digests: F.md5(F.concat_ws(",", digests)))
+    return F.struct(F.sha2(F.concat_ws(",", roots), 256).alias("root"), paragraphs.alias("paragraphs"),
+                    F.array_distinct(F.flatten(F.transform(sections, lambda s: F.flatten(s["leaves"])))).alias("leaves"))
+
+
+def hash_tree(text: Column) -> Column:
+    """Struct of root (64 hex digits), paragraphs (digests by section) and the different leaves."""
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda section: F.transform(
+        F.split(section, "\n"), lambda p: F.struct(F.md5(p).alias("text"), _leaves(p).alias("leaves"))))
+    return F.transform(F.array(sections), _tree)[0]
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """1 for equal roots, else the Dice coefficient of the two trees' runs of words (0 to 1)."""
-    common = F.size(F.array_intersect(left["runs"], right["runs"]))
-    both = F.size(left["runs"]) + F.size(right["runs"])
+    """1 for equal roots, else the Dice coefficient of the two trees' leaves (0 to 1)."""
+    common = F.size(F.array_intersect(left["leaves"], right["leaves"]))
+    both = F.size(left["leaves"]) + F.size(right["leaves"])
     return F.when(left["root"] == right["root"], 1.0).otherwise(2.0 * common / F.greatest(both, F.lit(1)))
 
 
 def changed_paragraphs(left: Column, right: Column) -> Column:
-    """Numbers (from 0) of the paragraphs of ``left`` that ``right`` does not have anywhere."""
-    there = F.flatten(right["paragraphs"])
-    known = F.array_intersect(F.flatten(left["paragraphs"]), there)
-    marked = F.transform(F.flatten(left["paragraphs"]),
-                         lambda digest, k: F.when(~F.array_contains(known, digest), k))
-    return F.when(left["root"] == right["root"], F.array().cast("array<int>")).otherwise(
-        F.array_compact(marked))
+    """Numbers (from 0) of the paragraphs of ``left`` that differ from those of ``right``.
+
+    Paragraphs are compared from the start and, where the two texts have different numbers of them,
+    from the end as well: the edit then lies in all that remains between.
+    """
+    here, there = F.flatten(left["paragraphs"]), F.flatten(right["paragraphs"])
+
+    def kept(a: Column, b: Column) -> Column:
+        """How many paragraphs are equal before the first that differs."""
+        differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
+        return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
+
+    first = kept(here, there)
+    last = F.size(here) - F.least(kept(F.reverse(here), F.reverse(there)), F.size(here) - first)
+    between = F.when(last > first, F.sequence(first, last - 1)).otherwise(F.array().cast("array<int>"))
+    one_by_one = F.array_compact(F.transform(F.zip_with(here, there, lambda x, y: x != y), lambda d, k: F.when(d, k)))
+    return F.when(F.size(here) == F.size(there), one_by_one).otherwise(between)
 
 
 def _predecessors(texts: DataFrame) -> DataFrame:

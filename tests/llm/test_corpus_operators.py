@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -140,6 +141,15 @@ def test_changed_paragraphs_are_located(spark):
     assert trees.select(merkle.changed_paragraphs(F.col("x"), F.col("y"))).first()[0] == [2]
 
 
+def test_texts_of_many_lines_take_seconds(spark):
+    lines = [f"line {k}" for k in range(100_000)]
+    one = spark.createDataFrame([("\n".join(lines), "\n".join(lines[:50_000] + lines[:40_000]))], "x string, y string")
+    trees = one.select(merkle.hash_tree(F.col("x")).alias("x"), merkle.hash_tree(F.col("y")).alias("y"))
+    start = time.monotonic()
+    row = trees.select(F.size(merkle.changed_paragraphs(F.col("x"), F.col("y"))), merkle.likeness(F.col("x"), F.col("y"))).first()
+    assert row[0] == 50_000 and 0.6 < row[1] < 0.7 and time.monotonic() - start < 30
+
+
 # --- tokens -------------------------------------------------------------------------------------
 
 def library(name):
@@ -407,3 +417,21 @@ def test_corpus_without_labels_keeps_texts_with_letters(spark, odd):
 
     kept = corpus_pipeline.keep_known_languages(spark, odd, "").collect()
     assert [r["doc_id"] for r in kept] == [k for k, t in enumerate(ODD_TEXTS) if t and any(c.isalpha() for c in t)]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>Kept</p><img " + "a='x' b=\"y\" " * 200, "Kept"), ("<p>Kept</p>" + "<a b='" * 50_000, "Kept"),
+    ("<p>Kept</p>" + "<!x" * 50_000, "Kept"), ("<div>" * 5_000 + "Kept", "Kept"),
+    ("<div>x" * 5_000, "\n\n".join("x" * 5_000))])
+def test_cut_off_and_deeply_nested_pages_take_no_time(page, text):
+    start = time.monotonic()
+    assert html_text.main_text(html_text.parse(page), None) == text
+    assert time.monotonic() - start < 2
+
+
+def test_article_parts_named_after_their_text_stay():
+    page = """<article><h1>Title</h1><h2 id="related-work">Related work</h2><section id="search-algorithms"><p>Trees</p>
+        </section><p class="share-price">Shares rose</p><h2 class="social-history">Social history</h2>
+        <div class="related-posts">More</div><div id="comments-list">Nice!</div><p class="ad">Buy</p><p>End</p></article>"""
+    assert html_text.main_text(html_text.parse(page), None).split("\n\n") == [
+        "Title", "Related work", "Trees", "Shares rose", "Social history", "End"]
