@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from sellthrough.llm.pieces import PieceIds, around_specials, byte_letters, splitter
+from sellthrough.llm.pieces import PieceIds, around_specials, byte_letters, other_capitals, splitter
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEVER = float("inf")
@@ -42,6 +43,7 @@ class BacktrackingBpe:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = splitter(split)
         self.letters = byte_letters()
+        self.has_other_capitals = re.compile(f"[{''.join(map(chr, other_capitals()))}\0]").search
 
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         ids = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]
@@ -126,6 +128,8 @@ class BacktrackingBpe:
             else:
                 # Lower case letter by letter: a capital sigma has no form for the end of a word.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                if self.has_other_capitals(plain):
+                    plain = plain.translate(other_capitals())
                 parts.extend(map(self.ids_of.__getitem__, self.words(plain)))
         return b"".join(parts)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import regex
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase, Replace
 
 KEPT_PIECES = 1 << 19    # most different pieces in each of the two tables a worker remembers
 
@@ -19,27 +21,46 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b if b in plain else next(rest)) for b in range(256)}
 
 
-@lru_cache(maxsize=4)
-def _basic_plane(kind: str) -> str:
-    """Ranges of all characters below U+10000 whose Unicode category starts with a letter."""
-    ranges: list[list[int]] = []
-    for code in range(0x10000):
-        if unicodedata.category(chr(code))[0] == kind:
-            if ranges and ranges[-1][1] == code - 1:
-                ranges[-1][1] = code
-            else:
-                ranges.append([code, code])
-    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in ranges)
+# Every character that may be a letter, a number or a capital: private and unassigned planes are left out.
+CHARACTERS = "".join(map(chr, [*range(0xd800), *range(0xf900, 0x34000)]))
+
+
+@lru_cache(maxsize=8)
+def _members(kind: str) -> tuple[tuple[int, int], ...]:
+    """Ranges of the characters of a Unicode class, as the tokenizers library knows it.
+
+    Its tables are of another version than Python's, so some letters are letters to one of them only.
+    """
+    left = frozenset(Replace(Regex(rf"\p{{{kind}}}+"), "").normalize_str(CHARACTERS))
+    codes = np.array([ord(c) for c in CHARACTERS if c not in left])
+    gaps = np.flatnonzero(np.diff(codes) > 1)
+    return tuple(zip(codes[np.r_[0, gaps + 1]].tolist(), codes[np.r_[gaps, -1]].tolist()))
+
+
+def _spelled_out(pattern: str, below: int) -> str:
+    for kind in "LN":
+        ranges = "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in _members(kind) if a < below)
+        pattern = pattern.replace(rf"\p{{{kind}}}", ranges)
+    return pattern
+
+
+@lru_cache(maxsize=1)
+def other_capitals() -> dict[int, str]:
+    """Characters that the library puts in lower case and Python does not, for ``str.translate``."""
+    ours = [c for c in CHARACTERS if c.lower() == c]
+    theirs = Lowercase().normalize_str("".join(ours))
+    return {ord(c): low for c, low in zip(ours, theirs, strict=True) if c != low}
 
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """All matches of a pattern whose letter and number classes stand within brackets.
 
-    The standard library's engine is twice as fast but knows no such classes: it gets them
-    spelled out, and texts with characters it would treat otherwise go to the other engine.
+    The standard library's engine is twice as fast.  Texts with characters beyond the first plane, or
+    with those it would treat otherwise, go to the other engine.
     """
-    fast = re.compile(pattern.replace(r"\p{L}", _basic_plane("L")).replace(r"\p{N}", _basic_plane("N"))).findall
-    exact, rare = regex.compile(pattern).findall, re.compile("[\x1c-\x1f\U00010000-\U0010ffff]").search
+    fast = re.compile(_spelled_out(pattern, 0x10000)).findall
+    exact = regex.compile(_spelled_out(pattern, 0x110000)).findall
+    rare = re.compile("[\x1c-\x1f\U00010000-\U0010ffff]").search
     return lambda text: exact(text) if rare(text) else fast(text)
 
 

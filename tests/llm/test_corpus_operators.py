@@ -280,6 +280,16 @@ def test_one_document_of_each_group_stays_without_or_with_shared_ids(spark):
         enumerate([None] * 10 + [7] * 10 + [min(k, 3) for k in range(10)]))
 
 
+def test_every_character_has_the_librarys_ids():
+    theirs = library("word_bpe_49k.json")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        ours = bpe.BacktrackingBpe(file.read())
+    every = [chr(c) for c in [*range(0xd800), *range(0xe000, 0x33500)]]
+    for k in range(0, len(every), 50):
+        text = " ".join(f"a{c}b {c}1" for c in every[k:k + 50])
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids, k
+
+
 # --- pages --------------------------------------------------------------------------------------
 
 ARTICLE = "<html><body><nav><li>Menu</nav><div class='side{n}'><p>{side}</div><div class='post post-{n}'><h1>T &amp; t</h1>" \
