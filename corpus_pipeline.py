@@ -1,6 +1,6 @@
 """Prepare a corpus for training, stage by stage.
 
-Documents without a recognisable language are dropped, one document of each near-duplicate group
+Documents in no known language are dropped, one document of each near-duplicate group
 is kept, sources are mixed to target weights, and the result is tokenized.  Each stage's result is
 stored before the next one reads it, so a lost executor repeats part of one stage only.
 """
@@ -13,16 +13,26 @@ from sellthrough.llm import bpe, lang_id, mixing, simhash
 from sellthrough.llm.common import saved
 
 
+# A text of some length in a language that was learned reaches at least this score; short texts may not.
+MIN_SCORE, SHORT = 0.15, 200
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; empty texts and texts without letters go.
+    """Documents in one of the labelled languages; ``lang`` is filled in where it is missing.
 
-    Where no document is labelled, no language can be learned and all texts with letters stay.
+    Texts without letters go, and so do those of at least SHORT characters that score below MIN_SCORE
+    for every language.  Where no document is labelled, no language can be learned and all texts with
+    letters stay as they are.
     """
     prototypes = lang_id.train_prototypes(docs)
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = lang_id.identify(docs.select(F.struct("*").alias("row"), "text"), prototypes)
-    return known.where(F.col("lang_pred") != lang_id.UNDETERMINED).select("row.*")
+    guessed = lang_id.identify(docs.select(F.struct("*").alias("row"), "text"), prototypes)
+    is_known = (F.col("lang_pred") != lang_id.UNDETERMINED) & (
+        (F.col("score") >= MIN_SCORE) | (F.length("text") < SHORT))
+    row = F.col("row")
+    return guessed.where(is_known).select(
+        *[(F.coalesce(row[c], "lang_pred") if c == "lang" else row[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
