@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
+from sellthrough import config
 from sellthrough.functions.numeric import dsum
 from sellthrough.operators import clean, inference, merge
 from sellthrough.operators.date_forms import with_plain_dates
@@ -201,3 +202,31 @@ def arrived_lines(grid: DataFrame, files: DataFrame) -> DataFrame:
         standard = landed_lines(grid, files)
         return standard.unionByName(inferred_lines(grid.join(labelled, "source_file", "left_anti"), files))
     return inferred_lines(grid, files)
+
+
+def known_layouts(grid: DataFrame, corrections: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Profiles of files that nobody corrected but whose header a correction of another file describes.
+
+    Headers are equal when their cells have the same match keys.  The latest correction of a layout holds.
+    The channel is the first one named in the file's own name, else the correction's.  ``taken_from`` is the
+    file whose correction was used.
+    """
+    def layout(cells):
+        return F.to_json(inference.clean_labels(F.col(cells)))
+
+    entered = corrections.groupBy("file_id").agg(F.max("entered_at").alias("entered_at"))
+    usable = corrected_profiles(grid, corrections).filter("mapping_error is null and header is not null").join(entered, "file_id")
+    best = F.max_by(F.struct("channel", "data_type", "mapping", F.col("file_id").alias("taken_from")), F.struct("entered_at", "file_id"))
+    layouts = (usable.filter(F.exists(inference.clean_labels(F.col("header")), lambda c: c != ""))
+               .groupBy(layout("header").alias("layout")).agg(best.alias("known")))
+    open_files = grid.join(corrections.select("file_id").distinct(), "file_id", "left_anti")
+    at = F.struct("sheet_no", "row_no")
+    found = (open_files.withColumn("layout", layout("cells")).join(layouts, "layout").groupBy("file_id")
+             .agg(F.min_by(F.struct("sheet_no", F.col("row_no").alias("header_row"), F.col("cells").alias("header"), "known"), at).alias("h")))
+    # One row with one entry per sales channel.
+    others = corrections.filter(F.trim("channel") != "").agg(F.array_sort(F.collect_set("channel")).alias("others"))
+    channels = others.select(F.concat(F.array(*map(F.lit, config.KNOWN_CHANNELS)), "others").alias("channels"))
+    named = F.get(F.filter("channels", lambda c: F.col("file_name").contains(c)), F.lit(0))
+    return (found.join(ledger.select("file_id", "file_name"), "file_id", "left").crossJoin(F.broadcast(channels))
+            .select("file_id", "h.sheet_no", "h.header_row", "h.header", F.coalesce(named, "h.known.channel").alias("channel"),
+                    "h.known.data_type", "h.known.mapping", "h.known.taken_from"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sellthrough.operators import (alerts, clean, identity, inference, inventory, ledger, merge, metrics,
-                                   opportunities, periods, rankings, weather)
+                                   opportunities, periods, planning, rankings, weather)
 from sellthrough.operators.date_forms import with_plain_dates
 from sellthrough.plans import archive, bundle, ingest, reports, sections
 from sellthrough.schema import FACT_COLUMNS
@@ -400,6 +400,30 @@ def product_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.product_identity(tables.facts(spark, tables_dir))
 
 
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to reorder: products whose stock does not last three days."""
+    return planning.replenishment_plan(_merged(spark, tables_dir))
+
+
+def missing_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a channel's sales or stock export, and whom to ask for it."""
+    return planning.missing_exports(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+def activity_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales during every noted activity against the days just before."""
+    return planning.activity_effect(_merged(spark, tables_dir), tables.read_table(spark, tables_dir, "report_notes"))
+
+
+def late_file_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each past report arrived late.  Written beside it: what is known after each wait."""
+    out_dir = _run_dir(spark, "late_file_impact")
+    impact = planning.late_file_impact(tables.facts(spark, tables_dir), tables.ledger(spark, tables_dir))
+    stored = spark.read.parquet(store.publish(impact, f"{out_dir}/impact"))
+    store.publish(planning.known_by_delay(stored), f"{out_dir}/known_by_delay")
+    return stored
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the monthly run-rate forecast was off, by channel and day of the month."""
     return periods.forecast_backtest(tables.facts(spark, tables_dir))
@@ -604,6 +628,24 @@ def reload_corrected_files(spark: SparkSession, tables_dir: str, staged_dir: str
     return rows
 
 
+def load_known_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load exports that nobody corrected by the correction of another file with the same header.
+
+    The rows replace the files' earlier ones in the staged table.  Written beside them: ``layouts``, per
+    file whose correction it took, and ``unknown``, the files without a known layout.
+    """
+    out_dir = _run_dir(spark, "load_known_layouts")
+    grid, led = tables.export_cells(spark, tables_dir), tables.ledger(spark, tables_dir)
+    corrections = tables.read_table(spark, tables_dir, "mapping_overrides")
+    known = spark.read.parquet(store.publish(ingest.known_layouts(grid, corrections, led), f"{out_dir}/layouts"))
+    corrected = known.select("file_id").unionByName(corrections.select("file_id"))
+    store.publish(grid.select("file_id").distinct().join(corrected, "file_id", "left_anti"), f"{out_dir}/unknown")
+    rows = clean.staged_rows(ingest.clean_projected(inference.project_lines(grid, known, keep_named=False), led))
+    staged = rows.join(led.select("file_id", "uploaded_at"), "file_id", "left")
+    fact_store.change_files(spark, f"{out_dir}/facts", added=staged, removed=known)
+    return fact_store.staged_rows(spark, f"{out_dir}/facts")
+
+
 def ingest_exports_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Ingest every landing file and merge them into a fact table.
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from sellthrough.operators import clean, merge
 from sellthrough.operators.date_forms import with_plain_dates
-from sellthrough.plans import jobs
+from sellthrough.plans import ingest, jobs
 from sellthrough.schema import FACT_COLUMNS
 from sellthrough.sources import fact_store, tables
 from sellthrough.streaming import exports
-from tests.builders import fact_rows
+from tests.builders import fact_rows, grid_rows, ledger_rows, ts
 from tests.conftest import tables_dir
 
 
@@ -138,3 +138,28 @@ def test_dates_in_other_forms(spark):
     assert [got[k] for k in sorted(got)] == [
         "2026-06-10 00:00", "2026-06-10 08:05", "2026-06-10 00:00", "2026-06-01 00:00", None, None,
         "2026-06-10 00:00", "2026-06-25 07:30", "2026-06-10 00:00", "2026-06-25 00:00", "2026-04-03 00:00"]
+
+
+def test_layouts_corrected_once_load_other_files(spark):
+    """Made-up grids: file 1 was corrected; 2 has its header below a title, 3 another one, 4 was corrected itself."""
+    rows = [["When", "Item", "Sold"], ["2026-06-01", "P1", "3"]]
+    grid = grid_rows(spark, {1: rows, 2: [["A title"], ["when ", "ITEM", "sold"], ["2026-06-02", "P2", "4"]],
+                             3: [["When", "Item"], ["2026-06-01", "P3"]], 4: rows})
+    fields = [("date", 0), ("sku_id", 1), ("sales_qty", 2)]
+    corrections = spark.createDataFrame(
+        [(1, ts("2026-06-01"), 0, 0, "H", "sales", fields), (1, ts("2026-06-02"), 0, 0, "J", "sales", fields),
+         (4, ts("2026-06-03"), 0, 0, "K", "sales", fields[1:])],
+        "file_id long, entered_at timestamp, sheet_no int, header_row int, channel string, data_type string, "
+        "fields array<struct<field:string,column_no:int>>")
+    ledger = ledger_rows(spark, [(n, 1, name, "sales", 1, "", "2026-06-01") for n, name in ((1, "a.csv"), (2, "b.csv"), (3, "c.csv"))])
+    [found] = ingest.known_layouts(grid, corrections, ledger).collect()
+    assert (found["file_id"], found["header_row"], found["channel"], found["taken_from"]) == (2, 1, "J", 1)
+    renamed = ledger.withColumn("file_name", F.lit("K 叮咚.csv"))
+    assert ingest.known_layouts(grid, corrections, renamed).first()["channel"] == "叮咚"
+
+
+def test_known_layouts_of_stored_files(spark):
+    path = tables_dir("sf0.01")
+    loaded = {r["file_id"] for r in jobs.load_known_layouts(spark, path).select("file_id").distinct().collect()}
+    corrected = {r["file_id"] for r in tables.read_table(spark, path, "mapping_overrides").select("file_id").collect()}
+    assert loaded and not loaded & corrected

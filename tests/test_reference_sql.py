@@ -24,6 +24,7 @@ CHECKED = [
     "deal_summary", "deal_stage_funnel", "top_opportunities", "weather_payload_scan", "weather_risk",
     "weekly_channel_history", "weekly_anomaly_history", "owner_channel_mix", "restated_figures",
     "stock_reconciliation", "forecast_backtest", "reload_corrected_files",
+    "replenishment_plan", "missing_exports", "activity_effect", "late_file_impact",
 ]
 
 # Jobs with a column whose wording is free: the SQL states every other column.
