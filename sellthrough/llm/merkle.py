@@ -27,11 +27,12 @@ def _leaves(paragraph: Column) -> Column:
 
 def _tree(sections: Column) -> Column:
     """The digests above the leaves, from each paragraph's text digest and leaves."""
-    paragraphs = F.transform(sections, lambda section: F.transform(
+    digests = F.transform(sections, lambda section: F.transform(
         section, lambda p: F.md5(F.concat_ws(",", p["text"], F.hex(F.xxhash64(p["leaves"]))))))
-    roots = F.transform(paragraphs, lambda digests: F.md5(F.concat_ws(",", digests)))
-    return F.struct(F.sha2(F.concat_ws(",", roots), 256).alias("root"), paragraphs.alias("paragraphs"),
-                    F.array_distinct(F.flatten(F.transform(sections, lambda s: F.flatten(s["leaves"])))).alias("leaves"))
+    leaves = F.array_distinct(F.flatten(F.transform(sections, lambda s: F.flatten(s["leaves"]))))
+    return F.transform(F.array(digests), lambda paragraphs: F.struct(
+        F.sha2(F.concat_ws(",", F.transform(paragraphs, lambda d: F.md5(F.concat_ws(",", d)))), 256).alias("root"),
+        paragraphs.alias("paragraphs"), leaves.alias("leaves")))[0]
 
 
 def hash_tree(text: Column) -> Column:
@@ -115,7 +116,7 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     trees = (paired.select("key.id", "text", edited.alias("edited"), "next")
              .select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                      hash_tree(F.col("text")).alias("own"), hash_tree(F.col("edited")).alias("changed"),
-                     hash_tree(F.col("next")).dropFields("paragraphs").alias("next")))
+                     hash_tree(F.col("next")).alias("next")))
     own, changed = F.col("own"), F.col("changed")
     return trees.select(
         F.col("id").alias(id), "n_chars", "edited_sha256", own["root"].alias("fingerprint"),
