@@ -10,6 +10,7 @@ from sellthrough.functions.text import match_key
 from sellthrough.operators.inventory import latest_inventory, stock_by
 from sellthrough.schema import ALL_REGIONS, FACT_COLUMNS, FLOWS, MEASURE_TYPE, MEASURES
 
+SKETCH_BITS = 14     # 2 ** 14 registers
 METRICS = ["sales_qty", "sales_amount", "purchase_qty", "stock_qty"]
 
 
@@ -238,15 +239,28 @@ def sku_region_drilldown(facts: DataFrame, sku_id: str) -> DataFrame:
             .orderBy(F.desc("sales_qty"), "channel", "city"))
 
 
-def approx_sku_reach(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct SKUs with non-zero sales per (channel, month).
+def sku_sketches(facts: DataFrame) -> DataFrame:
+    """Per day and channel, a sketch of the SKUs with non-zero sales: at most 16 KB, however many they are.
 
-    HyperLogLog++ sketches merge across tasks, so the cost is one small sketch per group
-    instead of shuffling every distinct SKU id.
+    Sketches add up: those of any days tell how many different SKUs were sold on them together.
     """
-    return (facts.filter(F.col("sales_qty") != 0)
-            .groupBy("channel", F.trunc(day_of("date"), "month").alias("month"))
-            .agg(F.approx_count_distinct("sku_id", rsd).cast("double").alias("sku_reach")))
+    return (facts.filter(F.col("sales_qty") != 0).groupBy(day_of("date").alias("day"), "channel")
+            .agg(F.hll_sketch_agg("sku_id", SKETCH_BITS).alias("sketch")))
+
+
+def sku_reach(sketches: DataFrame, *keys: str | F.Column) -> DataFrame:
+    """About how many different SKUs the sketched rows hold per group of ``keys``, or in all.
+
+    Filter the sketches by day and channel first for the figure of any period.  The standard error is
+    under 1%.
+    """
+    return sketches.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("sku_reach"))
+
+
+def approx_sku_reach(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct SKUs with non-zero sales per (channel, month), from daily sketches."""
+    return sku_reach(sketches, "channel", F.trunc("day", "month").alias("month"))
 
 
 def facts_preview(facts: DataFrame, ledger: DataFrame, n: int = 500) -> DataFrame:

@@ -127,8 +127,13 @@ def sku_region_drilldown(spark: SparkSession, tables_dir: str, sku_id=DRILLDOWN_
 
 
 def approx_sku_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct SKUs sold per channel and month."""
-    return metrics.approx_sku_reach(tables.facts(spark, tables_dir))
+    """Approximate distinct SKUs sold per channel and month.
+
+    Written beside it: ``sketches`` per day and channel, from which the figure of any period can be read.
+    """
+    sketches = metrics.sku_sketches(tables.facts(spark, tables_dir))
+    stored = store.publish(sketches, f"{_run_dir(spark, 'approx_sku_reach')}/sketches")
+    return metrics.approx_sku_reach(spark.read.parquet(stored))
 
 
 def facts_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -338,3 +338,25 @@ def test_quality_notices_of_intake_and_merge(spark):
     no_sku = {r["file_id"] for r in got if r["code"] == "no_sku_column"}
     assert no_sku <= {f for f, p in profiles.items() if not {"sku_id", "sku_name"} & set(p["mapping"])}
     assert all(r["source_file"] for r in got)
+
+
+def test_reach_of_any_period_from_sketches(spark):
+    facts = jobs.tables.facts(spark, tables_dir("sf0.01"))
+    chosen = F.col("day").between("2025-11-20", "2026-03-03")
+    got = {r["channel"]: r["sku_reach"] for r in metrics.sku_reach(metrics.sku_sketches(facts).filter(chosen), "channel").collect()}
+    exact = {r["channel"]: r["n"] for r in facts.withColumn("day", F.to_date("date")).filter(chosen & (F.col("sales_qty") != 0))
+             .groupBy("channel").agg(F.count_distinct("sku_id").alias("n")).collect()}
+    assert set(got) == set(exact) and all(abs(got[c] - n) <= 0.03 * n for c, n in exact.items())
+
+
+def test_look_up_of_one_sku_reads_few_rows(spark, scratch_dir):
+    row = fact_rows(spark, [{"date": "2026-06-10", "sales_qty": 1}])
+    facts = row.crossJoin(spark.range(100_000).select(F.expr("lpad(cast(id * 7919 % 5000 as string), 12, '0')").alias("sku"))) \
+        .withColumn("sku_id", F.col("sku")).drop("sku")
+    path = sinks.write_by_sku(facts, f"{scratch_dir}/by_sku", **{"parquet.block.size": "65536"})
+    found = spark.read.parquet(path).filter(F.col("sku_id") == "000000004242")
+    assert len(found.collect()) == 20
+    plan = found._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+    assert metrics.sku_region_drilldown(spark.read.parquet(path), "000000004242").first()["sales_qty"] == 20
