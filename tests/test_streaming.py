@@ -79,3 +79,19 @@ def test_latest_inventory_stream_equals_batch_in_any_arrival_order(spark, scratc
         got = sorted(map(tuple, latest_inventory.current_latest_inventory(spark, out).collect()))
         assert got == expected
     assert [(r[2].day, r[3], r[4]) for r in expected] == [(10, 7, 2)]
+
+
+def test_state_is_bounded_only_with_a_lateness(spark, scratch_dir):
+    remembered, old_counts = {}, {}
+    for lateness in (None, "30 days"):
+        base = os.path.join(scratch_dir, str(lateness))
+        landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+        os.makedirs(landing)
+        for n, date in enumerate(("2026-01-10", "2026-03-10", "2026-06-10", "2026-01-11")):   # the last file is late
+            _land(spark, landing, f"f{n}", [{"file_id": n, "date": date, "sales_qty": q} for q in range(1, 6)])
+            progress = period_totals.update_period_totals(spark, landing, out, lateness=lateness)
+        remembered[lateness] = min(op["numRowsTotal"] for op in progress["stateOperators"] if "dedup" in op["operatorName"].lower())
+        old_counts[lateness] = sum(r["sales_qty"] for r in period_totals.current_period_totals(spark, out)
+                                   .filter("grain = 'month' and period_start = '2026-01-01'").collect())
+    assert remembered == {None: 20, "30 days": 5}
+    assert old_counts == {None: 30, "30 days": 15}
