@@ -176,11 +176,11 @@ def mapping_refine(headers: DataFrame, ratios: DataFrame) -> DataFrame:
              .filter(looks_like_sku & ~F.array_contains("_others", F.col("col")) & (F.col("ratio") > 0))
              .groupBy("file_id").agg(F.max_by("col", F.struct(
                  "ratio", _sku_priority(F.col("label")), -F.col("col"))).alias("_best")))
-    current = ratios.select("file_id", F.col("col").alias("_cur_col"), F.col("ratio").alias("_cur_ratio"))
+    current = ratios.select(F.col("file_id").alias("_file"), F.col("col").alias("_cur_col"), F.col("ratio").alias("_cur_ratio"))
     cur_col = F.try_element_at("mapping", F.lit("sku_id"))
     x = (h.join(cands, "file_id", "left")
-         .join(current, (h["file_id"] == current["file_id"]) & (cur_col == F.col("_cur_col")), "left")
-         .drop(current["file_id"]))
+         .join(current, (F.col("file_id") == F.col("_file")) & (cur_col == F.col("_cur_col")), "left")
+         .drop("_file"))
     sparse = F.coalesce(F.col("_cur_ratio"), F.lit(0.0)) < config.SKU_FILL_THRESHOLD
     replaced = F.when(sparse & F.col("_best").isNotNull(),
                       F.map_concat(F.map_filter("mapping", lambda k, v: k != "sku_id"),

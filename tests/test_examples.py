@@ -63,7 +63,7 @@ def test_missing_baselines_are_stated(spark):
 def test_pipeline_only_when_opted_in(spark):
     facts = fact_rows(spark, [{"date": "2026-06-10", "sales_qty": 5}])
     opps = spark.createDataFrame(
-        [(1, "Acme", "", "", "negotiation", 128000.0, 0.78, dt.date(2026, 6, 28), "", "", "", "budget", "")],
+        [(4, "Borealis Market", "", "", "quote", 51300.0, 0.35, dt.date(2026, 7, 9), "", "", "", "locked in", "")],
         "owner_id long, account string, contact string, lead_source string, stage string, deal_size double, "
         "probability double, expected_close date, pain_point string, decision_maker string, next_step string, "
         "risk string, status_update string")
