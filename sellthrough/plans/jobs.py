@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sellthrough.operators import (alerts, clean, identity, inference, inventory, ledger, merge, metrics,
+from sellthrough.operators import (alerts, clean, demand, identity, inference, inventory, ledger, merge, metrics,
                                    opportunities, periods, planning, rankings, weather)
 from sellthrough.operators.date_forms import with_plain_dates
 from sellthrough.plans import archive, bundle, ingest, reports, sections
@@ -434,6 +434,19 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.forecast_backtest(tables.facts(spark, tables_dir))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per channel for the last four weeks and the next four, as forecast before they began.
+
+    Written beside it: ``backtest``, how far this forecast and the run rate were off in each channel.
+    """
+    out_dir = _run_dir(spark, "demand_forecast")
+    daily = spark.read.parquet(store.publish(demand.daily_sales(_merged(spark, tables_dir)), f"{out_dir}/daily"))
+    found = demand.demand_forecast(daily, tables.read_table(spark, tables_dir, "report_notes"))
+    stored = spark.read.parquet(store.publish(found, f"{out_dir}/forecast"))
+    store.publish(demand.backtest(stored), f"{out_dir}/backtest")
+    return stored
+
+
 # --- upload ledger ---------------------------------------------------------------------------
 
 def admit_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

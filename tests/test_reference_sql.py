@@ -27,10 +27,11 @@ CHECKED = [
     "replenishment_plan", "missing_exports", "activity_effect", "late_file_impact",
 ]
 
-# Jobs with a column whose wording is free: the SQL states every other column.
+# Jobs with a column whose wording or value is free: the SQL states every other column.
 PARTIAL = {
     "action_register": ("action_register_fields", ["evidence"]),
     "period_spine": ("period_spine_fields", ["label"]),
+    "demand_forecast": ("demand_forecast_fields", ["forecast_qty"]),
 }
 
 
