@@ -29,7 +29,8 @@ UNDETERMINED = "und"
 LETTER_BITS = 21               # enough for any character
 CHUNK = 1 << 20                # characters counted at a time
 VECTORS = 4096                 # triple vectors built at a time
-KEPT_TRIPLES = 1 << 20         # triples whose products with the prototypes a worker remembers
+KEPT_TRIPLES = 1 << 20         # triples that a worker remembers, with their weights or products
+WAITING = 1 << 16              # triples of texts that are looked up or summed together
 
 
 @lru_cache(maxsize=1)
@@ -57,6 +58,12 @@ def triple_vectors(codes: np.ndarray) -> np.ndarray:
     return np.roll(first, 2, axis=1) * np.roll(second, 1, axis=1) * third
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different triples of several lists, in order, and the sum of each one's numbers."""
+    codes, rows = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    return codes, np.bincount(rows, np.concatenate([n for _, n in parts]))
+
+
 def count_triples(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
     """The different letter triples of a text and their counts; None for a text without letters."""
     found = []
@@ -71,39 +78,39 @@ def count_triples(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         found.append(np.unique(codes, return_counts=True))
     if len(found) < 2:
         return found[0] if found else None
-    codes, rows = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-    return codes, np.bincount(rows, np.concatenate([n for _, n in found])).astype(np.int64)
+    codes, counts = _summed(found)
+    return codes, counts.astype(np.int64)
 
 
 def _length(counts: np.ndarray) -> float:
     return float(np.sqrt(DIMENSIONS * np.square(counts, dtype=np.float64).sum()))
 
 
-def _bundle(weights: dict[int, float]) -> np.ndarray:
+def _bundle(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sum of triple vectors."""
-    codes, sizes = np.array([*weights], np.int64), np.array([*weights.values()])
-    steps = range(0, len(codes), VECTORS)
-    return sum(sizes[k:k + VECTORS] @ triple_vectors(codes[k:k + VECTORS]) for k in steps)
+    return sum(weights[k:k + VECTORS] @ triple_vectors(codes[k:k + VECTORS]) for k in range(0, len(codes), VECTORS))
 
 
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of the profiles of each language's texts, every text with the same length."""
-    weights: dict[str, dict[int, float]] = {}
+    parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}      # triples and weights
+    waiting = 0
 
     def bundled() -> pa.RecordBatch:
-        sums = [_bundle(w).tolist() for w in weights.values()]
-        return pa.RecordBatch.from_arrays([pa.array(weights, pa.string()), pa.array(sums, pa.list_(pa.float64()))],
+        sums = [_bundle(*_summed(of_lang)).tolist() for of_lang in parts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(sums, pa.list_(pa.float64()))],
                                           names=["lang", "bundle"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             if found := count_triples(text.as_py()):
-                of_lang = weights.setdefault(lang, {})
-                for code, weight in zip(found[0].tolist(), (found[1] / _length(found[1])).tolist()):
-                    of_lang[code] = of_lang.get(code, 0.0) + weight
-        if sum(map(len, weights.values())) > KEPT_TRIPLES:
-            yield bundled()
-            weights.clear()
+                parts.setdefault(lang, []).append((found[0], found[1] / _length(found[1])))
+                waiting += len(found[0])
+            if waiting > WAITING:
+                parts, waiting = {name: [_summed(of_lang)] for name, of_lang in parts.items()}, 0
+                if sum(len(of_lang[0][0]) for of_lang in parts.values()) > KEPT_TRIPLES:
+                    yield bundled()
+                    parts = {}
     yield bundled()
 
 
@@ -144,42 +151,55 @@ def train_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
     return {name: v / np.linalg.norm(v) for name, v in sorted(prototypes.items()) if v.any()}
 
 
-class _Products(dict):
-    """Products of a triple's vector with every prototype, by triple."""
+class _Products:
+    """Products of triples' vectors with every prototype, remembered in order of the triples."""
 
     def __init__(self, prototypes: np.ndarray):
-        super().__init__()
         self.prototypes = prototypes
+        self.codes, self.values = np.zeros(0, np.int64), np.zeros((0, len(prototypes)))
+
+    def learn(self, codes: np.ndarray) -> None:
+        """Work out what is missing for these triples."""
+        missing = np.setdiff1d(codes, self.codes)
+        if len(self.codes) + len(missing) > KEPT_TRIPLES:
+            self.__init__(self.prototypes)
+            missing = np.unique(codes)
+        if len(missing):
+            new = [triple_vectors(missing[k:k + VECTORS]) @ self.prototypes.T for k in range(0, len(missing), VECTORS)]
+            at = np.searchsorted(self.codes, missing)
+            self.codes, self.values = np.insert(self.codes, at, missing), np.insert(self.values, at, np.concatenate(new), axis=0)
 
     def of(self, codes: np.ndarray) -> np.ndarray:
-        wanted = codes.tolist()
-        if missing := [c for c in wanted if c not in self]:
-            if len(self) + len(missing) > KEPT_TRIPLES:
-                self.clear()
-                missing = wanted
-            for k in range(0, len(missing), VECTORS):
-                some = missing[k:k + VECTORS]
-                self.update(zip(some, triple_vectors(np.array(some)) @ self.prototypes.T))
-        return np.array([self[c] for c in wanted])
+        return self.values[np.searchsorted(self.codes, codes)]
 
 
 def _guess(prototypes: dict[str, np.ndarray]):
     names = [*prototypes]
     against = np.array([*prototypes.values()]).reshape(-1, DIMENSIONS)
 
+    def scored(found: list[tuple[np.ndarray, np.ndarray] | None], products: _Products) -> Iterator[tuple[str, float]]:
+        if any(found):
+            products.learn(np.concatenate([f[0] for f in found if f]))
+        for triples in found:
+            if triples is None:
+                yield UNDETERMINED, 0.0
+            else:
+                cosines = triples[1] @ products.of(triples[0]) / _length(triples[1])
+                best = int(np.argmax(cosines))
+                yield names[best], float(np.clip(cosines[best], 0.0, 1.0))
+
     @F.pandas_udf("lang_pred string, score double")
     def guess(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         products = _Products(against)
         for texts in series:
-            rows = []
+            rows, found, waiting = [], [], 0
             for text in texts:
-                found = count_triples(text) if names else None
-                if found is None:
-                    rows.append((UNDETERMINED, 0.0))
-                else:
-                    cosines = found[1] @ products.of(found[0]) / _length(found[1])
-                    best = int(np.argmax(cosines))
-                    rows.append((names[best], float(np.clip(cosines[best], 0.0, 1.0))))
+                found.append(count_triples(text) if names else None)
+                waiting += len(found[-1][0]) if found[-1] else 0
+                if waiting > WAITING:
+                    rows.extend(scored(found, products))
+                    found, waiting = [], 0
+            rows.extend(scored(found, products))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return guess
