@@ -164,6 +164,21 @@ def anomalies(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFra
     return alerts.anomalies(tables.facts(spark, tables_dir), as_of)
 
 
+def anomalies_on_day(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY, sums_dir: str | None = None) -> DataFrame:
+    """The anomalies of any day, read from one month of facts and stored sums of the months before.
+
+    ``sums_dir`` is where ``store_running_sums`` wrote them; without it they are stored first.
+    """
+    path = sums_dir or store_running_sums(spark, tables_dir, f"{_run_dir(spark, 'anomalies_on_day')}/sums")
+    sums = spark.read.schema(alerts.SUMS).parquet(path)
+    return alerts.anomalies_on_day(tables.facts(spark, tables_dir), sums, as_of)
+
+
+def store_running_sums(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Store every SKU's running sums by month and return the path of this version."""
+    return store.publish(alerts.running_sums(tables.facts(spark, tables_dir)), out_dir, partition_by=["month"])
+
+
 def anomaly_counts(spark: SparkSession, tables_dir: str, as_of=REPORT_DAY) -> DataFrame:
     """Number of anomalies per issue."""
     return alerts.anomaly_counts(alerts.anomalies(tables.facts(spark, tables_dir), as_of))

@@ -43,6 +43,12 @@ def test_job_matches_reference_sql(spark, name, folder):
     assert_same_bag(job(spark, path), duck(path), load(name))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_anomalies_of_a_day_from_stored_sums(spark, folder):
+    path = tables_dir(folder)
+    assert_same_bag(jobs.anomalies_on_day(spark, path), duck(path), load("anomalies"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PARTIAL))
 def test_job_matches_reference_sql_on_fixed_columns(spark, name, folder):
