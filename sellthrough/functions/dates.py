@@ -35,7 +35,7 @@ def ts_bound(day: dt.date) -> Column:
 def day_range(start, end, col: str = "date") -> Column:
     """Rows whose calendar day lies in [start, end]; either end may be None (open).
 
-    Written on the raw timestamp (half-open at end + 1 day) so the scan can prune row groups.
+    Written on the raw timestamp (half-open at end + 1 day), so the scan can apply it as it is.
     """
     cond = F.lit(True)
     if start is not None:
