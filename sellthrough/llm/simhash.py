@@ -5,6 +5,8 @@ vector of ``radius + 1`` bits, and each non-zero vector ``v`` of that length giv
 keeps the positions whose vector has an odd product with ``v``.  For any ``radius`` positions
 some ``v`` has even products with all of them, so two fingerprints that differ only there are
 equal under its mask: every pair within the radius meets in some table, with certainty.
+
+Tables with a row per fingerprint are joined by merging, so none of them passes through the driver.
 """
 
 from __future__ import annotations
@@ -116,7 +118,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS, block: int = BLOCK) -> D
                      F.col("print").bitwiseAND(F.col("table.mask")).alias("masked")))
     shared = keyed.groupBy("mask_no", "masked").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / F.lit(block // 2)).cast("int")
-    met = (keyed.join(shared, ["mask_no", "masked"])
+    met = (keyed.join(shared.hint("merge"), ["mask_no", "masked"])
            .withColumn("blocks", F.when(F.col("size") > block, blocks).otherwise(1))
            .withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")))
     # Block i meets block j in part (i, j), i < j; a bucket of one block is a part by itself.
@@ -143,7 +145,7 @@ def _rooted(printed: DataFrame, least: Column, radius: int) -> DataFrame:
     """Per different fingerprint its group's root, and the least of something among its own rows."""
     groups = saved(printed.groupBy("print").agg(least.alias("least")), "different-fingerprints")
     roots = connected(near_links(groups.select("print"), radius))
-    return (groups.join(roots, groups["print"] == roots["node"], "left")
+    return (groups.join(roots.hint("merge"), groups["print"] == roots["node"], "left")
             .select("print", "least", F.coalesce("root", "print").alias("root")))
 
 
@@ -159,8 +161,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     printed = saved(docs.select(F.col(id).alias("id"), _fingerprints(words)(text).alias("print")), "fingerprints")
     rooted = _rooted(printed, F.min("id"), radius)
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    labels = saved(rooted.select("print", "root").join(least, "root").select("print", "component_id"), "labels")
-    return printed.join(labels, "print").select(
+    labels = saved(rooted.select("print", "root").join(least.hint("merge"), "root").select("print", "component_id"), "labels")
+    return printed.join(labels.hint("merge"), "print").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -180,5 +182,5 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     # equal to each other, so the texts are shuffled by one key only.
     doc = docs.select(F.struct("*").alias("doc"))
     own = F.struct(F.col("doc")[id].alias("id"), F.xxhash64(F.col("doc")[text]).alias("hash"))
-    return (doc.withColumn("own", own).join(kept, F.col("own") == F.col("kept"), "left_semi")
+    return (doc.withColumn("own", own).join(kept.hint("merge"), F.col("own") == F.col("kept"), "left_semi")
             .dropDuplicates(["own"]).select(*others(docs)))

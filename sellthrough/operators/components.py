@@ -22,7 +22,7 @@ def _star(links: DataFrame, larger_only: bool) -> DataFrame:
         both = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = both.groupBy("a").agg(F.min("b").alias("low"))
     least = least.withColumn("low", F.least("low", "a"))
-    near = both.join(least, "a")
+    near = both.join(least.hint("merge"), "a")
     if larger_only:
         linked = near.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
@@ -37,7 +37,8 @@ def connected(links: DataFrame) -> DataFrame:
     Returns node and root, the least node of its component; nodes without a link to another
     node are absent.  Rounds of linking neighbours to the least one nearby turn every component
     into a star; their number grows with the logarithm of the longest path.  A node with very
-    many links is aggregated before the shuffle and split by adaptive joins after it.
+    many links is aggregated before the shuffle and split by adaptive joins after it.  The joins are
+    merge joins, since a broadcast would gather the nodes of every round in the driver.
     """
     links = _stored(links.where("a <> b").select("a", "b").distinct())
     state = None

@@ -445,3 +445,9 @@ def test_article_parts_named_after_their_text_stay():
         <div class="related-posts">More</div><div id="comments-list">Nice!</div><p class="ad">Buy</p><p>End</p></article>"""
     assert html_text.main_text(html_text.parse(page), None).split("\n\n") == [
         "Title", "Related work", "Trees", "Shares rose", "Social history", "End"]
+
+
+def test_groups_of_near_duplicates_do_not_pass_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h i")], "doc_id long, text string")
+    for found in (simhash.near_duplicates(docs), simhash.drop_near_duplicates(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
