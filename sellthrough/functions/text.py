@@ -6,13 +6,13 @@ from pyspark.sql import Column, functions as F
 
 # Unicode white space: ASCII blanks, no-break and typographic spaces, line separators and the
 # full-width ideographic space that CJK exports pad cells with.
+_WHITESPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 WHITESPACE_CLASS = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_ws(col: Column | str) -> Column:
     """Remove white space of any kind at both ends (``trim`` only removes ASCII spaces)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WHITESPACE, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(_WHITESPACE))
 
 
 def clean_text(col: Column | str) -> Column:
@@ -26,7 +26,7 @@ def match_key(col: Column | str) -> Column:
     Outer white space removed, lower-cased, then line feeds, spaces, '_' and '-' removed, so
     'SKU-001', ' sku 001' and 'sku_001' share a key.  Other inner characters stay.
     """
-    return F.regexp_replace(F.lower(strip_ws(col)), "[\n _-]", "")
+    return F.translate(F.lower(strip_ws(col)), "\n _-", "")
 
 
 def py_match_key(value: str) -> str:

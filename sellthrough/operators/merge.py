@@ -45,7 +45,10 @@ def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     The lineage key table has one row per file name and is joined by the planner's choice
     (broadcast when adaptive execution measures it small).
     """
-    keys = lineage_keys(staged, ledger)
+    return _owned_by_latest(staged, lineage_keys(staged, ledger))
+
+
+def _owned_by_latest(staged: DataFrame, keys: DataFrame) -> DataFrame:
     best = (staged.join(keys, ["file_id", "source_file"])
             .groupBy(*CONTENT_COLUMNS).agg(F.max("_k").alias("_k")))
     return best.join(keys, "_k").select(*FACT_COLUMNS)
@@ -58,12 +61,12 @@ def _sold_rows(facts: DataFrame) -> DataFrame:
 
 def sold_keys(facts: DataFrame, column: str) -> DataFrame:
     """Distinct match keys of ``column`` (sku_id or sku_name) on rows that sold something."""
-    keys = _sold_rows(facts).select(match_key(column).alias("key"))
+    keys = _sold_rows(facts).select(column).distinct().select(match_key(column).alias("key"))
     return keys.filter(~F.col("key").isin(NEVER_MATCH)).distinct()
 
 
-def _purchases_flagged(facts: DataFrame) -> DataFrame:
-    """Purchase rows with ``_keep``: their id was sold, their name was sold, or nothing was sold.
+def _unsold_products(facts: DataFrame) -> DataFrame:
+    """Distinct id and name of purchased products of which neither was sold; none if nothing was sold.
 
     Ids match sold ids only and names sold names only.  The OR of the two matches is split into
     two equi left joins against the distinct keys (an OR condition would plan a nested loop);
@@ -72,30 +75,47 @@ def _purchases_flagged(facts: DataFrame) -> DataFrame:
     any_sold = _sold_rows(facts).agg(F.count("*") > 0).scalar()
     by_id = sold_keys(facts, "sku_id").select(F.col("key").alias("_kid"), F.lit(True).alias("_mid"))
     by_name = sold_keys(facts, "sku_name").select(F.col("key").alias("_kname"), F.lit(True).alias("_mname"))
-    p = (facts.filter(F.col("data_type") == PURCHASE)
-         .withColumn("_kid", match_key("sku_id")).withColumn("_kname", match_key("sku_name"))
-         .join(by_id, "_kid", "left").join(by_name, "_kname", "left"))
-    keep = F.coalesce(F.col("_mid"), F.lit(False)) | F.coalesce(F.col("_mname"), F.lit(False)) \
-        | ~any_sold
-    return p.withColumn("_keep", keep)
+    bought = facts.filter(F.col("data_type") == PURCHASE).select("sku_id", "sku_name").distinct()
+    return (bought.withColumn("_kid", match_key("sku_id")).withColumn("_kname", match_key("sku_name"))
+            .join(by_id, "_kid", "left").join(by_name, "_kname", "left")
+            .filter(F.col("_mid").isNull() & F.col("_mname").isNull() & any_sold)
+            .select(F.col("sku_id").alias("_id"), F.col("sku_name").alias("_name")))
+
+
+def _purchases(facts: DataFrame, how: str) -> DataFrame:
+    """Purchase rows with (left_semi) or without (left_anti) an unsold product."""
+    same = F.col("sku_id").eqNullSafe(F.col("_id")) & F.col("sku_name").eqNullSafe(F.col("_name"))
+    return facts.filter(F.col("data_type") == PURCHASE).join(_unsold_products(facts), same, how)
+
+
+def excluded_purchases(facts: DataFrame) -> DataFrame:
+    """Purchase rows that the sold-SKU rule leaves out of the fact table."""
+    return _purchases(facts, "left_semi")
 
 
 def keep_sold_purchases(facts: DataFrame) -> DataFrame:
     """Every non-purchase row, plus purchase rows whose SKU id or name was sold anywhere."""
-    kept = _purchases_flagged(facts).filter("_keep").select(*FACT_COLUMNS)
-    return facts.filter(F.col("data_type") != PURCHASE).unionByName(kept)
+    kept = _purchases(facts, "left_anti").select(*FACT_COLUMNS)
+    return facts.filter(F.col("data_type") != PURCHASE).select(*FACT_COLUMNS).unionByName(kept)
+
 
+def purchase_unmatched(facts: DataFrame) -> DataFrame:
+    """Distinct SKU ids and total quantity of the purchases the sold-SKU rule excludes.
 
-def purchase_unmatched(collapsed: DataFrame) -> DataFrame:
-    """Distinct SKU ids and total quantity of the purchases the sold-SKU rule excludes."""
-    dropped = _purchases_flagged(collapsed).filter(~F.col("_keep"))
+    Repeats count once, so the rows may be staged or collapsed ones.
+    """
+    dropped = excluded_purchases(facts).select(*CONTENT_COLUMNS).distinct()
     return dropped.agg(F.count_distinct("sku_id").alias("n_skus"),
                        dsum("purchase_qty").alias("purchase_qty"))
 
 
 def merge_facts(staged: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The fact table: repeats collapsed, latest file owns shared rows, unsold purchases out."""
-    return keep_sold_purchases(collapse_repeats(staged, ledger))
+    """The fact table: repeats collapsed, latest file owns shared rows, unsold purchases out.
+
+    Repeats do not change what was sold, so purchases are judged on the staged rows and the table
+    is shuffled once, by the collapse.
+    """
+    return _owned_by_latest(keep_sold_purchases(staged), lineage_keys(staged, ledger))
 
 
 def repeats_removed(staged: DataFrame, collapsed: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def cleaning_notices(counts: DataFrame) -> DataFrame:
 def merge_notices(staged: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Rows each file lost to the cross-file collapse, and purchases the sold-SKU rule excluded."""
     repeats = merge.repeats_removed(staged, collapsed).filter(F.col("repeats_removed") > 0)
-    excluded = (merge._purchases_flagged(collapsed).filter(~F.col("_keep"))
+    excluded = (merge.excluded_purchases(collapsed)
                 .groupBy("file_id").agg(F.count("*").alias("_n"), F.count_distinct("sku_id").alias("_s"),
                                         dsum("purchase_qty").alias("_q")))
     return (_notice(repeats, "repeats_across_files_removed", n_rows=F.col("repeats_removed"))

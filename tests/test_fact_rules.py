@@ -286,3 +286,10 @@ def test_csv_export_keeps_outer_spaces(spark, scratch_dir):
     facts = fact_rows(spark, [{"date": "2026-06-10", "sku_id": " A1 ", "sku_name": "", "city": '"x", y'}])
     path = sinks.write_facts_csv(facts, f"{scratch_dir}/csv")
     assert sinks.read_facts_csv(spark, path).collect() == facts.collect()
+
+
+def test_the_merge_shuffles_the_table_once(spark):
+    facts = fact_rows(spark, [{"date": "2026-06-10", "sales_qty": 8}])
+    ledger = ledger_rows(spark, [(1, 7, "f.csv", "sales", 10, "a", "2026-06-11 00:00:00")])
+    plan = merge.merge_facts(facts, ledger)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(date") == 1
