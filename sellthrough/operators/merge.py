@@ -40,8 +40,9 @@ def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per distinct content; lineage of the latest upload (ties: larger file_id,
     then the greater source name).
 
-    A grouping on every content column: repeats inside a task are merged before the shuffle,
-    so even a group of copies holding a large share of the table moves as one row per task.
+    A grouping on every content column.  Rows are gathered by content first: most have no copy in
+    their scan task, so merging there would save little and keep all the task's rows in memory.  A
+    large group of copies streams through one task, which holds a single row of it.
     The lineage key table has one row per file name and is joined by the planner's choice
     (broadcast when adaptive execution measures it small).
     """
@@ -49,8 +50,8 @@ def collapse_repeats(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _owned_by_latest(staged: DataFrame, keys: DataFrame) -> DataFrame:
-    best = (staged.join(keys, ["file_id", "source_file"])
-            .groupBy(*CONTENT_COLUMNS).agg(F.max("_k").alias("_k")))
+    best = (staged.join(keys, ["file_id", "source_file"]).select(*CONTENT_COLUMNS, "_k")
+            .repartition(*CONTENT_COLUMNS).groupBy(*CONTENT_COLUMNS).agg(F.max("_k").alias("_k")))
     return best.join(keys, "_k").select(*FACT_COLUMNS)
 
 

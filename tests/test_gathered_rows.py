@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellthrough.operators import metrics
+from sellthrough.operators import merge, metrics
 from tests.builders import fact_rows, ledger_rows
 
 ROWS = [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5, "sku_id": "A", "store": "S1"},
@@ -13,6 +13,7 @@ ROWS = [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5, "sku_id": "A", "sto
         {"file_id": 2, "date": "2026-06-01", "sales_qty": 7, "sku_id": "A", "store": "S2"}]
 
 GROUPED = {
+    "collapse_repeats": (merge.collapse_repeats, 3),
     "report_rows": (lambda facts, ledger: metrics.report_rows(facts), 1),
 }
 
