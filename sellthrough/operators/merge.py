@@ -141,16 +141,16 @@ def retract_sources(staged: DataFrame, ledger: DataFrame, removed_files: DataFra
 def restated_figures(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """Figures that an export reports differently from the file before it, with the change.
 
-    Repeated lines of a file count once.  They are removed before the rows move, so a line with
-    very many copies sends one row per task; afterwards one shuffle by figure serves both the
-    sums per file and the comparison along the files, which sees one row per file.  Files
-    without an upload time come first.
+    Repeated lines of a file count once.  One shuffle by figure serves their removal, the sums per
+    file and the comparison along the files, which sees one row per file.  Files without an upload
+    time come first.
     """
     uploads = ledger.select("file_id", "uploaded_at")
-    sums = (staged.select("file_id", *FIGURE, *MEASURES).distinct().repartition(*FIGURE)
-            .groupBy(*FIGURE, "file_id").agg(*[dsum(m).alias(m) for m in MEASURES]))
+    file = ["file_id", "uploaded_at"]
+    sums = (staged.join(uploads, "file_id", "left").select(*file, *FIGURE, *MEASURES).repartition(*FIGURE).distinct()
+            .groupBy(*FIGURE, *file).agg(*[dsum(m).alias(m) for m in MEASURES]))
     order = Window.partitionBy(*FIGURE).orderBy(F.asc_nulls_first("uploaded_at"), "file_id")
-    compared = sums.join(uploads, "file_id", "left").select(
+    compared = sums.select(
         *FIGURE, "file_id", F.lag("file_id").over(order).alias("previous_file_id"),
         *[(F.col(m) - F.lag(m).over(order)).cast(SUM_TYPE).alias(f"{m}_change") for m in MEASURES])
     changed = F.greatest(*[F.abs(f"{m}_change") for m in MEASURES]) > 0

@@ -14,6 +14,7 @@ ROWS = [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5, "sku_id": "A", "sto
 
 GROUPED = {
     "collapse_repeats": (merge.collapse_repeats, 3),
+    "restated_figures": (merge.restated_figures, 1),
     "report_rows": (lambda facts, ledger: metrics.report_rows(facts), 1),
 }
 
