@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellthrough.operators import merge, metrics
+from sellthrough.operators import merge, metrics, planning
 from tests.builders import fact_rows, ledger_rows
 
 ROWS = [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5, "sku_id": "A", "store": "S1"},
@@ -15,6 +15,7 @@ ROWS = [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5, "sku_id": "A", "sto
 GROUPED = {
     "collapse_repeats": (merge.collapse_repeats, 3),
     "restated_figures": (merge.restated_figures, 1),
+    "late_file_impact": (planning.late_file_impact, 3),
     "report_rows": (lambda facts, ledger: metrics.report_rows(facts), 1),
 }
 
