@@ -293,3 +293,12 @@ def test_the_merge_shuffles_the_table_once(spark):
     ledger = ledger_rows(spark, [(1, 7, "f.csv", "sales", 10, "a", "2026-06-11 00:00:00")])
     plan = merge.merge_facts(facts, ledger)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(date") == 1
+
+
+@pytest.mark.parametrize("keys", [lambda facts: merge.sold_keys(facts, "sku_id"),
+                                  lambda facts: merge.keys_of(facts, "sku_id", "sku_name").select("sku_id_key").distinct()])
+def test_match_keys_are_made_after_repeated_texts_are_merged(spark, keys):
+    found = keys(fact_rows(spark, [{"date": "2026-06-01", "sku_id": sku, "sales_qty": 1} for sku in ("A-1", "a1", "A-1", "Total")]))
+    made, merged, scanned = found._jdf.queryExecution().executedPlan().toString().partition("Exchange hashpartitioning(sku_id#")
+    assert merged and "translate" in made and "translate" not in scanned
+    assert {r[0] for r in found.collect()} - {None} == {"a1"}
