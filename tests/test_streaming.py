@@ -95,3 +95,13 @@ def test_state_is_bounded_only_with_a_lateness(spark, scratch_dir):
                                    .filter("grain = 'month' and period_start = '2026-01-01'").collect())
     assert remembered == {None: 20, "30 days": 5}
     assert old_counts == {None: 30, "30 days": 15}
+
+
+def test_state_has_no_more_partitions_than_the_session_has_cores(spark, scratch_dir):
+    landing, usual = os.path.join(scratch_dir, "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    os.makedirs(landing)
+    _land(spark, landing, "f1", [{"file_id": 1, "date": "2026-06-01", "sales_qty": 5}])
+    progress = period_totals.update_period_totals(spark, landing, os.path.join(scratch_dir, "out"))
+    cores = spark.sparkContext.defaultParallelism
+    assert int(usual) > cores and {op["numShufflePartitions"] for op in progress["stateOperators"]} == {cores}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
