@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sellthrough.functions.text import match_key
 from sellthrough.operators.components import connected
-from sellthrough.operators.merge import NEVER_MATCH
+from sellthrough.operators.merge import keys_of
 
 # Marks put before a key: an id and a name with the same text differ, and ids sort first.
 ID_MARK, NAME_MARK = "0", "1"
@@ -20,13 +19,10 @@ def product_identity(facts: DataFrame) -> DataFrame:
     Pairs without any key have no row.  The links have one row per distinct pair of keys, so
     their number follows the assortment, not the sales.
     """
-    def marked(column, mark):
-        key = match_key(column)
-        return F.when(~key.isin(NEVER_MATCH), F.concat(F.lit(mark), key))
-
-    pairs = (facts.select("sku_id", "sku_name").distinct()
-             .select("sku_id", "sku_name", marked("sku_id", ID_MARK).alias("a"), marked("sku_name", NAME_MARK).alias("b"))
-             .withColumn("node", F.coalesce("a", "b")).filter(F.col("node").isNotNull()))
+    pairs = (keys_of(facts, "sku_id", "sku_name")
+             .select("sku_id", "sku_name", F.concat(F.lit(ID_MARK), "sku_id_key").alias("a"),
+                     F.concat(F.lit(NAME_MARK), "sku_name_key").alias("b"))
+             .withColumn("node", F.coalesce("a", "b")))
     found = connected(pairs.filter("a is not null and b is not null"))
     named = (pairs.join(found, "node", "left")
              .select("sku_id", "sku_name", F.coalesce("root", "node").alias("root")))
