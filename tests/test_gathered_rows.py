@@ -29,3 +29,14 @@ def test_rows_are_gathered_before_they_are_grouped(spark, name):
     _, gathered, before = plan.partition("Exchange hashpartitioning(date#")
     assert gathered and "Aggregate" not in before
     assert found.count() == rows
+
+
+def test_rows_without_a_copy_do_not_meet_the_ledger(spark, monkeypatch):
+    compared = []
+    numbered = merge.lineage_keys
+    monkeypatch.setattr(merge, "lineage_keys", lambda rows, ledger: compared.append(rows.count()) or numbered(rows, ledger))
+    ledger = ledger_rows(spark, [(i, 1, f"f{i}.csv", "sales", 10, str(i), f"2026-06-{10 + i} 00:00:00") for i in (1, 2)])
+    for merged in (merge.collapse_repeats, merge.merge_facts):
+        found = merged(fact_rows(spark, ROWS), ledger).collect()
+        assert sorted((r.file_id, int(r.sales_qty)) for r in found) == [(1, 6), (2, 5), (2, 7)]
+    assert compared == [2, 2]
