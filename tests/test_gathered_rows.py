@@ -31,6 +31,11 @@ def test_rows_are_gathered_before_they_are_grouped(spark, name):
     assert found.count() == rows
 
 
+def test_a_task_gathers_no_more_rows_as_the_table_grows():
+    sizes = [0, 1, 600_000, 60_000_000, 400_000_000, 4_000_000_000]
+    assert [metrics.gathering_partitions(n) for n in sizes] == [2, 2, 4, 200, 200, 2000]
+
+
 def test_rows_without_a_copy_do_not_meet_the_ledger(spark, monkeypatch):
     compared = []
     numbered = merge.lineage_keys
